@@ -11,6 +11,7 @@ from ..operators.community import top_k
 from ..operators.histogram import histogram
 from ..sources.tables import checkpointer
 from .registry import Registry
+from .registry_sql import REGISTRY_CTES, histogram_sql, top_sql
 
 
 def _nodes(reg: Registry) -> DataFrame:
@@ -90,3 +91,19 @@ def transitive_dependants(spark, source_dir, excluded=EXCLUDED_OWNERS) -> DataFr
     reg = Registry(spark, source_dir, excluded)
     nodes = _nodes(reg)
     return g.transitive_dependants(nodes, g.dependency_edges(nodes), checkpointer(spark))
+
+
+# ---------------------------------------------------------- reference SQL
+# DuckDB restatements of the queries above, used by the test suite.
+
+
+DEPENDENCY_EDGES_SQL = REGISTRY_CTES + "\nSELECT * FROM graph_edges"
+MODULE_DEPENDANTS_SQL = REGISTRY_CTES + "\nSELECT * FROM module_deps"
+AUTHOR_DEPENDANTS_SQL = REGISTRY_CTES + "\nSELECT * FROM author_deps"
+TOP_MODULES_BY_DEPENDANTS_SQL = REGISTRY_CTES + top_sql(
+    "module_deps", "dependants DESC, release_slug", "release_slug, name, dependants")
+TOP_CONNECTED_AUTHORS_SQL = REGISTRY_CTES + "\nSELECT * FROM top_connected"
+HIST_LOW_DEPENDANTS_SQL = REGISTRY_CTES + histogram_sql(
+    "module_deps", "dependants", 1, "dependants BETWEEN 2 AND 10")
+HIST_HIGH_DEPENDANTS_SQL = REGISTRY_CTES + histogram_sql("module_deps", "dependants", 10, "dependants > 10")
+HIST_AUTHOR_DEPENDANTS_SQL = REGISTRY_CTES + histogram_sql("top_connected", "shown_average", 5)
