@@ -6,11 +6,11 @@ text so no key is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .names import first_slash_to_dash
-from .versions import PLATFORM_PROBES, range_admits
+from .versions import with_platform_flags
 
 METADATA_SCHEMA = (
     "struct<name:string,license:string,source:string,project_page:string,"
@@ -54,22 +54,29 @@ def platform_range(meta: Column) -> Column:
     return F.try_element_at(reqs, F.lit(1))["version_requirement"]
 
 
-def metadata_columns(text: Column) -> dict[str, Column]:
-    """Columns the tables derive from a metadata document, by name."""
-    meta = parse_metadata(text)
-    rng = platform_range(meta)
-    cols = {
+def with_metadata_columns(df: DataFrame, text: str, wanted) -> DataFrame:
+    """Add the metadata-derived columns in ``wanted`` computed from ``text``.
+
+    The document is parsed once per row into a struct, the fields are taken
+    from it, and the platform range is parsed once for all six flags.
+    """
+    wanted = list(wanted)
+    keep = [c for c in df.columns]
+    parsed = df.withColumn("_meta", parse_metadata(F.col(text)))
+    meta = F.col("_meta")
+    fields = {
         "license": meta["license"],
         "source": meta["source"],
         "project_page": meta["project_page"],
         "issues_url": meta["issues_url"],
         "operatingsystem": operating_systems(meta),
         "dependencies": dependency_names(meta),
-        "platform_range": rng,
+        "platform_range": platform_range(meta),
     }
-    for key, probe in PLATFORM_PROBES.items():
-        cols[f"platform_{key}"] = range_admits(rng, probe)
-    return {k: v.alias(k) for k, v in cols.items()}
+    flat = parsed.select(*keep, *[v.alias(k) for k, v in fields.items()])
+    if any(w.startswith("platform_") and w != "platform_range" for w in wanted):
+        flat = with_platform_flags(flat)
+    return flat
 
 
 def names_list(c: Column) -> Column:

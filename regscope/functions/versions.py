@@ -15,7 +15,7 @@ admitted when some alternative holds all of its intervals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Probe versions: platform major N is supported when the range admits N.99.99;
@@ -42,74 +42,77 @@ def _v(a, b, c) -> Column:
     )
 
 
-def _interval(c: Column) -> Column:
-    """struct(valid, low, high) for one comparator without inner spaces."""
-    op = F.regexp_extract(c, COMPARATOR, 1)
-    parts = [F.regexp_extract(c, COMPARATOR, i) for i in (2, 3, 4)]
-    nums = [p.try_cast("bigint") for p in parts]
-    # number of leading concrete components
-    n = (
-        F.when(nums[0].isNull(), 0)
-        .when(nums[1].isNull(), 1)
-        .when(nums[2].isNull(), 2)
-        .otherwise(3)
+def _parts(c: Column) -> Column:
+    """struct(valid, op, a, b, c) for one comparator without inner spaces;
+    a/b/c are the numeric components, NULL where absent or a wildcard."""
+    return F.struct(
+        c.rlike(COMPARATOR).alias("valid"),
+        F.regexp_extract(c, COMPARATOR, 1).alias("op"),
+        *[F.regexp_extract(c, COMPARATOR, i).try_cast("bigint").alias(n) for i, n in ((2, "a"), (3, "b"), (4, "c"))],
     )
-    major = F.coalesce(nums[0], F.lit(0).cast("bigint"))
-    minor = F.when(n >= 2, nums[1]).otherwise(F.lit(0).cast("bigint"))
-    patch = F.when(n >= 3, nums[2]).otherwise(F.lit(0).cast("bigint"))
+
+
+def _interval(p: Column) -> Column:
+    """struct(valid, low, high): the half-open interval a comparator admits."""
+    op, a, b, c = p["op"], p["a"], p["b"], p["c"]
     zero = _v(0, 0, 0)
     inf = _v(_INFINITY, 0, 0)
-    low = F.when(n == 0, zero).otherwise(_v(major, minor, patch))
+    n0, n1, n2 = a.isNull(), b.isNull(), c.isNull()
+    low = F.when(n0, zero).when(n1, _v(a, 0, 0)).when(n2, _v(a, b, 0)).otherwise(_v(a, b, c))
     high = (
-        F.when(n == 0, inf)
-        .when(n == 1, _v(major + 1, 0, 0))
-        .when(n == 2, _v(major, minor + 1, 0))
-        .otherwise(_v(major, minor, patch + 1))
-    )
-    tilde_high = F.when(n == 0, inf).when(n == 1, _v(major + 1, 0, 0)).otherwise(
-        _v(major, minor + 1, 0)
-    )
-    caret_high = F.when(n == 0, inf).otherwise(_v(major + 1, 0, 0))
-    lower = (
-        F.when(op == ">", high)
-        .when(op.isin("<", "<="), zero)
-        .otherwise(low)
+        F.when(n0, inf)
+        .when(n1, _v(a + 1, 0, 0))
+        .when(n2, _v(a, b + 1, 0))
+        .otherwise(_v(a, b, c + 1))
     )
+    tilde_high = F.when(n0, inf).when(n1, _v(a + 1, 0, 0)).otherwise(_v(a, b + 1, 0))
+    caret_high = F.when(n0, inf).otherwise(_v(a + 1, 0, 0))
+    lower = F.when(op == ">", high).when(op.isin("<", "<="), zero).otherwise(low)
     upper = (
-        F.when(op == ">=", inf)
-        .when(op == ">", inf)
+        F.when(op.isin(">=", ">"), inf)
         .when(op == "<", low)
         .when(op == "~", tilde_high)
         .when(op == "^", caret_high)
         .otherwise(high)
     )
-    return F.struct(c.rlike(COMPARATOR).alias("valid"), lower.alias("low"), upper.alias("high"))
+    return F.struct(p["valid"].alias("valid"), lower.alias("low"), upper.alias("high"))
 
 
-def _alternatives(range_col: Column) -> Column:
-    """array<array<struct(valid, low, high)>>: alternatives of comparators."""
+def _comparators(alt: Column) -> Column:
+    s = F.trim(alt)
+    s = F.regexp_replace(s, r"(<=|>=|<|>|=|~|\^)\s+", "$1")
+    s = F.regexp_replace(s, r"^(\S+)\s+-\s+(\S+)$", ">=$1 <=$2")
+    s = F.when(s == "", F.lit("*")).otherwise(s)
+    return F.split(s, r"\s+")
 
-    def comparators(alt: Column) -> Column:
-        s = F.trim(alt)
-        s = F.regexp_replace(s, r"(<=|>=|<|>|=|~|\^)\s+", "$1")
-        s = F.regexp_replace(s, r"^(\S+)\s+-\s+(\S+)$", ">=$1 <=$2")
-        s = F.when(s == "", F.lit("*")).otherwise(s)
-        return F.transform(F.split(s, r"\s+"), _interval)
 
-    return F.transform(F.split(range_col, r"\|\|"), comparators)
+def parse_range(range_col: Column) -> Column:
+    """array<array<struct(valid, low, high)>>: the range's alternatives, each
+    a list of intervals; NULL for a NULL range."""
+    texts = F.transform(F.split(range_col, r"\|\|"), _comparators)
+    parts = F.transform(texts, lambda cs: F.transform(cs, _parts))
+    return F.transform(parts, lambda ps: F.transform(ps, _interval))
 
 
-def range_admits(range_col: Column, probe: tuple[int, int, int]) -> Column:
-    """Whether the range admits ``probe``; NULL for a NULL or unparsable range."""
-    alts = _alternatives(range_col)
-    valid = F.forall(alts, lambda cs: F.forall(cs, lambda i: i["valid"]))
+def admits(parsed: Column, probe: tuple[int, int, int]) -> Column:
+    """Whether a parsed range admits ``probe``; NULL if NULL or unparsable."""
+    valid = F.forall(parsed, lambda cs: F.forall(cs, lambda i: i["valid"]))
     v = _v(*probe)
-    admitted = F.exists(
-        alts, lambda cs: F.forall(cs, lambda i: (i["low"] <= v) & (v < i["high"]))
-    )
-    return F.when(range_col.isNull() | ~valid, F.lit(None).cast("boolean")).otherwise(admitted)
+    hit = F.exists(parsed, lambda cs: F.forall(cs, lambda i: (i["low"] <= v) & (v < i["high"])))
+    return F.when(parsed.isNull() | ~valid, F.lit(None).cast("boolean")).otherwise(hit)
+
+
+def range_admits(range_col: Column, probe: tuple[int, int, int]) -> Column:
+    """Whether a range text admits ``probe``; NULL for a NULL or unparsable range."""
+    return admits(parse_range(range_col), probe)
+
 
+def with_platform_flags(df: DataFrame, range_name: str = "platform_range", prefix: str = "platform_") -> DataFrame:
+    """Add the six platform_* flags for the range column ``range_name``.
 
-def platform_flags(range_col: Column, prefix: str = "platform_") -> list[Column]:
-    """The six platform_* flag columns for a range column."""
-    return [range_admits(range_col, p).alias(f"{prefix}{k}") for k, p in PLATFORM_PROBES.items()]
+    The range is parsed once per row in its own projection; the flags then
+    only walk the parsed intervals.
+    """
+    parsed = df.withColumn("_parsed_range", parse_range(F.col(range_name)))
+    flags = [admits(F.col("_parsed_range"), p).alias(f"{prefix}{k}") for k, p in PLATFORM_PROBES.items()]
+    return parsed.select(*[F.col(c) for c in df.columns], *flags)

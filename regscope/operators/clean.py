@@ -18,7 +18,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.metadata import is_json_object, metadata_columns, names_list
+from ..functions.metadata import is_json_object, names_list, with_metadata_columns
 from ..functions.timestamps import api_timestamp
 
 AUTHOR_COLUMNS = [
@@ -215,8 +215,7 @@ def _module_base() -> dict[str, Column]:
 def _with_metadata(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not any(c in METADATA_DERIVED for c in columns):
         return df.select(*columns)
-    derived = metadata_columns(F.col("metadata"))
-    return df.select(*[derived[c] if c in METADATA_DERIVED else F.col(c) for c in columns])
+    return with_metadata_columns(df, "metadata", columns).select(*columns)
 
 
 def _payload(columns: Sequence[str]) -> list[str]:

@@ -112,3 +112,8 @@ def write_csv_report(df: DataFrame, path: str, order: Sequence[str] | None = Non
     files are written in that global order."""
     out = df.orderBy(*order) if order else df
     out.write.mode("errorifexists").option("header", False).option("escape", '"').csv(path)
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` with ``df`` (which must not read it)."""
+    df.write.mode("overwrite").parquet(path)
