@@ -16,3 +16,16 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Serialise this package's functions by value when Spark sends Python
+    code to executors, so tasks run even where the package is not installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
