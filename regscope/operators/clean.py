@@ -339,6 +339,11 @@ def latest_releases(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _with_metadata(deduped, columns)
 
 
+def releases_table_from(deduped: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add metadata-derived columns to de-duplicated release rows."""
+    return _with_metadata(deduped, columns)
+
+
 def releases_table(raw_releases: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The releases table: one row per release slug.
 
