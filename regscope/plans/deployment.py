@@ -56,7 +56,7 @@ def mirror_deployment_usage(spark, source_dir, warehouse: str | None = None, dry
     by the usage of all its files; other repositories keep theirs. Returns
     the table after the run (the would-be table in a dry run).
     """
-    path = f"{(warehouse or default_warehouse(spark, source_dir)).rstrip('/')}/puppetfile_usage"
+    path = f"{(warehouse or default_warehouse(spark, source_dir)).rstrip('/')}/deployment_usage"
     if not dry_run:
         create_table_if_missing(spark, path, dep.USAGE_SCHEMA)
     usage = read_table(spark, path, dep.USAGE_SCHEMA)
