@@ -231,13 +231,16 @@ FROM authors"""
 MIRROR_VALIDATIONS_SQL = """
 WITH piv AS (
   SELECT slug AS name,
-    {'total': (list_filter(scores, lambda e: e.name = 'total'))[-1].score,
-     'parser': (list_filter(scores, lambda e: e.name = 'parser'))[-1].score,
-     'metadata': (list_filter(scores, lambda e: e.name = 'metadata'))[-1].score,
-     'lint': (list_filter(scores, lambda e: e.name = 'lint'))[-1].score} AS s
+    (list_filter(scores, lambda e: e.name = 'total'))[-1].score AS total,
+    (list_filter(scores, lambda e: e.name = 'parser'))[-1].score AS parser,
+    (list_filter(scores, lambda e: e.name = 'metadata'))[-1].score AS metadata,
+    (list_filter(scores, lambda e: e.name = 'lint'))[-1].score AS lint
   FROM validation_scores WHERE slug IS NOT NULL
-), one AS (SELECT name, max(s) AS s FROM piv GROUP BY name)
-SELECT s.total AS total, s.parser AS parser, s.metadata AS metadata, s.lint AS lint, name FROM one"""
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY total DESC NULLS LAST, parser DESC NULLS LAST,
+    metadata DESC NULLS LAST, lint DESC NULLS LAST) AS rn FROM piv
+)
+SELECT total, parser, metadata, lint, name FROM ranked WHERE rn = 1"""
 
 OPERATING_SYSTEM_SUPPORT_SQL = REGISTRY_CTES + """,
 mo AS (SELECT slug, CASE WHEN json_valid(metadata) THEN coalesce(list_transform(
