@@ -61,3 +61,17 @@ def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """
     rank = F.xxhash64(F.lit(int(seed)), F.col(key))
     return df.orderBy(rank, F.col(key)).limit(int(n))
+
+
+def license_summary(modules: DataFrame) -> DataFrame:
+    """Modules per license, spellings that differ only in case or spacing
+    grouped together; NULL collects modules that declare none."""
+    norm = F.lower(F.regexp_replace(F.trim(F.col("license")), r"\s+", ""))
+    return (
+        modules.select(norm.alias("license"), F.col("license").alias("spelling"))
+        .groupBy("license")
+        .agg(
+            F.count(F.lit(1)).alias("modules"),
+            F.sort_array(F.collect_set("spelling")).alias("spellings"),
+        )
+    )

@@ -103,6 +103,12 @@ def operating_system_support(spark, source_dir) -> DataFrame:
     return catalog.operating_system_support(mods)
 
 
+def license_summary(spark, source_dir) -> DataFrame:
+    """Live modules per license, case and spacing variants grouped."""
+    mods = catalog.live(_all_modules(spark, source_dir, ["slug", "deleted_at", "license"]))
+    return catalog.license_summary(mods)
+
+
 def source_url_index(spark, source_dir, code_host: str = CODE_HOST) -> DataFrame:
     """Canonical source repository URL -> registered module slug."""
     return catalog.source_url_index(_all_modules(spark, source_dir, ["slug", "source"]), code_host)
@@ -249,6 +255,13 @@ mo AS (SELECT slug, CASE WHEN json_valid(metadata) THEN coalesce(list_transform(
 SELECT os AS operatingsystem, count(*) AS modules
 FROM (SELECT DISTINCT slug, unnest(oss) AS os FROM mo) WHERE os IS NOT NULL GROUP BY os"""
 
+LICENSE_SUMMARY_SQL = REGISTRY_CTES + """,
+ml AS (SELECT CASE WHEN json_valid(metadata) THEN json_extract_string(metadata, '$.license') END AS spelling
+       FROM modules WHERE deleted_at IS NULL)
+SELECT lower(regexp_replace(trim(spelling), '\\s+', '', 'g')) AS license, count(*) AS modules,
+       coalesce(list_sort(list(DISTINCT spelling) FILTER (WHERE spelling IS NOT NULL)), []) AS spellings
+FROM ml GROUP BY 1"""
+
 SOURCE_URL_INDEX_SQL = REGISTRY_CTES + """,
 ms AS (SELECT slug, CASE WHEN json_valid(metadata) THEN json_extract_string(metadata, '$.source') END AS source
        FROM modules)

@@ -19,6 +19,7 @@ SQL_CASES = [
     ("reject_invalid_releases", ingest.reject_invalid_releases, ingest.REJECT_INVALID_RELEASES_SQL),
     ("operating_system_support", ingest.operating_system_support, ingest.OPERATING_SYSTEM_SUPPORT_SQL),
     ("source_url_index", ingest.source_url_index, ingest.SOURCE_URL_INDEX_SQL),
+    ("license_summary", ingest.license_summary, ingest.LICENSE_SUMMARY_SQL),
     ("outreach_report", outreach.outreach_report, outreach.OUTREACH_REPORT_SQL),
 ]
 
