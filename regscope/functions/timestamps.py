@@ -31,25 +31,23 @@ def years_rounded(days: Column) -> Column:
     return F.round(days / F.lit(365.0), 1)
 
 
-def snapshot_date(raw_releases: DataFrame) -> Column:
+def snapshot_date(raw_releases: DataFrame) -> _dt.date | None:
     """UTC date of the newest release record: the default reporting date.
 
-    Evaluated once as a scalar subquery, so every age in a report is measured
-    against the moment the data was fetched, independent of the session time
-    zone and of the day the report runs.
+    Computed once (a single-column aggregate) so every age in a report is
+    measured against the moment the data was fetched, independent of the
+    session time zone and of the day the report runs.
     """
-    newest = raw_releases.select(
-        F.date_from_unix_date(
-            F.floor(F.max(F.unix_seconds("fetched_at")) / F.lit(86400)).cast("int")
-        )
-    )
-    return newest.scalar()
+    days = raw_releases.agg(
+        F.floor(F.max(F.unix_seconds("fetched_at")) / F.lit(86400)).cast("long").alias("d")
+    ).first()["d"]
+    return None if days is None else _dt.date(1970, 1, 1) + _dt.timedelta(days=int(days))
 
 
 def as_of_column(raw_releases: DataFrame, as_of=None) -> Column:
-    """``as_of`` as a date column: the given date, or the data's snapshot date."""
+    """``as_of`` as a date literal: the given date, or the data's snapshot date."""
     if as_of is None:
-        return snapshot_date(raw_releases)
+        as_of = snapshot_date(raw_releases)
     if isinstance(as_of, (_dt.date, _dt.datetime)):
         as_of = as_of.strftime("%Y-%m-%d")
     return F.lit(as_of).cast("date")

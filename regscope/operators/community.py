@@ -88,11 +88,12 @@ def author_module_impact(authors: DataFrame, current: DataFrame, as_of: Column)
     )
 
 
-def author_release_impact(authors: DataFrame, releases: DataFrame, as_of: Column) -> DataFrame:
+def author_release_impact(authors: DataFrame, releases: DataFrame, as_of: Column,
+                          stats: DataFrame | None = None) -> DataFrame:
     """Per publishing author over all releases: truncated mean score, impact =
     mean x stated release_count, newest/oldest release, release rows, and the
     old/new release counts used to find faded authors."""
-    stats = release_stats(releases, as_of)
+    stats = stats if stats is not None else release_stats(releases, as_of)
     out = author_impact(authors, stats)
     return out.select(
         "username", "display_name", "module_count", "release_count", "average",
@@ -150,9 +151,13 @@ def module_summary(modules: DataFrame, current: DataFrame, impact: DataFrame, as
     return n.crossJoin(ages).crossJoin(authors)
 
 
-def release_summary(releases: DataFrame, release_impact: DataFrame, as_of: Column) -> DataFrame:
-    """Sixteen counts about releases and how recently cohorts released."""
-    total = releases.agg(F.count(F.lit(1)).alias("releases"))
+def release_summary(stats: DataFrame, release_impact: DataFrame, as_of: Column) -> DataFrame:
+    """Sixteen counts about releases and how recently cohorts released.
+
+    ``stats`` is ``release_stats`` over the community releases; its per-owner
+    counts add up to the number of release rows.
+    """
+    total = stats.agg(F.coalesce(F.sum("releases"), F.lit(0)).cast("bigint").alias("releases"))
     published = F.col("releases") > 0
     multiple = published & (F.col("module_count") > 1)
     prolific = published & (F.col("module_count") > 9)

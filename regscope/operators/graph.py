@@ -93,23 +93,25 @@ def transitive_dependants(nodes: DataFrame, edges: DataFrame, checkpoint) -> Dat
     Breadth-first search from every node at once over distinct
     (target, source) pairs: level d holds the pairs whose shortest path has
     d edges, found by extending level d-1 by one edge and removing pairs
-    already known. Each level is checkpointed (``checkpoint(df) -> df``) so
-    the lineage stays short however deep the graph is; the loop stops when a
-    level is empty, which a finite graph guarantees.
+    already known. The edge list and each level are checkpointed
+    (``checkpoint(df) -> df``), so no level recomputes the graph and the
+    lineage stays short however deep it is; the loop stops when a level is
+    empty, which a finite graph guarantees.
     """
-    e = (
+    e = checkpoint(
         edges.select(F.col("src_release").alias("src"), F.col("dst_release").alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
-    known = checkpoint(
-        e.select(F.col("dst").alias("target"), F.col("src").alias("source"), F.lit(1).alias("d"))
-    )
-    frontier = known
+    frontier = e.select(F.col("dst").alias("target"), F.col("src").alias("source"), F.lit(1).alias("d"))
+    levels = [frontier]
     level = 1
     while True:
         level += 1
-        step = (
+        known = levels[0]
+        for previous in levels[1:]:
+            known = known.unionByName(previous)
+        step = checkpoint(
             frontier.join(e, frontier["source"] == e["dst"])
             .select("target", F.col("src").alias("source"))
             .where(F.col("source") != F.col("target"))
@@ -117,11 +119,13 @@ def transitive_dependants(nodes: DataFrame, edges: DataFrame, checkpoint) -> Dat
             .join(known.select("target", "source"), ["target", "source"], "left_anti")
             .withColumn("d", F.lit(level))
         )
-        step = checkpoint(step)
         if step.isEmpty():
             break
-        known = checkpoint(known.unionByName(step))
+        levels.append(step)
         frontier = step
+    known = levels[0]
+    for previous in levels[1:]:
+        known = known.unionByName(previous)
     per_target = known.groupBy("target").agg(
         F.count_if(F.col("d") == 1).alias("direct"),
         F.count(F.lit(1)).alias("reach"),

@@ -13,16 +13,25 @@ from pyspark.sql import functions as F
 
 
 def histogram(df: DataFrame, value: str | Column, width: float) -> DataFrame:
-    """Dense histogram of ``value``: columns bin_start double, count bigint."""
+    """Dense histogram of ``value``: columns bin_start double, count bigint.
+
+    The series is read once and reduced to (value, count) pairs with a
+    map-side combined aggregate; everything after that works on the
+    distinct values only.
+    """
     col = F.col(value) if isinstance(value, str) else value
-    vals = df.select(col.cast("double").alias("x")).where(F.col("x").isNotNull())
+    counts = (
+        df.select(col.cast("double").alias("x"))
+        .where(F.col("x").isNotNull())
+        .groupBy("x")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
     # one-row aggregate: the effective bin width
-    n = vals.agg(F.count(F.lit(1)).alias("n"))
-    w = n.select(F.least(F.lit(float(width)), F.col("n").cast("double")).alias("w"))
+    w = counts.agg(F.least(F.lit(float(width)), F.sum("c").cast("double")).alias("w"))
     binned = (
-        vals.crossJoin(w)
+        counts.crossJoin(w)
         .groupBy(F.floor(F.col("x") / F.col("w")).alias("i"), "w")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("c").alias("count"))
     )
     bounds = binned.groupBy("w").agg(F.min("i").alias("lo"), F.max("i").alias("hi"))
     bins = bounds.select("w", F.explode(F.sequence("lo", "hi")).alias("i"))

@@ -51,7 +51,7 @@ def module_summary(spark, source_dir, excluded=EXCLUDED_OWNERS, as_of=None) -> D
 def release_summary(spark, source_dir, excluded=EXCLUDED_OWNERS, as_of=None) -> DataFrame:
     """Sixteen headline counts about community releases and cohort recency."""
     reg = Registry(spark, source_dir, excluded, as_of)
-    return comm.release_summary(reg.releases(["slug"]), reg.release_impact(), reg.as_of())
+    return comm.release_summary(reg.release_stats(), reg.release_impact(), reg.as_of())
 
 
 def faded_authors(spark, source_dir, excluded=EXCLUDED_OWNERS, as_of=None) -> DataFrame:

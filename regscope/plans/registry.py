@@ -44,9 +44,13 @@ class Registry:
     def raw_releases(self) -> DataFrame:
         return raw.read_releases(self.spark, self.source_dir)
 
+    @cached_property
+    def _as_of_col(self) -> Column:
+        return as_of_column(self.raw_releases, self._as_of)
+
     def as_of(self) -> Column:
         """Reporting date: the given ``as_of`` or the data's snapshot date."""
-        return as_of_column(self.raw_releases, self._as_of)
+        return self._as_of_col
 
     def _scope(self, df: DataFrame, owner: str, community: bool) -> DataFrame:
         return comm.community(df, self.excluded, owner) if community else df
@@ -81,9 +85,12 @@ class Registry:
             self.authors(["username", "display_name", "module_count"]), self.current(), self.as_of()
         )
 
+    def release_stats(self) -> DataFrame:
+        """Per-owner release aggregates over community releases."""
+        return comm.release_stats(self.releases(["slug", "owner", "created_at", "validation_score"]), self.as_of())
+
     def release_impact(self) -> DataFrame:
         return comm.author_release_impact(
             self.authors(["username", "display_name", "module_count", "release_count"]),
-            self.releases(["slug", "owner", "created_at", "validation_score"]),
-            self.as_of(),
+            None, self.as_of(), stats=self.release_stats(),
         )
