@@ -202,18 +202,16 @@ def faded_authors(release_impact: DataFrame) -> DataFrame:
 def faded_annual_releases(faded: DataFrame, releases: DataFrame, as_of: Column) -> DataFrame:
     """Zero-filled yearly release counts for each faded author, oldest first.
 
-    Counts are aggregated per (author, year) before anything is collected, so
-    each author's list holds at most one entry per year.
+    Releases are first counted per (owner, year of age) with a map-side
+    combined aggregate, so only those counts meet the cohort; each author's
+    list then holds at most one entry per year.
     """
+    year = F.floor(age_days("created_at", as_of) / F.lit(YEAR)).cast("int")
+    per_year = releases.groupBy("owner", year.alias("year")).agg(F.count(F.lit(1)).alias("n"))
     cohort = faded.select(F.col("username").alias("owner"))
-    rel = releases.join(cohort, "owner", "left_semi").select(
-        "owner", age_days("created_at", as_of).alias("age")
-    )
-    span = rel.agg(F.floor(F.max("age") / F.lit(YEAR)).cast("int").alias("span"))
-    per_year = rel.groupBy("owner", F.floor(F.col("age") / F.lit(YEAR)).cast("int").alias("year")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    by_author = per_year.groupBy("owner").agg(
+    mine = per_year.join(cohort, "owner", "left_semi")
+    span = mine.agg(F.max("year").alias("span"))
+    by_author = mine.groupBy("owner").agg(
         F.map_from_entries(F.collect_list(F.struct("year", "n"))).alias("counts")
     )
     years = F.when(F.col("span") >= 1, F.sequence(F.col("span"), F.lit(1), F.lit(-1))).otherwise(

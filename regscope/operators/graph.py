@@ -55,18 +55,22 @@ def dependency_edges(nodes: DataFrame) -> DataFrame:
 
 
 def module_dependants(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """In-degree and sorted dependant names for every node, zeros included."""
-    per_dst = edges.groupBy("dst_release").agg(
-        F.count(F.lit(1)).alias("dependants"),
-        F.sort_array(F.collect_list(F.struct("src_name"))).alias("_names"),
+    """In-degree and sorted dependant names for every node, zeros included.
+
+    Edges are first combined to (target, name, count), so a heavily used
+    target ships one row per distinct dependant name, not one per edge.
+    """
+    pairs = edges.groupBy("dst_release", "src_name").agg(F.count(F.lit(1)).alias("n"))
+    per_dst = pairs.groupBy("dst_release").agg(
+        F.sum("n").alias("dependants"),
+        F.sort_array(F.collect_list(F.struct("src_name", "n"))).alias("_names"),
     )
+    names = F.flatten(F.transform("_names", lambda s: F.array_repeat(s["src_name"], s["n"].cast("int"))))
     joined = nodes.join(per_dst.withColumnRenamed("dst_release", "release_slug"), "release_slug", "left")
     return joined.select(
         "release_slug", "name", "owner",
         F.coalesce("dependants", F.lit(0)).cast("bigint").alias("dependants"),
-        F.coalesce(
-            F.transform("_names", lambda s: s["src_name"]), F.array().cast("array<string>")
-        ).alias("dependant_names"),
+        F.coalesce(names, F.array().cast("array<string>")).alias("dependant_names"),
     )
 
 
