@@ -117,3 +117,20 @@ def write_csv_report(df: DataFrame, path: str, order: Sequence[str] | None = Non
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df`` (which must not read it)."""
     df.write.mode("overwrite").parquet(path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_reader_for(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None):
+    """A streaming Parquet DataFrame over ``path``: a folder as is, or a single
+    file through its folder and a file-name filter."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder or ".")

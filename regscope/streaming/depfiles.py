@@ -20,7 +20,7 @@ from ..operators import catalog, clean
 from ..operators import deployment as dep
 from ..session import default_warehouse
 from ..sources import raw
-from ..sources.tables import overwrite_table, read_table, replace_by_key, table_exists
+from ..sources.tables import overwrite_table, read_table, replace_by_key, stream_reader_for, table_exists
 
 SEEN_SCHEMA = "id bigint, repo_name string, path string, content string, md5 string, batch bigint"
 
@@ -56,10 +56,9 @@ def stream_depfile_usage(
     usage_path, seen_path = f"{wh}/stream_usage", f"{wh}/stream_seen_depfiles"
     paths = raw.read_depfile_paths(spark, source_dir)
     index = catalog.source_url_index(clean.modules_table(raw.read_modules(spark, source_dir), ["slug", "source"]), code_host)
-    reader = spark.readStream.schema(raw.DEPFILE_TEXTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(texts_path or raw.table_path(source_dir, "depfile_texts"))
+    stream = stream_reader_for(
+        spark, texts_path or raw.table_path(source_dir, "depfile_texts"), raw.DEPFILE_TEXTS, max_files_per_trigger
+    )
     query = (
         stream.writeStream.foreachBatch(
             lambda df, batch_id: apply_texts(df, batch_id, paths, index, seen_path, usage_path, code_host)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators import clean
 from ..session import default_warehouse
 from ..sources import raw
-from ..sources.tables import checkpointer, read_table, table_exists
+from ..sources.tables import checkpointer, read_table, stream_reader_for, table_exists
 
 STATE_EXTRA = "fetched_at timestamp, bucket int"
 
@@ -73,10 +73,7 @@ def stream_release_ingest(
     wh = (warehouse or default_warehouse(spark, source_dir)).rstrip("/")
     state_path = f"{wh}/releases_state"
     src = source_path or raw.table_path(source_dir, "registry_releases")
-    reader = spark.readStream.schema(raw.RELEASES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(src)
+    stream = stream_reader_for(spark, src, raw.RELEASES, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(
             lambda df, batch_id: upsert_releases(df, state_path, f"{wh}/quarantine/releases_stream", batch_id, buckets)
