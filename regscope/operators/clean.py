@@ -91,6 +91,42 @@ RELEASES_SCHEMA = (
 VALIDATIONS_SCHEMA = "total bigint, parser bigint, metadata bigint, lint bigint, name string"
 
 
+# Preference order for repeated records. The leading keys are the rule
+# (latest, then largest); the remaining fields only break full ties, and are
+# the same whichever columns a query reads, so every query keeps the same
+# record for a key.
+AUTHOR_ORDER = [
+    "updated_at", "module_count", "release_count", "display_name", "created_at", "gravatar_id", "slug", "uri",
+]
+
+
+def _module_tiebreak() -> list[Column]:
+    cr = F.col("current_release")
+    return [
+        api_timestamp("created_at"), F.col("name"), F.col("owner.username"), F.col("uri"),
+        api_timestamp("deprecated_at"), api_timestamp("deleted_at"), F.col("deprecated_for"),
+        F.col("superseded_by.slug"), F.col("endorsement"), F.col("module_group"), F.col("premium"),
+        F.col("homepage_url"), F.col("feedback_score"),
+        F.coalesce(F.transform(F.col("releases"), lambda r: r["version"]), F.array().cast("array<string>")),
+        cr["version"], cr["pdk"], cr["supported"], cr["validation_score"],
+        names_list(cr["tasks"]), names_list(cr["plans"]), F.md5(cr["metadata"]),
+    ]
+
+
+def _release_tiebreak() -> list[Column]:
+    return [
+        api_timestamp("created_at"), F.col("validation_score"), F.col("feedback_score"), F.col("version"),
+        F.col("module.name"), F.col("module.owner.username"), F.col("uri"), api_timestamp("deleted_at"),
+        F.col("deleted_for"), F.col("supported"), F.col("pdk"), F.col("file_uri"), F.col("file_md5"),
+        F.col("file_sha256"), F.col("file_size"), F.col("tags"), names_list(F.col("tasks")),
+        names_list(F.col("plans")), F.md5(F.col("metadata")),
+    ]
+
+
+def _tiebreak_columns(exprs: list[Column]) -> list[Column]:
+    return [e.alias(f"_tie{i}") for i, e in enumerate(exprs)]
+
+
 def first_failure(checks: Iterable[tuple[Column, str]]) -> Column:
     """The reason of the first failing check, NULL when all pass."""
     return F.coalesce(*[F.when(failed, F.lit(reason)) for failed, reason in checks])
@@ -148,7 +184,7 @@ def authors_table(raw_users: DataFrame, columns: Sequence[str] | None = None) ->
         ]
     )
     payload = list(dict.fromkeys(["username", *columns]))
-    order = [F.col("updated_at"), F.col("module_count"), F.col("release_count"), F.col("display_name")]
+    order = [F.col(c) for c in AUTHOR_ORDER]
     return latest_per_key(valid, "username", order, payload).select(*columns)
 
 
@@ -225,8 +261,9 @@ def _payload(columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(["slug", *needed]))
 
 
-def _order() -> list[Column]:
-    return [F.col("_fetched"), F.col("_updated"), F.col("_downloads")]
+def _order(df: DataFrame) -> list[Column]:
+    ties = sorted((c for c in df.columns if c.startswith("_tie")), key=lambda c: int(c[4:]))
+    return [F.col("_fetched"), F.col("_updated"), F.col("_downloads"), *[F.col(c) for c in ties]]
 
 
 def valid_modules(raw_modules: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -237,6 +274,7 @@ def valid_modules(raw_modules: DataFrame, columns: Sequence[str] | None = None)
         F.col("fetched_at").alias("_fetched"),
         api_timestamp("updated_at").alias("_updated"),
         F.col("downloads").alias("_downloads"),
+        *_tiebreak_columns(_module_tiebreak()),
         *[base[c].alias(c) for c in _payload(columns)],
     )
 
@@ -252,7 +290,7 @@ def modules_table(raw_modules: DataFrame, columns: Sequence[str] | None = None)
     columns = list(columns or MODULE_COLUMNS)
     valid = valid_modules(raw_modules, columns)
     payload = [c for c in valid.columns if not c.startswith("_")]
-    return _with_metadata(latest_per_key(valid, "slug", _order(), payload), columns)
+    return _with_metadata(latest_per_key(valid, "slug", _order(valid), payload), columns)
 
 
 # ---------------------------------------------------------------- releases
@@ -328,6 +366,7 @@ def valid_releases(raw_releases: DataFrame, columns: Sequence[str] | None = None
         F.col("fetched_at").alias("_fetched"),
         api_timestamp("updated_at").alias("_updated"),
         F.col("downloads").alias("_downloads"),
+        *_tiebreak_columns(_release_tiebreak()),
         *[base[c].alias(c) for c in payload],
     )
 
@@ -335,7 +374,7 @@ def valid_releases(raw_releases: DataFrame, columns: Sequence[str] | None = None
 def latest_releases(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per slug from ``valid_releases`` output, metadata columns added."""
     payload = [c for c in valid.columns if not c.startswith("_")]
-    deduped = latest_per_key(valid, "slug", _order(), payload)
+    deduped = latest_per_key(valid, "slug", _order(valid), payload)
     return _with_metadata(deduped, columns)
 
 

@@ -21,7 +21,7 @@ from ..operators import clean
 from ..session import default_warehouse
 from ..sources import raw
 from ..sources.tables import read_table, write_table
-from .registry_sql import REGISTRY_CTES
+from .registry_sql import REGISTRY_CTES, with_platform_sql
 
 
 def _warehouse(spark: SparkSession, source_dir: str, warehouse: str | None) -> str:
@@ -268,3 +268,30 @@ ms AS (SELECT slug, CASE WHEN json_valid(metadata) THEN json_extract_string(meta
 SELECT regexp_replace(regexp_replace(regexp_replace(source, '^git@githost\\.example:', 'githost.example/'),
          '^(git|https?)://', ''), '\\.git$', '') AS canonical_url, max(slug) AS slug
 FROM ms WHERE source IS NOT NULL AND source <> 'UNKNOWN' GROUP BY 1"""
+
+_FLAG_COLUMNS = "platform_range, platform_2x, platform_3x, platform_4x, platform_5x, platform_6x, platform_99x"
+
+PLATFORM_COMPATIBILITY_SQL = REGISTRY_CTES + with_platform_sql("releases", "slug") + f"""
+SELECT slug, {_FLAG_COLUMNS} FROM pf"""
+
+PLATFORM_SUPPORT_SUMMARY_SQL = REGISTRY_CTES + with_platform_sql(
+    "(SELECT * FROM modules WHERE deleted_at IS NULL)", "slug") + """
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS major, count(*) FILTER (WHERE platform_{m}x) AS supported, "
+    f"count(*) FILTER (WHERE NOT platform_{m}x) AS unsupported, "
+    f"count(*) FILTER (WHERE platform_{m}x IS NULL) AS unknown FROM pf"
+    for m in ("2", "3", "4", "5", "6", "99")
+)
+
+MIRROR_MODULES_SQL = REGISTRY_CTES + with_platform_sql("modules", "modules.*") + f"""
+SELECT name, owner, version, slug, uri, created_at, updated_at, tasks, plans, homepage_url, project_page,
+  issues_url, source, supported, endorsement, module_group, premium, pdk, operatingsystem, release_count,
+  downloads, feedback_score, validation_score, releases, {_FLAG_COLUMNS}, superseded_by, deprecated_for,
+  deprecated_at, deleted_at, dependencies, license, metadata
+FROM pf"""
+
+MIRROR_RELEASES_SQL = REGISTRY_CTES + with_platform_sql("releases", "releases.*") + f"""
+SELECT name, owner, version, slug, uri, created_at, updated_at, deleted_at, deleted_for, tasks, plans,
+  project_page, issues_url, source, supported, pdk, tags, operatingsystem, downloads, feedback_score,
+  validation_score, {_FLAG_COLUMNS}, dependencies, file_uri, file_md5, file_sha256, file_size, license, metadata
+FROM pf"""

@@ -43,8 +43,9 @@ authors_valid AS (
 ),
 authors AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY username ORDER BY updated_at DESC, module_count DESC,
-      release_count DESC, display_name DESC, created_at DESC, gravatar_id DESC, slug DESC, uri DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY username ORDER BY updated_at DESC NULLS LAST,
+      module_count DESC NULLS LAST, release_count DESC NULLS LAST, display_name DESC NULLS LAST,
+      created_at DESC NULLS LAST, gravatar_id DESC NULLS LAST, slug DESC NULLS LAST, uri DESC NULLS LAST) AS rn
     FROM authors_valid) WHERE rn = 1
 ),
 community_authors AS (SELECT * FROM authors WHERE username NOT IN {EXCLUDED_SQL}),
@@ -60,7 +61,7 @@ modules_valid AS (
          coalesce(list_transform(releases, lambda r: r.version), []) AS releases,
          superseded_by.slug AS superseded_by, deprecated_for,
          {ts('deprecated_at')} AS deprecated_at, {ts('deleted_at')} AS deleted_at,
-         current_release.metadata AS metadata
+         current_release.metadata AS metadata, md5(current_release.metadata) AS _mmd5
   FROM registry_modules
   WHERE name IS NOT NULL AND owner.username IS NOT NULL AND slug IS NOT NULL AND uri IS NOT NULL
     AND created_at IS NOT NULL AND updated_at IS NOT NULL AND downloads IS NOT NULL
@@ -69,8 +70,15 @@ modules_valid AS (
     AND (deleted_at IS NULL OR {ts('deleted_at')} IS NOT NULL)
 ),
 modules AS (
-  SELECT * EXCLUDE (rn, _f, _u, _d) FROM (
-    SELECT *, row_number() OVER (PARTITION BY slug ORDER BY _f DESC, _u DESC, _d DESC) AS rn
+  SELECT * EXCLUDE (rn, _f, _u, _d, _mmd5) FROM (
+    SELECT *, row_number() OVER (PARTITION BY slug ORDER BY _f DESC NULLS LAST, _u DESC NULLS LAST,
+      _d DESC NULLS LAST, created_at DESC NULLS LAST, name DESC NULLS LAST, owner DESC NULLS LAST,
+      uri DESC NULLS LAST, deprecated_at DESC NULLS LAST, deleted_at DESC NULLS LAST,
+      deprecated_for DESC NULLS LAST, superseded_by DESC NULLS LAST, endorsement DESC NULLS LAST,
+      module_group DESC NULLS LAST, premium DESC NULLS LAST, homepage_url DESC NULLS LAST,
+      feedback_score DESC NULLS LAST, releases DESC NULLS LAST, version DESC NULLS LAST, pdk DESC NULLS LAST,
+      supported DESC NULLS LAST, validation_score DESC NULLS LAST, tasks DESC NULLS LAST,
+      plans DESC NULLS LAST, _mmd5 DESC NULLS LAST) AS rn
     FROM modules_valid) WHERE rn = 1
 ),
 community_modules AS (SELECT * FROM modules WHERE owner NOT IN {EXCLUDED_SQL}),
@@ -102,12 +110,18 @@ releases_valid AS (
          coalesce(list_transform(tasks, lambda t: t.name), []) AS tasks,
          coalesce(list_transform(plans, lambda t: t.name), []) AS plans,
          supported, pdk, tags, downloads, feedback_score, validation_score,
-         file_uri, file_md5, file_sha256, file_size, metadata
+         file_uri, file_md5, file_sha256, file_size, metadata, md5(metadata) AS _rmd5
   FROM releases_checked WHERE reason IS NULL
 ),
 releases AS (
-  SELECT * EXCLUDE (rn, _f, _u, _d) FROM (
-    SELECT *, row_number() OVER (PARTITION BY slug ORDER BY _f DESC, _u DESC, _d DESC) AS rn
+  SELECT * EXCLUDE (rn, _f, _u, _d, _rmd5) FROM (
+    SELECT *, row_number() OVER (PARTITION BY slug ORDER BY _f DESC NULLS LAST, _u DESC NULLS LAST,
+      _d DESC NULLS LAST, created_at DESC NULLS LAST, validation_score DESC NULLS LAST,
+      feedback_score DESC NULLS LAST, version DESC NULLS LAST, name DESC NULLS LAST, owner DESC NULLS LAST,
+      uri DESC NULLS LAST, deleted_at DESC NULLS LAST, deleted_for DESC NULLS LAST, supported DESC NULLS LAST,
+      pdk DESC NULLS LAST, file_uri DESC NULLS LAST, file_md5 DESC NULLS LAST, file_sha256 DESC NULLS LAST,
+      file_size DESC NULLS LAST, tags DESC NULLS LAST, tasks DESC NULLS LAST, plans DESC NULLS LAST,
+      _rmd5 DESC NULLS LAST) AS rn
     FROM releases_valid) WHERE rn = 1
 ),
 community_releases AS (SELECT * FROM releases WHERE owner NOT IN {EXCLUDED_SQL}),
@@ -203,3 +217,91 @@ def top_sql(source: str, order: str, columns: str, k: int = 20) -> str:
     return f"""
 SELECT row_number() OVER (ORDER BY {order}) AS position, {columns}
 FROM {source} ORDER BY {order} LIMIT {k}"""
+
+
+# ------------------------------------------------------------ metadata SQL
+# Column expressions over a table with a ``metadata`` text column.
+
+_COMPARATOR_RE = (
+    r"^(<=|>=|<|>|=|~|\^)?v?(\d+|[xX*])(?:\.(\d+|[xX*]))?(?:\.(\d+|[xX*]))?"
+    r"(?:-[0-9A-Za-z.-]+)?(?:\+[0-9A-Za-z.-]+)?$"
+)
+_INF = "[1000000000000000, 0, 0]"
+
+
+def _parse_range_sql(rng: str) -> str:
+    """Range text -> list of alternatives, each a list of {valid, low, high}."""
+    re_ = _COMPARATOR_RE
+    parts = (
+        f"{{'valid': regexp_matches(c, '{re_}'), 'op': regexp_extract(c, '{re_}', 1), "
+        f"'a': TRY_CAST(regexp_extract(c, '{re_}', 2) AS BIGINT), "
+        f"'b': TRY_CAST(regexp_extract(c, '{re_}', 3) AS BIGINT), "
+        f"'c': TRY_CAST(regexp_extract(c, '{re_}', 4) AS BIGINT)}}"
+    )
+    norm = (
+        "CASE WHEN trim(regexp_replace(regexp_replace(trim(x), '(<=|>=|<|>|=|~|\\^)\\s+', '\\1', 'g'),"
+        " '^(\\S+)\\s+-\\s+(\\S+)$', '>=\\1 <=\\2')) = '' THEN '*' ELSE "
+        "trim(regexp_replace(regexp_replace(trim(x), '(<=|>=|<|>|=|~|\\^)\\s+', '\\1', 'g'),"
+        " '^(\\S+)\\s+-\\s+(\\S+)$', '>=\\1 <=\\2')) END"
+    )
+    low = ("CASE WHEN p.a IS NULL THEN [0, 0, 0] WHEN p.b IS NULL THEN [p.a, 0, 0] "
+           "WHEN p.c IS NULL THEN [p.a, p.b, 0] ELSE [p.a, p.b, p.c] END")
+    high = (f"CASE WHEN p.a IS NULL THEN {_INF} WHEN p.b IS NULL THEN [p.a + 1, 0, 0] "
+            "WHEN p.c IS NULL THEN [p.a, p.b + 1, 0] ELSE [p.a, p.b, p.c + 1] END")
+    tilde = f"CASE WHEN p.a IS NULL THEN {_INF} WHEN p.b IS NULL THEN [p.a + 1, 0, 0] ELSE [p.a, p.b + 1, 0] END"
+    caret = f"CASE WHEN p.a IS NULL THEN {_INF} ELSE [p.a + 1, 0, 0] END"
+    lower = f"CASE WHEN p.op = '>' THEN {high} WHEN p.op IN ('<', '<=') THEN [0, 0, 0] ELSE {low} END"
+    upper = (f"CASE WHEN p.op IN ('>=', '>') THEN {_INF} WHEN p.op = '<' THEN {low} "
+             f"WHEN p.op = '~' THEN {tilde} WHEN p.op = '^' THEN {caret} ELSE {high} END")
+    return (
+        f"list_transform(list_transform(string_split_regex({rng}, '\\|\\|'), "
+        f"lambda x: list_transform(string_split_regex({norm}, '\\s+'), lambda c: {parts})), "
+        f"lambda ps: list_transform(ps, lambda p: {{'valid': p.valid, 'low': {lower}, 'high': {upper}}}))"
+    )
+
+
+PROBES = [("2x", "[2, 99, 99]"), ("3x", "[3, 99, 99]"), ("4x", "[4, 99, 99]"), ("5x", "[5, 99, 99]"),
+          ("6x", "[6, 99, 99]"), ("99x", "[99, 99, 99]")]
+
+
+def platform_flags_sql(rng: str, parsed: str) -> str:
+    """The six platform_* flag columns from a range column and its parse."""
+    valid = f"list_bool_and(list_transform({parsed}, lambda cs: list_bool_and(list_transform(cs, lambda i: i.valid))))"
+    cols = []
+    for key, probe in PROBES:
+        hit = (f"list_bool_or(list_transform({parsed}, lambda cs: list_bool_and(list_transform(cs, "
+               f"lambda i: i.low <= {probe} AND {probe} < i.high))))")
+        cols.append(f"CASE WHEN {rng} IS NULL OR NOT {valid} THEN NULL ELSE {hit} END AS platform_{key}")
+    return ",\n  ".join(cols)
+
+
+def range_sql(meta: str = "metadata") -> str:
+    return (f"CASE WHEN json_valid({meta}) THEN (list_filter(from_json(json_extract({meta}, '$.requirements'), "
+            f"'[{{\"name\":\"VARCHAR\",\"version_requirement\":\"VARCHAR\"}}]'), "
+            f"lambda r: r.name = 'platform'))[1].version_requirement END")
+
+
+def metadata_fields_sql(meta: str = "metadata") -> str:
+    """license, source, project_page, issues_url, operatingsystem, dependencies."""
+    deps = f"from_json(json_extract({meta}, '$.dependencies'), '[{{\"name\":\"VARCHAR\"}}]')"
+    oss = f"from_json(json_extract({meta}, '$.operatingsystem_support'), '[{{\"operatingsystem\":\"VARCHAR\"}}]')"
+    fields = ", ".join(
+        f"CASE WHEN json_valid({meta}) THEN json_extract_string({meta}, '$.{k}') END AS {k}"
+        for k in ("license", "source", "project_page", "issues_url")
+    )
+    return (
+        f"{fields},\n"
+        f"  CASE WHEN json_valid({meta}) THEN coalesce(list_transform({oss}, lambda o: o.operatingsystem), []) "
+        f"ELSE [] END AS operatingsystem,\n"
+        f"  CASE WHEN NOT json_valid({meta}) OR {deps} IS NULL THEN [] "
+        f"WHEN list_bool_or(list_transform({deps}, lambda d: d.name IS NULL)) THEN [] "
+        f"ELSE list_transform({deps}, lambda d: regexp_replace(d.name, '^([^/]*)/', '\\1-')) END AS dependencies"
+    )
+
+
+def with_platform_sql(source: str, keep: str) -> str:
+    """CTE continuation: ``pf`` = ``source`` rows with metadata fields and flags."""
+    return f""",
+pm AS (SELECT {keep}, {metadata_fields_sql()}, {range_sql()} AS platform_range FROM {source}),
+pp AS (SELECT *, {_parse_range_sql('platform_range')} AS _parsed FROM pm),
+pf AS (SELECT * EXCLUDE (_parsed), {platform_flags_sql('platform_range', '_parsed')} FROM pp)"""

@@ -36,18 +36,23 @@ def upsert_releases(batch: DataFrame, state_path: str, quarantine_path: str, bat
     clean.release_rejects(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
     valid = clean.valid_releases(batch)
     payload = [c for c in valid.columns if not c.startswith("_")]
+    ties = sorted((c for c in valid.columns if c.startswith("_tie")), key=lambda c: int(c[4:]))
     newest = clean.latest_per_key(
         valid.withColumn("fetched_at", F.col("_fetched")), "slug",
-        [F.col("_fetched"), F.col("_updated"), F.col("_downloads")], payload + ["fetched_at"],
+        [F.col("_fetched"), F.col("_updated"), F.col("_downloads"), *[F.col(c) for c in ties]],
+        payload + ["fetched_at"] + ties,
     )
-    fresh = clean.releases_table_from(newest, clean.RELEASE_COLUMNS + ["fetched_at"]).withColumn("bucket", _bucket(buckets))
-    schema = f"{clean.RELEASES_SCHEMA}, {STATE_EXTRA}"
+    fresh = clean.releases_table_from(newest, clean.RELEASE_COLUMNS + ["fetched_at"] + ties).withColumn(
+        "bucket", _bucket(buckets)
+    )
+    tie_schema = "".join(f", {c} {t}" for c, t in newest.select(*ties).dtypes)
+    schema = f"{clean.RELEASES_SCHEMA}, fetched_at timestamp{tie_schema}, bucket int"
     state = read_table(spark, state_path, schema)
     touched = fresh.select("bucket").distinct()
     old = state.join(touched, "bucket", "left_semi").select(*fresh.columns)
     merged = clean.latest_per_key(
         old.unionByName(fresh), "slug",
-        [F.col("fetched_at"), F.col("updated_at"), F.col("downloads")],
+        [F.col("fetched_at"), F.col("updated_at"), F.col("downloads"), *[F.col(c) for c in ties]],
         [c for c in fresh.columns],
     )
     staged = checkpointer(spark)(merged)
@@ -85,4 +90,4 @@ def stream_release_ingest(
     query.awaitTermination()
     if not table_exists(spark, state_path):
         return spark.createDataFrame([], clean.RELEASES_SCHEMA)
-    return spark.read.schema(f"{clean.RELEASES_SCHEMA}, {STATE_EXTRA}").parquet(state_path).select(*clean.RELEASE_COLUMNS)
+    return spark.read.parquet(state_path).select(*clean.RELEASE_COLUMNS)

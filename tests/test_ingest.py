@@ -21,6 +21,10 @@ SQL_CASES = [
     ("source_url_index", ingest.source_url_index, ingest.SOURCE_URL_INDEX_SQL),
     ("license_summary", ingest.license_summary, ingest.LICENSE_SUMMARY_SQL),
     ("outreach_report", outreach.outreach_report, outreach.OUTREACH_REPORT_SQL),
+    ("platform_compatibility", ingest.platform_compatibility, ingest.PLATFORM_COMPATIBILITY_SQL),
+    ("platform_support_summary", ingest.platform_support_summary, ingest.PLATFORM_SUPPORT_SUMMARY_SQL),
+    ("mirror_modules", lambda s, d: ingest.mirror_modules(s, d, dry_run=True), ingest.MIRROR_MODULES_SQL),
+    ("mirror_releases", lambda s, d: ingest.mirror_releases(s, d, dry_run=True), ingest.MIRROR_RELEASES_SQL),
 ]
 
 
