@@ -130,7 +130,8 @@ def author_summary(authors: DataFrame) -> DataFrame:
 
 def module_summary(modules: DataFrame, current: DataFrame, impact: DataFrame, as_of: Column) -> DataFrame:
     """Ten counts about modules: how many, current release ages, and authors'
-    scores and recency. Three one-row aggregates side by side."""
+    scores and recency. Three one-row aggregates side by side, the last two
+    read as scalar subqueries (no join)."""
     d = age_days("created_at", as_of)
     n = modules.agg(F.count(F.lit(1)).alias("modules"))
     ages = current.agg(
@@ -148,7 +149,7 @@ def module_summary(modules: DataFrame, current: DataFrame, impact: DataFrame, as
         F.count_if(F.col("newest_release").isNotNull() & (newest < YEAR)).alias("released_last_year"),
         F.count_if(F.col("oldest_release").isNotNull() & (oldest < YEAR)).alias("no_outdated_modules"),
     )
-    return n.crossJoin(ages).crossJoin(authors)
+    return beside(n, ages, authors)
 
 
 def release_summary(stats: DataFrame, release_impact: DataFrame, as_of: Column) -> DataFrame:
@@ -170,7 +171,7 @@ def release_summary(stats: DataFrame, release_impact: DataFrame, as_of: Column)
         *[F.count_if(multiple & (o < d)).alias(f"multiple_new_{d}d") for d in (30, 90, 180, 365)],
         *[F.count_if(prolific & (o < d)).alias(f"prolific_new_{d}d") for d in (90, 180, 365, 730)],
     )
-    return total.crossJoin(counts)
+    return beside(total, counts)
 
 
 def author_cohorts(authors: DataFrame, releases: DataFrame) -> DataFrame:
@@ -210,21 +211,32 @@ def faded_annual_releases(faded: DataFrame, releases: DataFrame, as_of: Column)
     per_year = releases.groupBy("owner", year.alias("year")).agg(F.count(F.lit(1)).alias("n"))
     cohort = faded.select(F.col("username").alias("owner"))
     mine = per_year.join(cohort, "owner", "left_semi")
-    span = mine.agg(F.max("year").alias("span"))
+    span = mine.agg(F.max("year")).scalar()
     by_author = mine.groupBy("owner").agg(
         F.map_from_entries(F.collect_list(F.struct("year", "n"))).alias("counts")
     )
-    years = F.when(F.col("span") >= 1, F.sequence(F.col("span"), F.lit(1), F.lit(-1))).otherwise(
+    span_col = F.col("span")
+    years = F.when(span_col >= 1, F.sequence(span_col, F.lit(1), F.lit(-1))).otherwise(
         F.array().cast("array<int>")
     )
     series = F.transform(
         years, lambda y: F.coalesce(F.try_element_at(F.col("counts"), y), F.lit(0).cast("bigint"))
     )
-    return by_author.crossJoin(span).select(
+    return by_author.select("owner", "counts", span.alias("span")).select(
         F.col("owner").alias("username"), series.cast("array<bigint>").alias("annual_releases")
     )
 
 
+def beside(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """One-row aggregates side by side: ``first`` plus the columns of each of
+    ``others``, each read as a scalar subquery. Subqueries over the same input
+    are merged by the optimizer, so each input is scanned once."""
+    extra = [o.select(F.struct(*o.columns)).scalar().alias(f"_s{i}") for i, o in enumerate(others)]
+    return first.select("*", *extra).select(
+        *first.columns, *[f"_s{i}.{c}" for i, o in enumerate(others) for c in o.columns]
+    )
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, columns: Sequence[str | Column]) -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based ``position``.
 
