@@ -79,10 +79,10 @@ def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
 RATIOS = {
     "symbols": ("n_symbols / n_words", 0.05),
     "duplicate_lines": ("n_dup_lines / n_words", 0.02),
-    "repetition": ("n_repeat_words / n_words", 0.05),
+    "repetition": ("n_repeat_words / n_words", 0.1),
     "capitals": ("n_upper / greatest(n_letters, 1)", 0.05),
     "word_length": ("word_chars / n_words", 0.5),
-    "letters": ("-n_letters / greatest(word_chars, 1)", 0.03),
+    "letters": ("-n_letters / greatest(word_chars, 1)", 0.05),
 }
 
 
