@@ -61,6 +61,12 @@ def _looked_up(edits: int) -> Column:
     return F.array(*keys)
 
 
+def _keyed(lines: DataFrame, keys: Column, name: str) -> DataFrame:
+    """One row for each key of a line. The keys are made before they are spread, so that what they share is worked out once."""
+    made = lines.withColumn("n", F.length("line")).select(keys.alias("keys"), F.xxhash64("line").alias(name))
+    return made.select(F.explode("keys").alias("key"), name)
+
+
 # Groups of letters that are counted to tell lines apart cheaply.
 LETTERS = ["a", "e", "i", "o", "nr", "st", "hdl", "ucm"]
 
@@ -82,16 +88,16 @@ def near_lines(lines: DataFrame, edits: int = 2, near_chars: int = 30) -> DataFr
     ``lines`` has the columns ``line`` and ``h``. Lines under ``near_chars``
     characters have segments too short to tell anything and match only exactly.
     """
-    distinct = lines.where(F.length("line") >= near_chars).select("line").distinct()
-    sized = distinct.withColumn("n", F.length("line")).withColumn("h", F.xxhash64("line"))
-    filed = sized.select(F.explode(_filed(edits)).alias("key"), F.col("h").alias("a"))
-    looked_up = sized.select(F.explode(_looked_up(edits)).alias("key"), F.col("h").alias("b"))
+    long_lines = lines.where(F.length("line") >= near_chars).select("line")
+    distinct = long_lines.distinct()
+    filed = _keyed(distinct, _filed(edits), "a")
+    looked_up = _keyed(distinct, _looked_up(edits), "b")
     # Which lines meet at all is settled without pairing them, so a segment that very many
     # lines share costs one row for each line; the pairs are made where their texts can be compared.
     filed_met = saved(filed.join(looked_up, [filed.key == looked_up.key, F.col("a") != F.col("b")], "left_semi").distinct())
     keys = filed_met.select("key").distinct()
     chosen = F.broadcast(keys) if filed_met.count() <= SENT_HASHES else keys
-    looked_up_met = saved(looked_up.join(chosen, "key", "left_semi").distinct())
+    looked_up_met = saved(_keyed(long_lines, _looked_up(edits), "b").join(chosen, "key", "left_semi").distinct())
     wanted = saved(filed_met.select(F.col("a").alias("h")).union(looked_up_met.select("b")).distinct())
     texts = saved(_only(lines.select("h", "line"), wanted, wanted.count()).distinct().withColumn("used", _letters_used()))
     first = filed_met.join(texts.toDF("a", "line_a", "used_a"), "a")
