@@ -1,11 +1,10 @@
 """Removal of lines that repeat an earlier line exactly or up to a few edits.
 
-Two lines at most ``t`` edits apart share one of ``t + 1`` segments: if the
-shorter one is cut into that many, an unedited segment occurs in the other at
-nearly the same place. So every distinct line files its own segments under its
-length, and looks up those of its substrings that can be a segment of a line of
-the same or a slightly smaller length. Lines that meet are compared by a banded
-edit distance. Everything runs as built-in DataFrame expressions.
+Of two lines at most ``t`` edits apart, cut alike into ``t + 1`` segments, one
+segment is the same in both and has moved by few places. So every line files its
+segments under its length, and looks some of them up a few places further on.
+Only lines that meet at a segment are compared, by a banded edit distance that
+gives up after ``t`` edits. Everything runs as built-in DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,11 +14,15 @@ from pyspark.sql import functions as F
 
 from .common import read_table, saved
 
-# Rows of line hashes that may be sent to every executor (16 bytes each); more are joined by a shuffle.
+# Rows of hashes that may be sent to every executor (16 bytes each); more are joined by a shuffle.
 SENT_HASHES = 1_000_000
+# Lines whose lengths differ by less than this are cut at the same places.
+STEP = 8
+# Groups of letters that are counted to tell lines apart cheaply.
+LETTERS = ["a", "e", "i", "o", "nr", "st", "hdl", "ucm"]
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
+def _split(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
     """One row for every line long enough to count: document, place, text and hash."""
     split = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
@@ -30,45 +33,38 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataF
     )
 
 
-def _segment(size: Column, parts: int, k: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of segment ``k`` of a line of ``size`` characters."""
-    base = F.floor(size / parts).cast("int")
-    shorter = parts - size % parts  # so many segments come first and are one character shorter
-    return k * base + F.greatest(F.lit(k) - shorter, F.lit(0)), base + (k >= shorter).cast("int")
-
-
-def _key(size: Column, parts: int, k: int, shift: int) -> Column:
-    start, length = _segment(size, parts, k)
-    return F.xxhash64(size, F.lit(k), F.substring(F.col("line"), start + shift + 1, length))
-
+def _segments(least: Column, edits: int) -> list[Column]:
+    """Hashes of the segments of a line, cut as one of ``least`` characters: those it files, then those it looks up.
 
-def _filed(edits: int) -> Column:
-    return F.array(*[_key(F.col("n"), edits + 1, k, 0) for k in range(edits + 1)])
-
-
-def _looked_up(edits: int) -> Column:
-    """Substrings of a line that can be a segment of a line up to ``edits`` shorter.
-
-    If the segments before the k-th hold at least one edit each, the k-th has moved
-    by no more than k places from the left, and likewise from the right.
+    Some segment has no edit, at most k edits before it (if it is the k-th) and
+    at most ``edits - k`` after it. It is placed from the nearer end of the line,
+    where it has moved by the smaller of the two numbers. The segment is shorter
+    than its share by as much, so the line in which it stands further left finds
+    the other's within its own share.
     """
-    keys = []
-    for shorter in range(edits + 1):
-        for k in range(edits + 1):
-            after = edits - k
-            for shift in range(max(-k, shorter - after), min(k, shorter + after) + 1):
-                keys.append(_key(F.col("n") - shorter, edits + 1, k, shift))
-    return F.array(*keys)
-
+    share = F.floor(least / (edits + 1)).cast("int")
+    filed, looked_up = [], []
+    for k in range(edits + 1):
+        moved = min(k, edits - k)
+        start = k * share if k <= edits - k else F.length("line") - (edits + 1 - k) * share
+        for shift in range(moved + 1):
+            segment = F.xxhash64(least, F.lit(k), F.substring(F.col("line"), start + 1 + shift, share - moved))
+            (looked_up if shift else filed).append(segment)
+    return filed + looked_up
+
+
+def _keys(edits: int, near_chars: int) -> Column:
+    """Segments of a line under its own step of lengths, and under the one below if lines of that are near enough."""
+    size = F.length("line")
+    least = size - F.pmod(size - near_chars, F.lit(STEP))
+    own, below = (F.array(*_segments(x, edits)) for x in (least, least - STEP))
+    also_below = (size - least < edits) & (least > near_chars)
+    return F.when(also_below, F.concat(own, below)).when(size >= near_chars, own)
 
-def _keyed(lines: DataFrame, keys: Column, name: str) -> DataFrame:
-    """One row for each key of a line. The keys are made before they are spread, so that what they share is worked out once."""
-    made = lines.withColumn("n", F.length("line")).select(keys.alias("keys"), F.xxhash64("line").alias(name))
-    return made.select(F.explode("keys").alias("key"), name)
 
-
-# Groups of letters that are counted to tell lines apart cheaply.
-LETTERS = ["a", "e", "i", "o", "nr", "st", "hdl", "ucm"]
+def _chosen(df: DataFrame, wanted: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
+    """``df`` joined with the wanted hashes; few of them are sent to the data."""
+    return df.join(F.broadcast(wanted) if wanted.count() <= SENT_HASHES else wanted, on, how)
 
 
 def _letters_used() -> Column:
@@ -77,38 +73,31 @@ def _letters_used() -> Column:
     return F.struct(*[(size - F.length(F.translate("line", g, ""))).alias(f"c{k}") for k, g in enumerate(LETTERS)])
 
 
-def _only(df: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
-    """Rows of ``df`` whose hash ``h`` is wanted; few wanted hashes are sent to the data."""
-    return df.join(F.broadcast(wanted) if count <= SENT_HASHES else wanted, "h", "left_semi")
-
+def near_earlier(lines: DataFrame, texts: DataFrame, first: DataFrame, edits: int) -> DataFrame:
+    """Hashes ``h`` of all lines of which a different line at most ``edits`` edits apart comes earlier.
 
-def near_lines(lines: DataFrame, edits: int = 2, near_chars: int = 30) -> DataFrame:
-    """Hashes ``(a, b)`` of all different lines at most ``edits`` edits apart, each pair once.
-
-    ``lines`` has the columns ``line`` and ``h``. Lines under ``near_chars``
-    characters have segments too short to tell anything and match only exactly.
+    ``lines`` has ``h`` and ``keys``, ``texts`` has ``h`` and ``line``, and
+    ``first`` the first place of each ``h``.
     """
-    long_lines = lines.where(F.length("line") >= near_chars).select("line")
-    distinct = long_lines.distinct()
-    filed = _keyed(distinct, _filed(edits), "a")
-    looked_up = _keyed(distinct, _looked_up(edits), "b")
-    # Which lines meet at all is settled without pairing them, so a segment that very many
-    # lines share costs one row for each line; the pairs are made where their texts can be compared.
-    filed_met = saved(filed.join(looked_up, [filed.key == looked_up.key, F.col("a") != F.col("b")], "left_semi").distinct())
-    keys = filed_met.select("key").distinct()
-    chosen = F.broadcast(keys) if filed_met.count() <= SENT_HASHES else keys
-    looked_up_met = saved(_keyed(long_lines, _looked_up(edits), "b").join(chosen, "key", "left_semi").distinct())
-    wanted = saved(filed_met.select(F.col("a").alias("h")).union(looked_up_met.select("b")).distinct())
-    texts = saved(_only(lines.select("h", "line"), wanted, wanted.count()).distinct().withColumn("used", _letters_used()))
-    first = filed_met.join(texts.toDF("a", "line_a", "used_a"), "a")
-    second = looked_up_met.join(texts.toDF("b", "line_b", "used_b"), "b")
-    # Lines of one length meet both ways. An edit changes at most two letter counts by one,
-    # which rules out most lines that differ by a word before their texts are compared.
-    once = (F.col("a") < F.col("b")) | (F.length("line_a") != F.length("line_b"))
-    apart = sum((F.abs(F.col(f"used_a.c{k}") - F.col(f"used_b.c{k}")) for k in range(len(LETTERS))), F.lit(0))
-    near = (F.col("a") != F.col("b")) & once & (apart <= 2 * edits) & (F.levenshtein("line_a", "line_b", edits) >= 0)
-    pairs = first.join(second, [first.key == second.key, near])
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    n_filed = edits + 1
+    n_keys = n_filed + sum(min(k, edits - k) for k in range(n_filed))
+    spread = lines.select("h", F.posexplode("keys").alias("k", "key"))
+    shared = saved(
+        spread.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high").select("key")
+    )
+    met = saved(_chosen(spread, shared, "key").select("key", "h", (F.col("k") % n_keys < n_filed).alias("filed")).distinct())
+    wanted = saved(met.select("h").distinct())
+    known = _chosen(texts.select("h", "line"), wanted, "h").distinct().withColumn("used", _letters_used())
+    placed = saved(met.join(known.join(first.select("h", "first"), "h"), "h"))
+    a, b = placed.alias("a"), placed.alias("b")
+    # An edit changes at most two letter counts by one, which rules out most lines that
+    # differ by a word before their texts are compared. The first near line found settles it.
+    apart = sum((F.abs(F.col(f"a.used.c{k}") - F.col(f"b.used.c{k}")) for k in range(len(LETTERS))), F.lit(0))
+    near = (
+        (F.col("a.key") == F.col("b.key")) & (F.col("a.first") < F.col("b.first")) & (F.col("a.filed") | F.col("b.filed"))
+        & (apart <= 2 * edits) & (F.levenshtein("a.line", "b.line", edits) >= 0)
+    )
+    return b.join(a, near, "left_semi").select("h").distinct()
 
 
 def repeated_lines(
@@ -119,28 +108,24 @@ def repeated_lines(
 
     Lines are ordered by document id, then by place. A line goes if the same
     line, or one at most ``edits`` edits apart, comes first anywhere in the
-    table. Lines under ``min_chars`` characters or without a word always stay,
-    and null texts have no lines. Rows with the same id and text are one
-    document; ``text_hash`` tells apart different texts under one id.
+    table. Lines under ``near_chars`` characters have segments too short to tell
+    anything and match only exactly. Lines under ``min_chars`` characters or
+    without a word always stay, and null texts have no lines. Rows with the same
+    id and text are one document; ``text_hash`` tells apart different texts
+    under one id.
     """
-    lines = _lines(docs, id_col, text_col, min_chars)
+    texts = _split(docs, id_col, text_col, min_chars)
+    lines = saved(texts.select("id", "text_hash", "line_no", "h", _keys(edits, near_chars).alias("keys")))
     first = saved(
         lines.groupBy("h").agg(F.min(F.struct("id", "text_hash", "line_no")).alias("first"), F.count("*").alias("n"))
     )
-    near = near_lines(lines, edits, near_chars)
-    known = first.select("h", "first")
-    dated = (
-        near.join(known.toDF("a", "first_a"), "a").join(known.toDF("b", "first_b"), "b")
-        .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("h"))
-        .distinct().withColumn("near", F.lit(True))
-    )
+    near = near_earlier(lines, texts, first, edits).withColumn("near", F.lit(True))
     repeated = saved(
-        first.join(dated, "h", "left").where("near OR n > 1")
+        first.join(near, "h", "left").where("near OR n > 1")
         .select("h", F.when(F.col("near"), F.lit(None)).otherwise(F.col("first")).alias("stays"))
     )
     found = lines.select("h", F.struct("id", "text_hash", "line_no").alias("place"))
-    chosen = F.broadcast(repeated) if repeated.count() <= SENT_HASHES else repeated
-    return found.join(chosen, "h").where("stays IS NULL OR place <> stays").select("place.*")
+    return _chosen(found, repeated, "h", "inner").where("stays IS NULL OR place <> stays").select("place.*")
 
 
 def _removed_by_document(docs: DataFrame, id_col: str, text_col: str, **options) -> DataFrame:
