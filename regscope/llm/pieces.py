@@ -41,7 +41,7 @@ FIELDS = StructType([
 class PieceModel:
     """A vocabulary of merged pairs with byte fallback, read from a model file's bytes."""
 
-    def __init__(self, model: bytes, remembered: int = 1_000_000):
+    def __init__(self, model: bytes, remembered: int = 250_000):
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = loaded.get_piece_size()
         self.score: dict[str, float] = {}
@@ -63,13 +63,16 @@ class PieceModel:
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging its best neighbours one pair at a time."""
-        parts = list(text)
-        while len(parts) > 1:
-            joined = [(self.score.get(a + b, -np.inf), -k) for k, (a, b) in enumerate(zip(parts, parts[1:]))]
-            best, at = max(joined)
-            if best == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score, never = list(text), self.score.get, -np.inf
+        joined = [score(a + b, never) for a, b in zip(parts, parts[1:])]
+        while joined and (best := max(joined)) > never:
+            k = joined.index(best)
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del joined[k]
+            if k:
+                joined[k - 1] = score(parts[k - 1] + parts[k], never)
+            if k < len(joined):
+                joined[k] = score(parts[k] + parts[k + 1], never)
         return parts
 
     def stay_apart(self, left: str, right: str) -> bool:
