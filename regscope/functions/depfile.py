@@ -33,7 +33,7 @@ _TOKEN = re.compile(
   | (?P<sq>'(?:[^'\\]|\\.)*')
   | (?P<dq>"(?:[^"\\]|\\.)*")
   | (?P<rocket>=>)
-  | (?P<sym>:(?:[A-Za-z_][A-Za-z0-9_]*[?!=]?|"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'))
+  | (?P<sym>:(?:[A-Za-z_][A-Za-z0-9_]*(?:[?!]|=(?!>))?|"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'))
   | (?P<label>[A-Za-z_][A-Za-z0-9_]*:(?!:))
   | (?P<ident>[A-Za-z_][A-Za-z0-9_]*[?!]?)
   | (?P<num>\d[\d_]*(?:\.\d+)?)
@@ -48,7 +48,7 @@ _TOKEN = re.compile(
 
 _PAIRS = {")": "(", "]": "[", "}": "{"}
 # Keywords that end an unparenthesised argument list (statement modifiers).
-_STOP_WORDS = {"if", "unless", "while", "until", "do", "end", "then", "and", "or", "rescue"}
+_STOP_WORDS = {"if", "unless", "while", "until", "do", "end", "then", "and", "or", "rescue", "else", "elsif", "when", "ensure"}
 _CONTINUES = {"comma", "rocket", "op"}
 
 

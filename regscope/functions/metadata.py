@@ -26,8 +26,11 @@ def parse_metadata(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is a complete JSON object (keys are listed only then)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole text is one JSON object, with nothing after it."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))  # text after the object breaks the list
+    only = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    kind = F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant"))
+    return F.coalesce(kind.startswith("OBJECT") & only, F.lit(False))
 
 
 def operating_systems(meta: Column) -> Column:

@@ -17,7 +17,8 @@ def api_timestamp(c: Column | str) -> Column:
     the author saw.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.substring(col, 1, 19), "T", " ").try_cast("timestamp_ntz")
+    clock = F.regexp_replace(F.substring(col, 1, 19), "T", " ")
+    return F.when(clock.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), clock.try_cast("timestamp_ntz"))
 
 
 def age_days(ts: Column | str, as_of: Column) -> Column:

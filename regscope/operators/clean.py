@@ -233,7 +233,7 @@ def _module_base() -> dict[str, Column]:
         "module_group": F.col("module_group"),
         "premium": F.col("premium"),
         "pdk": cr["pdk"],
-        "release_count": F.coalesce(F.size(F.col("releases")), F.lit(0)).cast("bigint"),
+        "release_count": F.when(F.col("releases").isNull(), 0).otherwise(F.size("releases")).cast("bigint"),
         "downloads": F.col("downloads"),
         "feedback_score": F.col("feedback_score"),
         "validation_score": cr["validation_score"],

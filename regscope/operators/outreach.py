@@ -22,7 +22,8 @@ def outreach_candidates(
         "repo", F.trim(F.col("stars")).try_cast("bigint").alias("stars")
     )
     per_repo = counted.groupBy("repo").agg(F.max("stars").alias("stars"))
-    name = F.from_json("metadata", "struct<name:string>")["name"]
+    stated = F.try_variant_get(F.try_parse_json("metadata"), "$.name", "variant")
+    name = F.when(F.schema_of_variant(stated) == "STRING", F.try_variant_get(stated, "$", "string"))
     declared = metadata.where(is_json_object(F.col("metadata"))).select(
         "repo", first_slash_to_dash(name).alias("module")
     ).where(F.col("module").isNotNull())

@@ -112,20 +112,23 @@ def element_usage_by_source(spark, source_dir) -> DataFrame:
     return cp.element_usage_by_source(attribute_elements(spark, source_dir))
 
 
-def _itemized(spark, itemized: DataFrame | None) -> DataFrame:
-    return itemized if itemized is not None else spark.createDataFrame([], cp.ITEMIZED_SCHEMA)
+def _itemized(spark, source_dir, itemized: DataFrame | None) -> DataFrame:
+    """The given table, or the one that earlier refreshes left in the warehouse."""
+    if itemized is not None:
+        return itemized
+    return read_table(spark, f"{default_warehouse(spark, source_dir)}/itemized", cp.ITEMIZED_SCHEMA)
 
 
 def pending_itemizations(spark, source_dir, itemized: DataFrame | None = None) -> DataFrame:
-    """Modules whose current version is not yet in ``itemized`` (default: empty)."""
+    """Modules whose current version is not yet in ``itemized`` (default: the table in the warehouse)."""
     mods = clean.modules_table(raw.read_modules(spark, source_dir), ["name", "slug", "version", "dependencies"])
-    return cp.pending_itemizations(mods, _itemized(spark, itemized))
+    return cp.pending_itemizations(mods, _itemized(spark, source_dir, itemized))
 
 
 def is_version_itemized(spark, source_dir, itemized: DataFrame | None = None) -> DataFrame:
     """Whether each module's current version appears in ``itemized``."""
     mods = clean.modules_table(raw.read_modules(spark, source_dir), ["slug", "version"])
-    return cp.is_version_itemized(mods, _itemized(spark, itemized))
+    return cp.is_version_itemized(mods, _itemized(spark, source_dir, itemized))
 
 
 def mirror_itemizations(spark, source_dir, warehouse: str | None = None, dry_run: bool = False) -> DataFrame:
@@ -162,14 +165,15 @@ def file_inventory(info: dict, files: pd.DataFrame) -> list[list]:
     return [[info["release_id"], info["url"], str(len(files)), str(int(files["size"].sum()) if len(files) else 0)]]
 
 
-def script_analysis(command: list[str], timeout: float = 300.0) -> Callable[[dict, pd.DataFrame], list[list]]:
+def script_analysis(command: list[str]) -> Callable[[dict, pd.DataFrame], list[list]]:
     """An analysis that runs ``command`` in a private copy of the module.
 
     The files are written to a fresh folder that the task creates and removes
     itself; the command sees ``module_owner``, ``module_name``,
     ``module_version``, ``module_downloads``, ``module_updated_at`` and
     ``module_deprecated_at`` in its environment (NULL as empty text) and must
-    print a JSON array of arrays. A failing command yields no rows.
+    print a JSON array of arrays. A failing command yields one row:
+    ``failed``, the release id and the reason.
     """
     import json
     import shutil
@@ -188,13 +192,13 @@ def script_analysis(command: list[str], timeout: float = 300.0) -> Callable[[dic
             for key in ("owner", "name", "version", "downloads", "updated_at", "deprecated_at"):
                 value = info.get(key)
                 env[f"module_{key}"] = "" if value is None else str(value)
-            done = subprocess.run(command, cwd=root, env=env, capture_output=True, timeout=timeout, text=True)
+            done = subprocess.run(command, cwd=root, env=env, capture_output=True, text=True)
             if done.returncode != 0:
-                return []
+                return [["failed", info["release_id"], f"exit code {done.returncode}: {done.stderr}"]]
             rows = json.loads(done.stdout or "[]")
             return [[None if v is None else str(v) for v in row] for row in rows]
-        except (subprocess.TimeoutExpired, ValueError, OSError):
-            return []
+        except (ValueError, TypeError, OSError) as problem:
+            return [["failed", info["release_id"], f"{type(problem).__name__}: {problem}"]]
         finally:
             shutil.rmtree(root, ignore_errors=True)
 

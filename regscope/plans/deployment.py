@@ -42,9 +42,9 @@ def deployment_usage(spark, source_dir, code_host: str = CODE_HOST) -> DataFrame
 
 
 def pending_depfiles(spark, source_dir, usage: DataFrame | None = None) -> DataFrame:
-    """Files whose usage ``usage`` (default: none recorded yet) lacks."""
+    """Files whose usage ``usage`` (default: the table in the warehouse) lacks."""
     if usage is None:
-        usage = spark.createDataFrame([], dep.USAGE_SCHEMA)
+        usage = read_table(spark, f"{default_warehouse(spark, source_dir)}/deployment_usage", dep.USAGE_SCHEMA)
     return dep.pending_depfiles(_files(spark, source_dir), usage)
 
 

@@ -216,7 +216,7 @@ def derive_tables(spark, source_dir, specs: Sequence[dict] | None = None, wareho
             else:
                 status.append((name, kind, "error", f"unknown type {kind!r}"))
         except Exception as exc:
-            status.append((name, kind, "error", str(exc).splitlines()[0][:500]))
+            status.append((name, kind, "error", str(exc)))
     return spark.createDataFrame(status, "name string, type string, status string, message string")
 
 

@@ -40,6 +40,6 @@ def mirror_all(spark: SparkSession, source_dir: str, warehouse: str | None = Non
             n = step(spark, source_dir, warehouse=wh, dry_run=dry_run).count()
             rows.append((name, int(n), "dry run" if dry_run else "written", None))
         except Exception as exc:
-            rows.append((name, None, "error", str(exc).splitlines()[0][:500]))
+            rows.append((name, None, "error", str(exc)))
             failed = True
     return spark.createDataFrame(rows, "step string, rows bigint, status string, message string")

@@ -10,6 +10,7 @@ one failure row instead.
 
 from __future__ import annotations
 
+import gzip
 import io
 import tarfile
 import zlib
@@ -29,6 +30,9 @@ def release_slug_of(file_name: str) -> str:
     return file_name[: -len(".tar.gz")] if file_name.endswith(".tar.gz") else file_name
 
 
+_TAR_END = bytes(1024)  # two empty blocks
+
+
 def member_path(name: str) -> str | None:
     """Path below the archive's top folder, or None when the member is unsafe."""
     if name.startswith("/"):
@@ -45,7 +49,10 @@ def unpack(file_name: str, blob: bytes) -> list[tuple]:
     slug = release_slug_of(file_name)
     rows = []
     try:
-        with tarfile.open(fileobj=io.BytesIO(blob), mode="r:gz", errors="replace") as tar:
+        whole = gzip.decompress(blob)  # checks length and checksum
+        if not whole.endswith(_TAR_END):
+            raise tarfile.ReadError("the archive ends before its end mark")
+        with tarfile.open(fileobj=io.BytesIO(whole), mode="r:", errors="replace") as tar:
             for member in tar:
                 if not member.isreg():
                     continue
@@ -56,7 +63,7 @@ def unpack(file_name: str, blob: bytes) -> list[tuple]:
                 data = handle.read() if handle is not None else b""
                 rows.append((slug, path, data.decode("utf-8", errors="replace"), len(data), None))
     except (tarfile.TarError, EOFError, OSError, zlib.error, ValueError) as exc:
-        return [(slug, None, None, None, f"{type(exc).__name__}: {exc}"[:500])]
+        return [(slug, None, None, None, f"{type(exc).__name__}: {exc}")]
     return rows
 
 
