@@ -14,9 +14,8 @@ from .versions import with_platform_flags
 
 METADATA_SCHEMA = (
     "struct<name:string,license:string,source:string,project_page:string,"
-    "issues_url:string,dependencies:array<struct<name:string>>,"
-    "operatingsystem_support:array<struct<operatingsystem:string>>,"
-    "requirements:array<struct<name:string,version_requirement:string>>>"
+    "issues_url:string,dependencies:array<string>,"
+    "operatingsystem_support:array<string>,requirements:array<string>>"
 )
 
 
@@ -33,17 +32,34 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(kind.startswith("OBJECT") & only, F.lit(False))
 
 
+def entry_texts(entries: Column, *keys: str) -> Column:
+    """``keys`` of every list entry, given as JSON text, as an array of structs.
+
+    Each entry is judged by itself: what is not an object, and values that are
+    not text, give NULL and leave the other entries as they are.
+    """
+    parsed = F.transform(entries, F.try_parse_json)
+    values = F.transform(parsed, lambda e: F.struct(*[F.try_variant_get(e, f"$.{k}", "variant").alias(k) for k in keys]))
+    return F.transform(values, lambda v: F.struct(*[
+        F.when(F.schema_of_variant(v[k]) == "STRING", F.try_variant_get(v[k], "$", "string")).alias(k) for k in keys
+    ]))
+
+
 def operating_systems(meta: Column) -> Column:
     """Names of the supported operating systems; [] when absent, NULL for a nameless entry."""
     return F.coalesce(
-        F.transform(meta["operatingsystem_support"], lambda o: o["operatingsystem"]),
+        F.transform(entry_texts(meta["operatingsystem_support"], "operatingsystem"), lambda o: o["operatingsystem"]),
         F.array().cast("array<string>"),
     )
 
 
-def dependency_names(meta: Column) -> Column:
+def declared_dependencies(meta: Column) -> Column:
+    """Dependency entries as declared: name and version_requirement."""
+    return entry_texts(meta["dependencies"], "name", "version_requirement")
+
+
+def dependency_names(deps: Column) -> Column:
     """Normalised dependency names, or [] when the list is absent or any entry lacks a name."""
-    deps = meta["dependencies"]
     return (
         F.when(deps.isNull(), F.array().cast("array<string>"))
         .when(F.exists(deps, lambda d: d["name"].isNull()), F.array().cast("array<string>"))
@@ -53,7 +69,8 @@ def dependency_names(meta: Column) -> Column:
 
 def platform_range(meta: Column) -> Column:
     """version_requirement of the first requirement named exactly ``platform``."""
-    reqs = F.filter(meta["requirements"], lambda r: r["name"] == F.lit("platform"))
+    entries = entry_texts(meta["requirements"], "name", "version_requirement")
+    reqs = F.filter(entries, lambda r: r["name"] == F.lit("platform"))
     return F.try_element_at(reqs, F.lit(1))["version_requirement"]
 
 
@@ -67,13 +84,16 @@ def with_metadata_columns(df: DataFrame, text: str, wanted) -> DataFrame:
     keep = [c for c in df.columns]
     parsed = df.withColumn("_meta", parse_metadata(F.col(text)))
     meta = F.col("_meta")
+    parsed = parsed.withColumn("_deps", declared_dependencies(meta))
     fields = {
         "license": meta["license"],
         "source": meta["source"],
         "project_page": meta["project_page"],
         "issues_url": meta["issues_url"],
         "operatingsystem": operating_systems(meta),
-        "dependencies": dependency_names(meta),
+        "dependencies": dependency_names(F.col("_deps")),
+        "declared_name": meta["name"],
+        "declared_dependencies": F.col("_deps"),
         "platform_range": platform_range(meta),
     }
     flat = parsed.select(*keep, *[v.alias(k) for k, v in fields.items()])

@@ -8,8 +8,8 @@ name (``3.x`` and ``3`` both mean ``>=3.0.0 <4.0.0``); ``*`` admits every
 version; ``A - B`` is an inclusive span. A range that does not parse gives
 NULL for every probe.
 
-Every comparator is reduced to a half-open interval ``[low, high)`` of
-``array<bigint>`` versions, which Spark compares element-wise, so a probe is
+Every comparator is reduced to a half-open interval ``[low, high)`` of ranks
+(see ``version_rank``), which Spark compares field by field, so a version is
 admitted when some alternative holds all of its intervals.
 """
 
@@ -31,24 +31,47 @@ PLATFORM_PROBES = {
 
 COMPARATOR = (
     r"^(<=|>=|<|>|=|~|\^)?v?(\d+|[xX*])(?:\.(\d+|[xX*]))?(?:\.(\d+|[xX*]))?"
-    r"(?:-[0-9A-Za-z.-]+)?(?:\+[0-9A-Za-z.-]+)?$"
+    r"(?:-([0-9A-Za-z.-]+))?(?:\+[0-9A-Za-z.-]+)?$"
+)
+_NUMBER = r"(0|[1-9]\d*)"
+_IDENTIFIER = r"(?:0|[1-9]\d*|\d*[A-Za-z-][0-9A-Za-z-]*)"
+SEMANTIC_VERSION = (
+    rf"^{_NUMBER}\.{_NUMBER}\.{_NUMBER}(?:-({_IDENTIFIER}(?:\.{_IDENTIFIER})*))?(?:\+[0-9A-Za-z-]+(?:\.[0-9A-Za-z-]+)*)?$"
 )
 _INFINITY = 10**15
+_RELEASE = "~"  # sorts after every pre-release
 
 
-def _v(a, b, c) -> Column:
-    return F.array(
-        *[x if isinstance(x, Column) else F.lit(x).cast("bigint") for x in (a, b, c)]
-    )
+def _v(a, b, c, pre=_RELEASE) -> Column:
+    numbers = [x if isinstance(x, Column) else F.lit(x).cast("bigint") for x in (a, b, c)]
+    pre = pre if isinstance(pre, Column) else F.lit(pre)
+    return F.struct(*[x.alias(n) for x, n in zip([*numbers, pre], ("major", "minor", "patch", "pre"))])
+
+
+def _pre_rank(text: Column) -> Column:
+    """Text that sorts as pre-release identifiers rank: numbers by value and below words, fewer below more."""
+    def rank(i: Column) -> Column:
+        number = F.concat(F.lit("0"), F.lpad(F.length(i).cast("string"), 4, "0"), i)
+        return F.when(i.rlike(r"^\d+$"), number).otherwise(F.concat(F.lit("1"), i))
+
+    return F.when(text == "", F.lit(_RELEASE)).otherwise(F.array_join(F.transform(F.split(text, r"\."), rank), " "))
+
+
+def version_rank(version: Column) -> Column:
+    """A struct that orders versions as Semantic Versioning does; NULL for text that is no such version."""
+    numbers = [F.regexp_extract(version, SEMANTIC_VERSION, i).try_cast("bigint") for i in (1, 2, 3)]
+    ranked = _v(*numbers, _pre_rank(F.regexp_extract(version, SEMANTIC_VERSION, 4)))
+    return F.when(version.rlike(SEMANTIC_VERSION), ranked)
 
 
 def _parts(c: Column) -> Column:
-    """struct(valid, op, a, b, c) for one comparator without inner spaces;
+    """struct(valid, op, a, b, c, pre) for one comparator without inner spaces;
     a/b/c are the numeric components, NULL where absent or a wildcard."""
     return F.struct(
         c.rlike(COMPARATOR).alias("valid"),
         F.regexp_extract(c, COMPARATOR, 1).alias("op"),
         *[F.regexp_extract(c, COMPARATOR, i).try_cast("bigint").alias(n) for i, n in ((2, "a"), (3, "b"), (4, "c"))],
+        _pre_rank(F.regexp_extract(c, COMPARATOR, 5)).alias("pre"),
     )
 
 
@@ -58,12 +81,12 @@ def _interval(p: Column) -> Column:
     zero = _v(0, 0, 0)
     inf = _v(_INFINITY, 0, 0)
     n0, n1, n2 = a.isNull(), b.isNull(), c.isNull()
-    low = F.when(n0, zero).when(n1, _v(a, 0, 0)).when(n2, _v(a, b, 0)).otherwise(_v(a, b, c))
+    low = F.when(n0, zero).when(n1, _v(a, 0, 0)).when(n2, _v(a, b, 0)).otherwise(_v(a, b, c, p["pre"]))
     high = (
         F.when(n0, inf)
         .when(n1, _v(a + 1, 0, 0))
         .when(n2, _v(a, b + 1, 0))
-        .otherwise(_v(a, b, c + 1))
+        .otherwise(_v(a, b, c, F.concat(p["pre"], F.lit(" "))))  # just above the version itself
     )
     tilde_high = F.when(n0, inf).when(n1, _v(a + 1, 0, 0)).otherwise(_v(a, b + 1, 0))
     caret_high = F.when(n0, inf).otherwise(_v(a + 1, 0, 0))
@@ -94,10 +117,10 @@ def parse_range(range_col: Column) -> Column:
     return F.transform(parts, lambda ps: F.transform(ps, _interval))
 
 
-def admits(parsed: Column, probe: tuple[int, int, int]) -> Column:
-    """Whether a parsed range admits ``probe``; NULL if NULL or unparsable."""
+def admits(parsed: Column, probe: tuple[int, int, int] | Column) -> Column:
+    """Whether a parsed range admits ``probe``, a release or a rank; NULL if the range is NULL or unparsable."""
     valid = F.forall(parsed, lambda cs: F.forall(cs, lambda i: i["valid"]))
-    v = _v(*probe)
+    v = probe if isinstance(probe, Column) else _v(*probe)
     hit = F.exists(parsed, lambda cs: F.forall(cs, lambda i: (i["low"] <= v) & (v < i["high"])))
     return F.when(parsed.isNull() | ~valid, F.lit(None).cast("boolean")).otherwise(hit)
 

@@ -75,3 +75,30 @@ def license_summary(modules: DataFrame) -> DataFrame:
             F.sort_array(F.collect_set("spelling")).alias("spellings"),
         )
     )
+
+
+def module_scorecard(
+    modules: DataFrame, releases: DataFrame, validations: DataFrame, usage: DataFrame, stars: DataFrame, code_host: str
+) -> DataFrame:
+    """Per live module: last release, validation score, live modules that depend
+    on it, repositories that deploy it and stars of its source repository."""
+    live_modules = live(modules)
+    tail = F.concat(F.lit("-"), F.col("version"))
+    last = releases.where(F.col("slug").endswith(tail)).select(
+        F.expr("left(slug, length(slug) - length(version) - 1)").alias("slug"), "created_at"
+    ).groupBy("slug").agg(F.max("created_at").alias("last_release"))
+    dependants = live_modules.select(F.col("slug").alias("by"), F.explode(F.array_distinct("dependencies")).alias("slug")).where(
+        "by <> slug"
+    ).groupBy("slug").agg(F.count(F.lit(1)).alias("dependants"))
+    deployments = usage.groupBy(F.col("module").alias("slug")).agg(F.countDistinct("repo_name").alias("deployments"))
+    starred = stars.groupBy(F.concat(F.lit(f"{code_host}/"), F.col("repo")).alias("url")).agg(F.max(F.trim("stars").try_cast("bigint")).alias("stars"))
+    return (
+        live_modules.withColumn("url", canonical_source_url("source", code_host))
+        .join(last, "slug", "left")
+        .join(validations.select(F.col("name").alias("slug"), F.col("total").alias("validation")), "slug", "left")
+        .join(dependants, "slug", "left").join(deployments, "slug", "left").join(starred, "url", "left")
+        .select(
+            "slug", "owner", "version", "downloads", "deprecated_at", "last_release", "validation",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("dependants", "deployments")], "stars",
+        )
+    )

@@ -52,8 +52,13 @@ VALIDATION_COLUMNS = ["total", "parser", "metadata", "lint", "name"]
 METADATA_DERIVED = {
     "license", "source", "project_page", "issues_url", "operatingsystem",
     "dependencies", "platform_range", "platform_2x", "platform_3x", "platform_4x",
-    "platform_5x", "platform_6x", "platform_99x",
+    "platform_5x", "platform_6x", "platform_99x", "declared_name", "declared_dependencies",
 }
+# What the metadata itself declares, for the dependency graph; not part of the published tables.
+DECLARED_COLUMNS = ["declared_name", "declared_dependencies"]
+DECLARED_SCHEMA = (
+    "declared_name string, declared_dependencies array<struct<name: string, version_requirement: string>>"
+)
 
 AUTHORS_SCHEMA = (
     "module_count bigint, release_count bigint, created_at timestamp_ntz, "
@@ -261,7 +266,8 @@ def _payload(columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(["slug", *needed]))
 
 
-def _order(df: DataFrame) -> list[Column]:
+def record_order(df: DataFrame) -> list[Column]:
+    """Preference order of the records in ``valid_modules`` or ``valid_releases`` output."""
     ties = sorted((c for c in df.columns if c.startswith("_tie")), key=lambda c: int(c[4:]))
     return [F.col("_fetched"), F.col("_updated"), F.col("_downloads"), *[F.col(c) for c in ties]]
 
@@ -290,7 +296,7 @@ def modules_table(raw_modules: DataFrame, columns: Sequence[str] | None = None)
     columns = list(columns or MODULE_COLUMNS)
     valid = valid_modules(raw_modules, columns)
     payload = [c for c in valid.columns if not c.startswith("_")]
-    return _with_metadata(latest_per_key(valid, "slug", _order(valid), payload), columns)
+    return _with_metadata(latest_per_key(valid, "slug", record_order(valid), payload), columns)
 
 
 # ---------------------------------------------------------------- releases
@@ -374,12 +380,7 @@ def valid_releases(raw_releases: DataFrame, columns: Sequence[str] | None = None
 def latest_releases(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per slug from ``valid_releases`` output, metadata columns added."""
     payload = [c for c in valid.columns if not c.startswith("_")]
-    deduped = latest_per_key(valid, "slug", _order(valid), payload)
-    return _with_metadata(deduped, columns)
-
-
-def releases_table_from(deduped: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add metadata-derived columns to de-duplicated release rows."""
+    deduped = latest_per_key(valid, "slug", record_order(valid), payload)
     return _with_metadata(deduped, columns)
 
 

@@ -39,14 +39,9 @@ def current_releases(modules: DataFrame, releases: DataFrame) -> DataFrame:
         F.col("slug").alias("module_slug"),
         F.concat(F.col("slug"), F.lit("-"), F.try_element_at("releases", F.lit(1))).alias("release_slug"),
     )
-    rel = releases.select(
-        F.col("slug").alias("release_slug"), "owner", "version", "created_at",
-        "validation_score", "metadata",
-    )
-    return wanted.join(rel, "release_slug").select(
-        "module_slug", "release_slug", "owner", "version", "created_at",
-        "validation_score", "metadata",
-    )
+    carried = [c for c in releases.columns if c != "slug"]
+    rel = releases.select(F.col("slug").alias("release_slug"), *carried)
+    return wanted.join(rel, "release_slug").select("module_slug", "release_slug", *carried)
 
 
 def release_stats(releases: DataFrame, as_of: Column) -> DataFrame:

@@ -18,16 +18,23 @@ DOTTED_FACT = r"(?d)Facter\.add.*\..* [do|{]"
 INTERPOLATED_FACT = r'(?d)Facter\.add\("\w*#\{.*\}\w*"\)'
 COLLECTOR_FLAG = "--no-external-facts"
 
-# Code elements in manifests.
-_NAME = r"(?:::)?([a-z][a-z0-9_]*(?:::[a-z][a-z0-9_]*)*)"
-CLASS_USE = rf"\b(?:include|contain|require)\s+['\"]?{_NAME}"
-CLASS_RESOURCE = rf"\bclass\s*\{{\s*['\"]{_NAME}['\"]\s*:"
-TYPE_USE = rf"(?<![\w:$@.>]){_NAME}\s*\{{\s*['\"$\[]"
+# Code elements in manifests. Strings that hold a name are kept, other strings are emptied.
+_NAME = r"(?:::)?([a-z]\w*(?:::[a-z]\w*)*)"
+_QUOTED = r"""['"]?(?:::)?[a-z]\w*(?:::[a-z]\w*)*['"]?"""
+NOT_CODE = (
+    r"""(?s)('(?:::)?[a-z]\w*(?:::\w+)*'|"(?:::)?[a-z]\w*(?:::\w+)*")"""
+    r"""|'.*?(?<!(?<!\\)\\)'|".*?(?<!(?<!\\)\\)"|#[^\n]*|/\*.*?\*/"""
+)
+CLASS_LISTS = (
+    rf"(?<![\w$:])(?:(?:include|contain|require|inherits)\b[\s(\[]*|class\s*\{{[\s\[]*)({_QUOTED}(?:\s*,\s*{_QUOTED})*)"
+    r"(?!\s*=>|[\w:]*\s*=>)"
+)
+TYPE_USE = rf"(?<![\w:$@.>])(?<!inherits\s{{1,20}}){_NAME}\s*\{{\s*['\"$\[:]"
 FUNCTION_USE = rf"(?<![\w:$@.>]){_NAME}\s*\("
 OWN_DEFINITION = rf"(?m)^\s*(?:class|define|function)\s+{_NAME}"
 KEYWORDS = [
     "class", "define", "node", "function", "if", "unless", "elsif", "else", "case",
-    "default", "and", "or", "in", "plan", "type", "include", "contain", "require",
+    "default", "and", "or", "in", "plan", "type", "include", "contain", "require", "inherits",
 ]
 
 ITEMIZED_SCHEMA = (
@@ -42,7 +49,7 @@ def analysed_releases(modules: DataFrame, archive_names: DataFrame, module_url:
         F.concat_ws("-", "slug", "version").alias("release_slug"),
         F.concat_ws("-", "owner", "name", "version").alias("release_id"),
         F.concat(F.lit(module_url), F.col("owner"), F.lit("/"), F.col("name")).alias("url"),
-        "downloads", "slug", "version", "name", "dependencies", "owner",
+        *[c for c in modules.columns if c not in ("release_slug", "release_id", "url")],
     )
     return keyed.join(archive_names, "release_slug", "left_semi")
 
@@ -86,33 +93,44 @@ def facts_invoking_collector(analysed: DataFrame, files: DataFrame) -> DataFrame
     return matching_files(analysed, files, EXTERNAL_FACT_PATH, F.col("content").contains(COLLECTOR_FLAG))
 
 
-def _code(content: Column) -> Column:
-    """Manifest text without comments."""
-    no_block = F.regexp_replace(content, r"(?s)/\*.*?\*/", " ")
-    return F.regexp_replace(no_block, r"#[^\n]*", "")
-
-
 def itemize_manifests(files: DataFrame) -> DataFrame:
     """Per release, how often its manifests use each external class, defined
     type and function (kinds as plurals: classes, types, functions).
 
-    Elements defined in the same release's manifests are not external.
+    A class counts where it is included, contained, required, inherited or
+    declared as a resource, each name of a list by itself. Elements defined in
+    the same release's manifests are not external. Every file is read once: its
+    uses and its own definitions are found together and counted per element.
     """
-    code = files.where(F.col("path").rlike(MANIFEST_PATH)).select("release_slug", _code(F.col("content")).alias("code"))
-
-    def uses(kind: str, *patterns: str) -> DataFrame:
-        found = F.flatten(F.array(*[F.regexp_extract_all("code", F.lit(p), 1) for p in patterns]))
-        return code.select("release_slug", F.lit(kind).alias("kind"), F.explode(found).alias("element"))
-
-    used = (
-        uses("classes", CLASS_USE, CLASS_RESOURCE)
-        .unionByName(uses("types", TYPE_USE))
-        .unionByName(uses("functions", FUNCTION_USE))
-        .where(~F.col("element").isin(KEYWORDS))
+    code = files.where(F.col("path").rlike(MANIFEST_PATH)).select(
+        "release_slug", F.regexp_replace("content", NOT_CODE, "$1").alias("code")
     )
-    own = code.select("release_slug", F.explode(F.regexp_extract_all("code", F.lit(OWN_DEFINITION), 1)).alias("element"))
-    external = used.join(own.distinct(), ["release_slug", "element"], "left_anti")
-    return external.groupBy("release_slug", "kind", "element").agg(F.count(F.lit(1)).alias("count"))
+
+    def found(kind: str, names: Column) -> Column:
+        return F.transform(names, lambda n: F.struct(F.lit(kind).alias("kind"), n.alias("element")))
+
+    def all_of(pattern: str) -> Column:
+        return F.regexp_extract_all("code", F.lit(pattern), 1)
+
+    classes = F.flatten(F.transform(all_of(CLASS_LISTS), lambda names: F.regexp_extract_all(names, F.lit(_NAME), 1)))
+    seen = code.select("release_slug", F.inline(F.concat(
+        found("classes", classes), found("types", all_of(TYPE_USE)), found("functions", all_of(FUNCTION_USE)),
+        found("own", all_of(OWN_DEFINITION)),
+    ))).where(~F.col("element").isin(KEYWORDS))
+    counts = seen.groupBy("release_slug", "element").agg(
+        F.bool_or(F.col("kind") == "own").alias("own"),
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("classes", "types", "functions")],
+    ).where(~F.col("own"))
+    return counts.unpivot(
+        ["release_slug", "element"], ["classes", "types", "functions"], "kind", "count"
+    ).where(F.col("count") > 0).select("release_slug", "kind", "element", "count")
+
+
+def unused_dependencies(attributed: DataFrame, releases: DataFrame) -> DataFrame:
+    """Declared dependencies of ``releases`` to which no element that their manifests use is attributed."""
+    declared = releases.select(F.col("slug").alias("module"), "version", F.explode("dependencies").alias("dependency")).distinct()
+    used = attributed.select("module", "version", F.col("source").alias("dependency"))
+    return declared.join(used, ["module", "version", "dependency"], "left_anti")
 
 
 def attribute_elements(itemized: DataFrame, releases: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@ their dependency files."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.depfile import declarations
@@ -50,21 +50,20 @@ def not_boxen(df: DataFrame) -> DataFrame:
     return df.where(~F.lower(F.col("repo_name")).contains("boxen"))
 
 
-def deployment_usage(refs: DataFrame, url_index: DataFrame, code_host: str) -> DataFrame:
+def deployment_usage(
+    refs: DataFrame, url_index: DataFrame, code_host: str, columns: Sequence[str] = USAGE_COLUMNS
+) -> DataFrame:
     """Usage rows: short module names resolved through their source URL.
 
-    Only declarations whose name lacks a ``-`` and carries a source look up
-    the URL index; all others pass straight through, so the common
-    ``forge`` source never funnels into one join key.
+    Only names that lack a ``-`` and have a source are looked up. All other
+    rows join under keys of their own that match nothing, so that they spread
+    over the tasks. Every file is parsed once.
     """
-    refs = not_boxen(refs)
-    needs = F.col("source").isNotNull() & ~F.col("module").contains("-")
-    direct = refs.where(~needs | F.col("module").isNull())
-    lookup = refs.where(needs).withColumn("canonical_url", canonical_source_url("source", code_host))
-    resolved = lookup.join(url_index.withColumnRenamed("slug", "_slug"), "canonical_url", "left").withColumn(
-        "module", F.coalesce("_slug", "module")
-    )
-    return direct.select(*USAGE_COLUMNS).unionByName(resolved.select(*USAGE_COLUMNS))
+    url = F.when(~F.col("module").contains("-"), canonical_source_url("source", code_host))
+    no_url = F.concat(F.lit("\0"), F.xxhash64("repo_name", "module", "version", "md5").cast("string"))
+    keyed = not_boxen(refs).withColumn("canonical_url", F.coalesce(url, no_url))
+    index = url_index.select("canonical_url", F.col("slug").alias("_slug"))
+    return keyed.join(index, "canonical_url", "left").withColumn("module", F.coalesce("_slug", "module")).select(*columns)
 
 
 def pending_depfiles(files: DataFrame, usage: DataFrame) -> DataFrame:
@@ -118,3 +117,76 @@ def orphan_declarations(usage: DataFrame, module_slugs: DataFrame) -> DataFrame:
     return forge.groupBy("module").agg(
         F.countDistinct("repo_name").alias("repos"), F.count(F.lit(1)).alias("declarations")
     )
+
+
+def co_deployed_modules(usage: DataFrame, module_slugs: DataFrame) -> DataFrame:
+    """Pairs of registered modules that at least one repository deploys both of.
+
+    A repository counts once per module; the number of pairs it gives grows
+    with the square of the modules it deploys, which is what is asked for.
+    """
+    slugs = module_slugs.select(F.col("slug").alias("module")).distinct()
+    deployed = usage.select("repo_name", "module").distinct().join(slugs, "module", "left_semi")
+    repos = deployed.groupBy("module").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        deployed.withColumnRenamed("module", "module_a").join(deployed.withColumnRenamed("module", "module_b"), "repo_name")
+        .where(F.col("module_a") < F.col("module_b"))
+        .groupBy("module_a", "module_b").agg(F.count(F.lit(1)).alias("repos_both"))
+    )
+    both = pairs.join(repos.toDF("module_a", "repos_a"), "module_a").join(repos.toDF("module_b", "repos_b"), "module_b")
+    return both.select(
+        "module_a", "module_b", "repos_both", "repos_a", "repos_b",
+        (F.col("repos_both") / (F.col("repos_a") + F.col("repos_b") - F.col("repos_both"))).alias("jaccard"),
+    )
+
+
+def deployment_version_lag(usage: DataFrame, modules: DataFrame) -> DataFrame:
+    """Per registered module, how its registry declarations pin it: the newest
+    release, an older one, an unknown one or none, and how many releases behind."""
+    counts = usage.where(F.col("type") == "forge").groupBy("module", "version").agg(F.count(F.lit(1)).alias("n"))
+    pinned = F.col("version").isNotNull() & (F.col("version") != "latest")
+    place = F.when(pinned, F.array_position("releases", F.col("version")))  # from 1; 0 if not listed
+    placed = counts.join(modules.select(F.col("slug").alias("module"), "releases"), "module").withColumn("place", place)
+
+    def total(condition) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    known = F.col("place") > 0
+    return placed.groupBy("module").agg(
+        F.sum("n").alias("declarations"),
+        total(~pinned).alias("unpinned"),
+        total(F.col("place") == 1).alias("newest"),
+        total(F.col("place") > 1).alias("outdated"),
+        total(F.col("place") == 0).alias("unknown"),
+        (F.sum(F.when(known, (F.col("place") - 1) * F.col("n"))) / F.sum(F.when(known, F.col("n")))).alias("mean_behind"),
+    )
+
+
+def undeclared_dependencies(usage: DataFrame, modules: DataFrame, checkpoint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Modules that a repository's declared modules need, directly or through
+    others, and that it does not declare.
+
+    A search by steps from all declared modules at once: each step follows the
+    dependencies of the modules met last and keeps those that are new to the
+    repository. It ends when a step finds nothing new, cycles included.
+    """
+    needs = checkpoint(modules.select("slug", F.explode(F.array_distinct("dependencies")).alias("needed")))
+    declared = checkpoint(
+        usage.where("repo_name IS NOT NULL AND module IS NOT NULL").select("repo_name", "module").distinct()
+    )
+    reached, last, distance = declared.withColumn("distance", F.lit(0).cast("bigint")), declared, 0
+    while True:
+        distance += 1
+        found = last.join(needs, F.col("module") == F.col("slug")).select("repo_name", F.col("needed").alias("module")).distinct()
+        last = checkpoint(found.join(reached, ["repo_name", "module"], "left_anti"))
+        if last.isEmpty():
+            break
+        reached = reached.unionByName(last.withColumn("distance", F.lit(distance).cast("bigint")))
+    direct = declared.join(needs, F.col("module") == F.col("slug")).groupBy("repo_name", F.col("needed").alias("module")).agg(
+        F.count(F.lit(1)).alias("needed_by")
+    )
+    known = modules.select(F.col("slug").alias("module"), F.lit(True).alias("registered"))
+    return reached.where("distance > 0").join(direct, ["repo_name", "module"], "left").join(known, "module", "left").select(
+        "repo_name", "module", "distance", F.coalesce("needed_by", F.lit(0)).cast("bigint").alias("needed_by"),
+        F.coalesce("registered", F.lit(False)).alias("registered"),
+    )

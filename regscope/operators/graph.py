@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import first_slash_to_dash
-
-GRAPH_METADATA = "struct<name:string,dependencies:array<struct<name:string>>>"
+from ..functions.versions import admits, parse_range, version_rank
 
 
 def graph_nodes(current: DataFrame) -> DataFrame:
-    """Current releases with their metadata name and raw dependency list."""
-    meta = F.from_json("metadata", GRAPH_METADATA)
+    """Current releases with their metadata name and declared dependencies."""
     return current.select(
-        "release_slug", "owner", meta["name"].alias("name"), meta["dependencies"].alias("deps")
+        "release_slug", "owner", "version", F.col("declared_name").alias("name"),
+        F.col("declared_dependencies").alias("deps"),
     )
 
+EDGE_COLUMNS = ["src_release", "src_name", "dst_release", "dst_name"]
+
 
 def dependency_targets(nodes: DataFrame) -> DataFrame:
     """Per metadata name, the release that receives its edges: the smallest
@@ -43,15 +44,32 @@ def dependency_edges(nodes: DataFrame) -> DataFrame:
     are kept.
     """
     targets = dependency_targets(nodes).withColumnRenamed("name", "dst_name")
-    declared = nodes.select(
-        F.col("release_slug").alias("src_release"),
-        F.col("name").alias("src_name"),
-        F.explode("deps").alias("dep"),
+    return _declared(nodes).join(targets, "dst_name").select(*EDGE_COLUMNS)
+
+
+def _declared(nodes: DataFrame) -> DataFrame:
+    """Every dependency entry with a name, that name normalised."""
+    entries = nodes.select(
+        F.col("release_slug").alias("src_release"), F.col("name").alias("src_name"), F.explode("deps").alias("dep"),
     ).where(F.col("dep.name").isNotNull())
-    keyed = declared.select(
-        "src_release", "src_name", first_slash_to_dash(F.col("dep.name")).alias("dst_name")
+    return entries.withColumn("dst_name", first_slash_to_dash(F.col("dep.name")))
+
+
+def dependency_version_drift(nodes: DataFrame) -> DataFrame:
+    """Every dependency edge with the range its entry declares, and whether that
+    range admits the current version of the dependency; NULL where either cannot be read."""
+    targets = nodes.where(F.col("name").isNotNull()).groupBy(F.col("name").alias("dst_name")).agg(
+        F.min("release_slug").alias("dst_release"), F.min_by("version", "release_slug").alias("current_version"),
+    )
+    edges = _declared(nodes).join(targets, "dst_name").select(
+        *EDGE_COLUMNS, F.col("dep.version_requirement").alias("declared_range"), "current_version",
+    )
+    judged = edges.withColumn("_range", parse_range(F.col("declared_range"))).withColumn(
+        "_version", version_rank(F.col("current_version"))
+    )
+    return judged.select(
+        *edges.columns, F.when(F.col("_version").isNotNull(), admits(F.col("_range"), F.col("_version"))).alias("admitted"),
     )
-    return keyed.join(targets, "dst_name").select("src_release", "src_name", "dst_release", "dst_name")
 
 
 def module_dependants(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..defaults import MODULE_URL
-from ..operators import catalog, clean
+from ..operators import catalog
 from ..operators import corpus as cp
 from ..session import default_warehouse
 from ..sources import raw
 from ..sources.archives import archive_failures, archive_files, release_slug_of, unpack_archives
-from ..sources.tables import create_table_if_missing, overwrite_table, read_table, replace_by_key
+from ..sources.tables import checkpointer, create_table_if_missing, overwrite_table, read_table, replace_by_key
+from . import cleaned
 
 _MODULE_COLS = ["slug", "owner", "name", "version", "downloads", "dependencies", "updated_at", "deprecated_at"]
 
@@ -40,7 +41,7 @@ def _archive_names(spark, source_dir) -> DataFrame:
 
 
 def _modules(spark, source_dir) -> DataFrame:
-    return clean.modules_table(raw.read_modules(spark, source_dir), _MODULE_COLS)
+    return cleaned.modules(spark, source_dir, _MODULE_COLS)
 
 
 def _analysed(spark, source_dir, module_url) -> DataFrame:
@@ -112,6 +113,19 @@ def element_usage_by_source(spark, source_dir) -> DataFrame:
     return cp.element_usage_by_source(attribute_elements(spark, source_dir))
 
 
+def unused_dependencies(spark, source_dir) -> DataFrame:
+    """Declared dependencies whose classes, types and functions a module's manifests never use.
+
+    Covers the current release of every module whose archive can be read; one
+    without manifests uses none of its dependencies.
+    """
+    items = checkpointer(spark)(cp.itemize_manifests(unpack_release_archives(spark, source_dir)))
+    readable = _release_keys(spark, source_dir).join(_archive_names(spark, source_dir), "release_slug", "left_semi").join(
+        failed_release_archives(spark, source_dir), "release_slug", "left_anti"
+    )
+    return cp.unused_dependencies(cp.attribute_elements(items, readable), readable)
+
+
 def _itemized(spark, source_dir, itemized: DataFrame | None) -> DataFrame:
     """The given table, or the one that earlier refreshes left in the warehouse."""
     if itemized is not None:
@@ -121,13 +135,13 @@ def _itemized(spark, source_dir, itemized: DataFrame | None) -> DataFrame:
 
 def pending_itemizations(spark, source_dir, itemized: DataFrame | None = None) -> DataFrame:
     """Modules whose current version is not yet in ``itemized`` (default: the table in the warehouse)."""
-    mods = clean.modules_table(raw.read_modules(spark, source_dir), ["name", "slug", "version", "dependencies"])
+    mods = cleaned.modules(spark, source_dir, ["name", "slug", "version", "dependencies"])
     return cp.pending_itemizations(mods, _itemized(spark, source_dir, itemized))
 
 
 def is_version_itemized(spark, source_dir, itemized: DataFrame | None = None) -> DataFrame:
     """Whether each module's current version appears in ``itemized``."""
-    mods = clean.modules_table(raw.read_modules(spark, source_dir), ["slug", "version"])
+    mods = cleaned.modules(spark, source_dir, ["slug", "version"])
     return cp.is_version_itemized(mods, _itemized(spark, source_dir, itemized))
 
 
@@ -143,7 +157,7 @@ def mirror_itemizations(spark, source_dir, warehouse: str | None = None, dry_run
         create_table_if_missing(spark, path, cp.ITEMIZED_SCHEMA)
     itemized = read_table(spark, path, cp.ITEMIZED_SCHEMA)
     pending = cp.pending_itemizations(
-        clean.modules_table(raw.read_modules(spark, source_dir), ["name", "slug", "version", "dependencies"]),
+        cleaned.modules(spark, source_dir, ["name", "slug", "version", "dependencies"]),
         itemized,
     ).where(F.col("version").isNotNull())
     processed = pending.withColumn("release_slug", F.concat_ws("-", "slug", "version")).join(
@@ -225,7 +239,7 @@ def analyze_modules(
     if n is not None:
         analysed = catalog.sample_rows(analysed, "release_slug", n, seed)
     info = analysed.select(
-        "release_slug", "release_id", "url", "owner", "name", "version", "downloads",
+        "release_slug", "release_id", "url", "owner", "name", "version", "downloads", "updated_at", "deprecated_at",
     )
     files = _files(spark, source_dir, analysed).join(info, "release_slug", "right")
     info_columns = list(info.columns)
@@ -239,6 +253,8 @@ def analyze_modules(
 
     result = files.groupBy("release_slug").applyInPandas(per_release, "release_slug string, row array<string>")
     if output is not None:
+        result = checkpointer(spark)(result)  # the analysis runs once, for the file and for the caller
+
         def csv_field(x):
             return F.when(x.rlike('[",\\n\\r]'), F.concat(F.lit('"'), F.regexp_replace(x, '"', '""'), F.lit('"'))).otherwise(F.coalesce(x, F.lit("")))
 
@@ -250,6 +266,6 @@ def analyze_modules(
 __all__ = [
     "unpack_release_archives", "failed_release_archives", "manifest_count", "dotted_facts",
     "interpolated_facts", "facts_invoking_collector", "itemize_manifests", "attribute_elements",
-    "element_usage_by_source", "pending_itemizations", "is_version_itemized", "mirror_itemizations",
+    "element_usage_by_source", "unused_dependencies", "pending_itemizations", "is_version_itemized", "mirror_itemizations",
     "analyze_modules", "file_inventory", "script_analysis", "release_slug_of",
 ]

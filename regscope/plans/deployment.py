@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..defaults import CODE_HOST
-from ..operators import catalog, clean
+from ..operators import catalog
 from ..operators import deployment as dep
+from ..operators.clean import validations_table
 from ..session import default_warehouse
 from ..sources import raw
-from ..sources.tables import create_table_if_missing, overwrite_table, read_table, replace_by_key
+from ..sources.tables import checkpointer, create_table_if_missing, overwrite_table, read_table, replace_by_key
+from . import cleaned
 from .registry_sql import REGISTRY_CTES
 
 
@@ -19,7 +21,7 @@ def _files(spark, source_dir) -> DataFrame:
 
 
 def _modules(spark, source_dir, columns) -> DataFrame:
-    return clean.modules_table(raw.read_modules(spark, source_dir), columns)
+    return cleaned.modules(spark, source_dir, columns)
 
 
 def _index(spark, source_dir, code_host) -> DataFrame:
@@ -89,6 +91,33 @@ def orphan_declarations(spark, source_dir, code_host: str = CODE_HOST) -> DataFr
     return dep.orphan_declarations(usage, _modules(spark, source_dir, ["slug"]))
 
 
+def co_deployed_modules(spark, source_dir, code_host: str = CODE_HOST) -> DataFrame:
+    """Registered modules that public repositories deploy together."""
+    return dep.co_deployed_modules(deployment_usage(spark, source_dir, code_host), _modules(spark, source_dir, ["slug"]))
+
+
+def deployment_version_lag(spark, source_dir, code_host: str = CODE_HOST) -> DataFrame:
+    """How far behind the newest release public repositories pin each module."""
+    usage = deployment_usage(spark, source_dir, code_host)
+    return dep.deployment_version_lag(usage, _modules(spark, source_dir, ["slug", "releases"]))
+
+
+def undeclared_dependencies(spark, source_dir, code_host: str = CODE_HOST) -> DataFrame:
+    """Modules that repositories need but do not declare, so that their deployments would break."""
+    usage = deployment_usage(spark, source_dir, code_host)
+    return dep.undeclared_dependencies(usage, _modules(spark, source_dir, ["slug", "dependencies"]), checkpointer(spark))
+
+
+def module_scorecard(spark, source_dir, code_host: str = CODE_HOST) -> DataFrame:
+    """Real use against upkeep: one row of facts for every live module."""
+    return catalog.module_scorecard(
+        _modules(spark, source_dir, ["slug", "owner", "version", "downloads", "deprecated_at", "deleted_at", "source", "dependencies"]),
+        cleaned.releases(spark, source_dir, ["slug", "version", "created_at"]),
+        validations_table(raw.read_validation_scores(spark, source_dir)),
+        deployment_usage(spark, source_dir, code_host), raw.read_repo_stars(spark, source_dir), code_host,
+    )
+
+
 # ---------------------------------------------------------- reference SQL
 # The declarations themselves come from the parser; these restate the set
 # logic over files in SQL (pending files on a fresh start).

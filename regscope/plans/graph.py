@@ -15,7 +15,7 @@ from .registry_sql import REGISTRY_CTES, histogram_sql, top_sql
 
 
 def _nodes(reg: Registry) -> DataFrame:
-    return g.graph_nodes(reg.current())
+    return g.graph_nodes(reg.current(["owner", "version", "declared_name", "declared_dependencies"]))
 
 
 def dependency_edges(spark: SparkSession, source_dir: str, excluded=EXCLUDED_OWNERS) -> DataFrame:
@@ -23,6 +23,11 @@ def dependency_edges(spark: SparkSession, source_dir: str, excluded=EXCLUDED_OWN
     return g.dependency_edges(_nodes(Registry(spark, source_dir, excluded)))
 
 
+def dependency_version_drift(spark: SparkSession, source_dir: str, excluded=EXCLUDED_OWNERS) -> DataFrame:
+    """Whether each declared dependency range still admits the dependency's current version."""
+    return g.dependency_version_drift(_nodes(Registry(spark, source_dir, excluded)))
+
+
 def _dependants(reg: Registry) -> DataFrame:
     nodes = _nodes(reg)
     return g.module_dependants(nodes, g.dependency_edges(nodes))

@@ -21,6 +21,7 @@ from ..operators import clean
 from ..session import default_warehouse
 from ..sources import raw
 from ..sources.tables import read_table, write_table
+from . import cleaned
 from .registry_sql import REGISTRY_CTES, with_platform_sql
 
 
@@ -83,11 +84,11 @@ def platform_compatibility(spark, source_dir) -> DataFrame:
     """Per release, which platform majors its declared range admits."""
     cols = ["slug", "platform_range", "platform_2x", "platform_3x", "platform_4x",
             "platform_5x", "platform_6x", "platform_99x"]
-    return clean.releases_table(raw.read_releases(spark, source_dir), cols)
+    return cleaned.releases(spark, source_dir, cols)
 
 
 def _all_modules(spark, source_dir, columns: Sequence[str]) -> DataFrame:
-    return clean.modules_table(raw.read_modules(spark, source_dir), columns)
+    return cleaned.modules(spark, source_dir, columns)
 
 
 def platform_support_summary(spark, source_dir) -> DataFrame:
@@ -134,9 +135,9 @@ CORE_TABLES = {
 def core_tables(spark, source_dir) -> dict[str, DataFrame]:
     """The four core tables derived from the raw inputs."""
     return {
-        "authors": clean.authors_table(raw.read_users(spark, source_dir)),
-        "modules": clean.modules_table(raw.read_modules(spark, source_dir)),
-        "releases": clean.releases_table(raw.read_releases(spark, source_dir)),
+        "authors": cleaned.authors(spark, source_dir),
+        "modules": cleaned.modules(spark, source_dir),
+        "releases": cleaned.releases(spark, source_dir),
         "validations": clean.validations_table(raw.read_validation_scores(spark, source_dir)),
     }
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..defaults import CODE_HOST
-from ..operators import clean
 from ..operators.outreach import outreach_candidates
 from ..sources import raw
 from ..sources.tables import checkpointer, write_csv_report
+from . import cleaned
 from .registry_sql import REGISTRY_CTES
 
 
@@ -17,7 +17,7 @@ def outreach_report(spark: SparkSession, source_dir: str, output: str | None = N
     """Starred repos whose declared module no registered module matches,
     most-starred first. With ``output`` the rows are also written there as
     headerless CSV in position order; an existing path is refused."""
-    slugs = clean.modules_table(raw.read_modules(spark, source_dir), ["slug"])
+    slugs = cleaned.modules(spark, source_dir, ["slug"])
     report = outreach_candidates(
         raw.read_repo_stars(spark, source_dir), raw.read_repo_metadata(spark, source_dir),
         slugs, code_host, checkpointer(spark),

@@ -37,7 +37,12 @@ def mirror_all(spark: SparkSession, source_dir: str, warehouse: str | None = Non
             rows.append((name, None, "skipped", None))
             continue
         try:
-            n = step(spark, source_dir, warehouse=wh, dry_run=dry_run).count()
+            result = step(spark, source_dir, warehouse=wh, dry_run=dry_run)
+            if name == "derived":
+                wrong = result.where("status = 'error'").first()  # one row for each configured table
+                if wrong:
+                    raise RuntimeError(f"{wrong['name']}: {wrong['message']}")
+            n = result.count()
             rows.append((name, int(n), "dry run" if dry_run else "written", None))
         except Exception as exc:
             rows.append((name, None, "error", str(exc)))

@@ -1,8 +1,7 @@
 """Cleaned registry tables derived from one source folder.
 
-``Registry`` reads the raw inputs once per query plan and derives the
-authors, modules and releases tables with only the columns a query asks
-for, so the de-duplicating shuffle carries no unused fields.
+``Registry`` gives the authors, modules and releases tables with only the
+columns a query asks for, limited to community owners unless told otherwise.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from ..functions.timestamps import as_of_column
 from ..operators import clean
 from ..operators import community as comm
 from ..sources import raw
+from . import cleaned
 
 
 class Registry:
@@ -32,52 +32,32 @@ class Registry:
         self.excluded = tuple(excluded or ())
         self._as_of = as_of
 
-    @cached_property
-    def raw_users(self) -> DataFrame:
-        return raw.read_users(self.spark, self.source_dir)
-
-    @cached_property
-    def raw_modules(self) -> DataFrame:
-        return raw.read_modules(self.spark, self.source_dir)
-
-    @cached_property
-    def raw_releases(self) -> DataFrame:
-        return raw.read_releases(self.spark, self.source_dir)
-
     @cached_property
     def _as_of_col(self) -> Column:
-        return as_of_column(self.raw_releases, self._as_of)
+        return as_of_column(raw.read_releases(self.spark, self.source_dir), self._as_of)
 
     def as_of(self) -> Column:
         """Reporting date: the given ``as_of`` or the data's snapshot date."""
         return self._as_of_col
 
-    def _scope(self, df: DataFrame, owner: str, community: bool) -> DataFrame:
-        return comm.community(df, self.excluded, owner) if community else df
+    def _table(self, read, columns: Sequence[str], owner: str, community: bool) -> DataFrame:
+        df = read(self.spark, self.source_dir, list(dict.fromkeys([*columns, owner])))
+        return (comm.community(df, self.excluded, owner) if community else df).select(*columns)
 
     def authors(self, columns: Sequence[str] | None = None, community: bool = True) -> DataFrame:
-        cols = list(columns or clean.AUTHOR_COLUMNS)
-        extra = [] if "username" in cols else ["username"]
-        df = clean.authors_table(self.raw_users, cols + extra)
-        return self._scope(df, "username", community).select(*cols)
+        return self._table(cleaned.authors, columns or clean.AUTHOR_COLUMNS, "username", community)
 
     def modules(self, columns: Sequence[str] | None = None, community: bool = True) -> DataFrame:
-        cols = list(columns or clean.MODULE_COLUMNS)
-        extra = [] if "owner" in cols or not community else ["owner"]
-        df = clean.modules_table(self.raw_modules, cols + extra)
-        return self._scope(df, "owner", community).select(*cols)
+        return self._table(cleaned.modules, columns or clean.MODULE_COLUMNS, "owner", community)
 
     def releases(self, columns: Sequence[str] | None = None, community: bool = True) -> DataFrame:
-        cols = list(columns or clean.RELEASE_COLUMNS)
-        extra = [] if "owner" in cols or not community else ["owner"]
-        df = clean.releases_table(self.raw_releases, cols + extra)
-        return self._scope(df, "owner", community).select(*cols)
+        return self._table(cleaned.releases, columns or clean.RELEASE_COLUMNS, "owner", community)
 
-    def current(self) -> DataFrame:
-        """Community current releases."""
+    def current(self, columns: Sequence[str] = ("owner", "version", "created_at", "validation_score", "metadata")) -> DataFrame:
+        """Community current releases with ``columns`` of the release."""
         return comm.current_releases(
             self.modules(["slug", "owner", "releases"]),
-            self.releases(["slug", "owner", "version", "created_at", "validation_score", "metadata"]),
+            self.releases(["slug", *columns]),
         )
 
     def module_impact(self) -> DataFrame:

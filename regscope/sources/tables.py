@@ -7,6 +7,7 @@ session's checkpoint folder, then overwriting the table folder.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,25 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return len(fs.listStatus(p)) > 0
 
 
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at or below ``path``."""
+    fs, p = _fs_path(spark, path)
+    listed, files = fs.listFiles(p, True), []
+    while listed.hasNext():
+        f = listed.next()
+        files.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode("utf-8")).hexdigest()[:16]
+
+
+def complete_folder(spark: SparkSession, parent: str) -> str | None:
+    """The first folder directly below ``parent`` that a finished write left, if any."""
+    fs, p = _fs_path(spark, parent)
+    if not fs.exists(p):
+        return None
+    folders = sorted(f.getPath().toString() for f in fs.listStatus(p))
+    return next((f for f in folders if fs.exists(_fs_path(spark, f"{f}/_SUCCESS")[1])), None)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run."""
     fs, p = _fs_path(spark, path)

@@ -1,63 +1,37 @@
 """Keep the releases table current from a stream of release records.
 
-Each micro-batch upserts by slug: a record replaces the stored row only if
-it is newer (later ``fetched_at``, then later ``updated_at``, then more
-downloads), so late and repeated records settle to the same table that the
-batch refresh builds, whatever the batch sizes. Invalid records go to a
-quarantine folder per batch.
-
-The state table is partitioned into ``buckets`` by a hash of the slug and
-rewritten with dynamic partition overwrite, so a micro-batch rewrites only
-the buckets its records fall into. Writes are idempotent per batch id, and
-the stream's own checkpoint records progress, so a restart resumes without
-losing or doubling a record.
+Each micro-batch adds a folder, named by its batch id, with the newest record
+it holds for every slug. The table is the newest record per slug over all
+folders (later ``fetched_at``, then later ``updated_at``, then more downloads),
+so late and repeated records settle to the same table that the batch refresh
+builds, whatever the batch sizes. Nothing written earlier is changed: a batch
+that was stopped halfway is replayed into its own folder after a restart, and
+no record is lost or doubled. Invalid records go to a quarantine folder per batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import clean
 from ..session import default_warehouse
 from ..sources import raw
-from ..sources.tables import checkpointer, read_table, stream_reader_for, table_exists
-
-STATE_EXTRA = "fetched_at timestamp, bucket int"
-
+from ..sources.tables import empty_table, stream_reader_for, table_exists
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("slug"), F.lit(buckets)).cast("int")
 
-
-def upsert_releases(batch: DataFrame, state_path: str, quarantine_path: str, batch_id: int, buckets: int) -> None:
-    """Merge one batch of raw release records into the bucketed state table."""
-    spark = batch.sparkSession
+def add_releases(batch: DataFrame, batch_id: int, state_path: str, quarantine_path: str) -> None:
+    """Store the newest record per slug of one batch of raw release records."""
     clean.release_rejects(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
     valid = clean.valid_releases(batch)
-    payload = [c for c in valid.columns if not c.startswith("_")]
-    ties = sorted((c for c in valid.columns if c.startswith("_tie")), key=lambda c: int(c[4:]))
-    newest = clean.latest_per_key(
-        valid.withColumn("fetched_at", F.col("_fetched")), "slug",
-        [F.col("_fetched"), F.col("_updated"), F.col("_downloads"), *[F.col(c) for c in ties]],
-        payload + ["fetched_at"] + ties,
-    )
-    fresh = clean.releases_table_from(newest, clean.RELEASE_COLUMNS + ["fetched_at"] + ties).withColumn(
-        "bucket", _bucket(buckets)
-    )
-    tie_schema = "".join(f", {c} {t}" for c, t in newest.select(*ties).dtypes)
-    schema = f"{clean.RELEASES_SCHEMA}, fetched_at timestamp{tie_schema}, bucket int"
-    state = read_table(spark, state_path, schema)
-    touched = fresh.select("bucket").distinct()
-    old = state.join(touched, "bucket", "left_semi").select(*fresh.columns)
-    merged = clean.latest_per_key(
-        old.unionByName(fresh), "slug",
-        [F.col("fetched_at"), F.col("updated_at"), F.col("downloads"), *[F.col(c) for c in ties]],
-        [c for c in fresh.columns],
-    )
-    staged = checkpointer(spark)(merged)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(state_path))
+    newest = clean.latest_per_key(valid, "slug", clean.record_order(valid), valid.columns)
+    newest.write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
+
+
+def streamed_releases(spark: SparkSession, state_path: str) -> DataFrame:
+    """The releases table that the batches so far amount to."""
+    if not table_exists(spark, state_path):
+        return empty_table(spark, clean.RELEASES_SCHEMA)
+    return clean.latest_releases(spark.read.parquet(state_path).drop("batch"), clean.RELEASE_COLUMNS)
 
 
 def stream_release_ingest(
@@ -66,7 +40,6 @@ def stream_release_ingest(
     warehouse: str | None = None,
     source_path: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = 16,
 ) -> DataFrame:
     """Run the release stream until all available records are processed and
     return the releases table it maintains.
@@ -76,18 +49,14 @@ def stream_release_ingest(
     ``<warehouse>/_streams/releases``.
     """
     wh = (warehouse or default_warehouse(spark, source_dir)).rstrip("/")
-    state_path = f"{wh}/releases_state"
+    state_path = f"{wh}/releases_stream"
     src = source_path or raw.table_path(source_dir, "registry_releases")
-    stream = stream_reader_for(spark, src, raw.RELEASES, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(
-            lambda df, batch_id: upsert_releases(df, state_path, f"{wh}/quarantine/releases_stream", batch_id, buckets)
-        )
+        stream_reader_for(spark, src, raw.RELEASES, max_files_per_trigger).writeStream
+        .foreachBatch(lambda df, batch_id: add_releases(df, batch_id, state_path, f"{wh}/quarantine/releases_stream"))
         .option("checkpointLocation", f"{wh}/_streams/releases")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not table_exists(spark, state_path):
-        return spark.createDataFrame([], clean.RELEASES_SCHEMA)
-    return spark.read.parquet(state_path).select(*clean.RELEASE_COLUMNS)
+    return streamed_releases(spark, state_path)

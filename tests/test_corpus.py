@@ -127,3 +127,38 @@ def test_markers_and_pending(spark):
     assert pending == ["acme-db", "acme-nov"]
     flags = {r["slug"]: r["itemized"] for r in cp.is_version_itemized(modules, itemized).collect()}
     assert flags == {"acme-web": True, "acme-db": False, "acme-nov": False}
+
+
+# A manifest made up for the test.
+USES = """class web inherits ext::params { $x = 1
+  include apt, ntp
+  include('zzz')
+  contain ["a::b", 'c']
+  class { 'nginx': port => 1 }
+  $u = "http://host#part"
+  file { "/tmp/${x}": require => Package['x'] }
+  apt::source { 'q': }  # include no::thing
+  $z = mysql_password('a # b') + mysql_password('c')
+  if $x { $y = 2 } else { $y = 3 }
+  /* include nope */
+}
+"""
+
+
+def test_every_form_of_use_is_counted_once(spark):
+    files = spark.createDataFrame([("w-1", "manifests/init.pp", USES)], "release_slug string, path string, content string")
+    items = cp.itemize_manifests(files)
+    assert {(r["kind"], r["element"], r["count"]) for r in items.collect()} == {
+        *[("classes", c, 1) for c in ("ext::params", "apt", "ntp", "zzz", "a::b", "c", "nginx")],
+        ("types", "file", 1), ("types", "apt::source", 1), ("functions", "mysql_password", 2),
+    }
+
+
+def test_unused_dependencies(spark):
+    releases = spark.createDataFrame(
+        [("w-1", "w", "1", "web", ["x-apt", "x-redis", "x-redis"])],
+        "release_slug string, slug string, version string, name string, dependencies array<string>",
+    )
+    files = spark.createDataFrame([("w-1", "manifests/init.pp", USES)], "release_slug string, path string, content string")
+    unused = cp.unused_dependencies(cp.attribute_elements(cp.itemize_manifests(files), releases), releases)
+    assert [tuple(r) for r in unused.collect()] == [("w", "1", "x-redis")]

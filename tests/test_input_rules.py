@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regscope.functions.depfile import declarations
-from regscope.functions.metadata import is_json_object
+from regscope.functions.metadata import is_json_object, with_metadata_columns
 from regscope.functions.timestamps import api_timestamp
 from regscope.operators.outreach import outreach_candidates
 from regscope.plans import corpus, deployment
@@ -72,3 +72,12 @@ def test_refreshed_tables_are_known_afterwards(spark):
     assert corpus.pending_itemizations(spark, folder).count() < before
     deployment.mirror_deployment_usage(spark, folder)
     assert deployment.pending_depfiles(spark, folder).count() < spark.read.parquet(f"{folder}/depfile_paths.parquet").count()
+
+
+def test_list_entries_are_judged_one_by_one(spark):
+    text = """{"name": "a-b", "dependencies": ["zz", {"name": "c/d", "version_requirement": ">= 1.0.0"}, {"name": 5}],
+        "operatingsystem_support": ["plain", {"operatingsystem": "Debian"}],
+        "requirements": [7, {"name": "platform", "version_requirement": ">= 4.0.0"}]}"""
+    row = with_metadata_columns(spark.createDataFrame([(text,)], "metadata string"), "metadata", []).first()
+    assert [tuple(d) for d in row["declared_dependencies"]] == [(None, None), ("c/d", ">= 1.0.0"), (None, None)]
+    assert row["dependencies"] == [] and row["operatingsystem"] == [None, "Debian"] and row["platform_range"] == ">= 4.0.0"
