@@ -42,7 +42,7 @@ def mirror_authors(spark: SparkSession, source_dir: str, warehouse: str | None =
     """Rebuild the authors table: timestamps normalised, one row per username."""
     users = raw.read_users(spark, source_dir)
     return _refresh(
-        spark, clean.authors_table(users), clean.author_rejects(users),
+        spark, cleaned.authors(spark, source_dir), clean.author_rejects(users),
         _warehouse(spark, source_dir, warehouse), "authors", clean.AUTHORS_SCHEMA, dry_run,
     )
 
@@ -51,7 +51,7 @@ def mirror_modules(spark, source_dir, warehouse=None, dry_run=False) -> DataFram
     """Rebuild the modules table from nested module records, one row per slug."""
     mods = raw.read_modules(spark, source_dir)
     return _refresh(
-        spark, clean.modules_table(mods), clean.module_rejects(mods),
+        spark, cleaned.modules(spark, source_dir), clean.module_rejects(mods),
         _warehouse(spark, source_dir, warehouse), "modules", clean.MODULES_SCHEMA, dry_run,
     )
 
@@ -60,7 +60,7 @@ def mirror_releases(spark, source_dir, warehouse=None, dry_run=False) -> DataFra
     """Rebuild the releases table (bulky texts left out), one row per slug."""
     rels = raw.read_releases(spark, source_dir)
     return _refresh(
-        spark, clean.releases_table(rels), clean.release_rejects(rels),
+        spark, cleaned.releases(spark, source_dir), clean.release_rejects(rels),
         _warehouse(spark, source_dir, warehouse), "releases", clean.RELEASES_SCHEMA, dry_run,
     )
 

@@ -7,7 +7,8 @@ import pytest
 
 from regscope.plans import ingest, outreach, pipeline
 from regscope.streaming.depfiles import stream_depfile_usage
-from regscope.streaming.releases import stream_release_ingest
+from regscope.sources import raw
+from regscope.streaming.releases import add_releases, stream_release_ingest, streamed_releases
 from regscope.plans import deployment
 
 from .compare import assert_same
@@ -109,3 +110,13 @@ def test_streams_settle_to_the_batch_tables(spark, scratch_dir):
     assert again.count() == want.count()
     usage = stream_depfile_usage(spark, src, warehouse=wh, texts_path=staged + "/txt", max_files_per_trigger=1)
     assert sorted(map(repr, usage.collect())) == sorted(map(repr, deployment.deployment_usage(spark, src).collect()))
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch_dir):
+    batch = raw.read_releases(spark, os.path.join(data_root(), "sf0.001"))
+    state, quarantine = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "rejects")
+    late, early = batch.where("downloads % 2 = 0"), batch.where("downloads % 2 = 1")
+    for batch_id, rows in ((0, late), (1, early), (1, early), (2, late)):
+        add_releases(rows, batch_id, state, quarantine)
+    want = ingest.mirror_releases(spark, os.path.join(data_root(), "sf0.001"), dry_run=True)
+    assert sorted(map(repr, streamed_releases(spark, state).collect())) == sorted(map(repr, want.collect()))
