@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..defaults import CODE_HOST
 from ..operators import catalog
@@ -13,7 +12,6 @@ from ..session import default_warehouse
 from ..sources import raw
 from ..sources.tables import checkpointer, create_table_if_missing, overwrite_table, read_table, replace_by_key
 from . import cleaned
-from .registry_sql import REGISTRY_CTES
 
 
 def _files(spark, source_dir) -> DataFrame:

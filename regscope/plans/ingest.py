@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..defaults import CODE_HOST
-from ..functions.names import canonical_source_url
 from ..operators import catalog
 from ..operators import clean
 from ..session import default_warehouse
