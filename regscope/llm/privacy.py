@@ -128,14 +128,23 @@ def pseudonym(kind: str, value: str, permutation: Permutation, back: bool = Fals
         parts = re.split(r"[-/.]", value)
         year_first = len(parts[0]) == 4
         year, month, day = parts if year_first else parts[::-1]
+        month_first = not year_first and int(month) > 12  # no day-first date, but maybe a month-first one
+        if month_first:
+            month, day = day, month
         try:
-            x = (date(int(year), int(month), int(day)) - _FIRST_DAY).days
+            old = date(int(year), int(month), int(day))
         except ValueError:
             return None
+        x = (old - _FIRST_DAY).days
         if not 0 <= x < _DAYS:
             return None
-        new = _FIRST_DAY + timedelta(permutation.move(x, _DAYS, kind, back))
-        return _refill(value, new.strftime("%Y%m%d" if year_first else "%d%m%Y"))
+        # Days after the 12th stay after it, so the order of day and month can be told from the pseudonym too.
+        while True:
+            x = permutation.move(x, _DAYS, kind, back)
+            new = _FIRST_DAY + timedelta(x)
+            if (new.day > 12) == (old.day > 12):
+                break
+        return _refill(value, new.strftime("%Y%m%d" if year_first else "%m%d%Y" if month_first else "%d%m%Y"))
     if kind == "ssn":
         return _refill(value, _permute_text(digits, permutation, kind, back))
     # The country code of a telephone number stays; its own digits decide, however they are spaced.
@@ -167,8 +176,8 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFra
     """
     permutation = Permutation(key)
     fields = StructType([StructField("new_text", StringType()), *[StructField(f"n_{k}", LongType()) for k in KINDS]])
-    # A text without an @ or a run of digits and separators that holds six digits has nothing to find.
-    hint = re.compile(r"@|\d(?:[^\w\n]{0,3}\d){5}")
+    # Every value has an @, two digits in a row or, if it is an IP address, a dot between two digits.
+    hint = re.compile(r"@|\d\.?\d")
 
     def compute(columns: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
         for column in columns:
