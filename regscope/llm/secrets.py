@@ -4,7 +4,7 @@ Besides the fixed formats, every value that stands where a credential is
 expected is priced: the cheapest way to spell it as words, dates, repeats,
 keyboard walks and single characters gives the number of guesses that an
 attacker needs. A placeholder such as ``password123`` is cheap; a real secret is
-not.
+not. Words are ranked by the number of documents that use them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from .common import add_columns, read_table
+from .common import add_columns, read_table, saved
 
 SPAN = StructType([
     StructField("kind", StringType()),
@@ -33,9 +33,11 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-# Where a credential is expected: its name, a sign or verb that gives it, and the value.
+# Where a credential is expected: its name, maybe as part of a longer one (aws_secret_access_key, tokenValue), a sign
+# or verb that gives it, and the value.
 _CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code|key)|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key)"""
+    r"""(?:[_-][\w-]*|(?-i:[A-Z0-9])\w*)?"""
     r"""["']?[ \t]*(?:=>|:=|[:=]|[ \t]is[ \t])[ \t]*["']?([^\s"'<>,;]+)""",
     re.ASCII | re.IGNORECASE,
 )
@@ -49,7 +51,8 @@ COMMON_WORDS = (
     "freedom computer internet server database mysql api access private public guest temp new old foo bar baz abc xxx"
 ).split()
 _RANK = {w: k + 1 for k, w in enumerate(COMMON_WORDS)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+_LONGEST_WORD = 30
+_WORD = rf"""(?<!\S)["'(]*(\p{{L}}{{3,{_LONGEST_WORD}}})[.,;:!?)"']*(?!\S)"""
 # Rows of a keyboard; a walk goes along one of them in either direction, as it may along the alphabet.
 WALKS = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz"]
 _NEXT = {a + b for row in WALKS for x in (row, row[::-1]) for a, b in zip(x, x[1:])}
@@ -62,7 +65,23 @@ def _character_cost(c: str) -> float:
     return log10(10 if c.isdigit() else 26 if c.isalpha() else 33)
 
 
-def log10_guesses(value: str) -> float:
+def ranked_words(docs: DataFrame, text_col: str = "text", frequent: int = 1_000_000) -> dict[str, int]:
+    """Ranks of common words, then of the words of ``docs`` by the number of documents that use them.
+
+    A word counts if it has at least one in ``frequent`` of all uses, so there can be no more than that many.
+
+    Values in credential context are left out, so a secret that is copied with
+    its document never becomes a word; neither do words of a single document.
+    """
+    plain = F.regexp_replace(text_col, f"(?i){_CONTEXT.pattern}", " ")
+    used = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(_WORD), F.lit(1)))).alias("word"))
+    counts = saved(used.groupBy("word").agg(F.count("*").alias("n")).where("n > 1"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    rows = sorted(counts.where(F.col("n") >= total / frequent).collect(), key=lambda r: (-r.n, r.word))
+    return {w: k + 1 for k, w in enumerate(dict.fromkeys([*COMMON_WORDS, *(r.word for r in rows)]))}
+
+
+def log10_guesses(value: str, ranks: dict[str, int] = _RANK) -> float:
     """Logarithm of the guesses that the cheapest spelling of ``value`` needs."""
     low = value.lower()
     plain = low.translate(_LEET)
@@ -89,21 +108,21 @@ def log10_guesses(value: str) -> float:
             cost = min(cost, best[start] + _SWITCH + log10(365 * 100 if end - start > 4 else 100))
         for start in range(max(0, end - _LONGEST_WORD), end - 1):
             word = low[start:end]
-            rank = _RANK.get(word) or 2 * _RANK.get(plain[start:end], 0)
+            rank = ranks.get(word) or 2 * ranks.get(plain[start:end], 0)
             if rank:
                 cost = min(cost, best[start] + _SWITCH + log10(rank * (1 if value[start:end] == word else 2)))
         best.append(cost)
     return best[-1]
 
 
-def find_spans(text: str, least_guesses: float) -> list[tuple[str, int, int, float | None]]:
+def find_spans(text: str, least_guesses: float, ranks: dict[str, int] = _RANK) -> list[tuple[str, int, int, float | None]]:
     """Secrets of one text as (kind, start, end, log10 of guesses), by start, then kind."""
     found: list[tuple[str, int, int, float | None]] = []
     low = text.lower()
     if any(h in low for h in _HINTS):
         found += [("assign", *m.span(), None) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
         for m in _CONTEXT.finditer(text):
-            cost = log10_guesses(m[1])
+            cost = log10_guesses(m[1], ranks)
             if cost >= least_guesses:
                 found.append(("value", *m.span(1), cost))
     if "AKIA" in text:
@@ -120,9 +139,11 @@ def find_secrets(docs: DataFrame, least_guesses: float = 10.0, text_col: str = "
     credential context that takes at least 10 to the power ``least_guesses``
     guesses). Kinds may overlap. Null and empty texts have none.
     """
+    ranks = docs.sparkSession.sparkContext.broadcast(ranked_words(docs, text_col))
+
     def compute(columns: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
         for column in columns:
-            spans = [find_spans(t, least_guesses) if t else [] for t in column.to_pylist()]
+            spans = [find_spans(t, least_guesses, ranks.value) if t else [] for t in column.to_pylist()]
             rows = [[dict(zip(SPAN.names, s)) for s in x] for x in spans]
             yield [pa.array(rows, _SPANS)]
 
