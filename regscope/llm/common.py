@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -104,3 +104,26 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     return now.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
         now.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     )
+
+
+def numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Adds each row's place within its ``group`` (pos, from 0) and the group's size (total).
+
+    Rows are dealt out by ranges of the whole order, so many tasks share a large
+    group, and only one count for each group and task is added up. ``rows`` are
+    read twice: save them first if they are costly. Rows that tie are numbered in
+    any order.
+    """
+    ranged = saved(
+        rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_line", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    )
+    runs = ranged.groupBy(F.col(group).alias("_g"), F.col("_part").alias("_p")).agg(F.min("_line").alias("_first"), F.count("*").alias("_n"))
+    whole = Window.partitionBy("_g")
+    runs = runs.select(
+        "_g", "_p", F.sum("_n").over(whole).alias("total"),
+        (F.sum("_n").over(whole.orderBy("_p")) - F.col("_n") - F.col("_first")).alias("_shift"),
+    )
+    placed = ranged.join(runs, F.col(group).eqNullSafe(F.col("_g")) & (F.col("_part") == F.col("_p")))
+    return placed.withColumn("pos", F.col("_line") + F.col("_shift")).drop("_part", "_line", "_g", "_p", "_shift")
