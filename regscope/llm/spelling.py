@@ -1,16 +1,15 @@
 """Spelling variants: rare words grouped under the frequent word they are one edit away from.
 
 Words are compared through an index of variable-length grams. A gram starts at
-every character of a word and ends as soon as few words hold it, so common letter
+every letter of a word and ends as soon as few words hold it, so common letter
 runs give long grams and rare ones short grams. Whether a gram ends depends on its own
-characters only. One edit therefore changes no grams but those that cover its
-place, and the most that cover any one place of a word bound what an edit can do to it.
-
-If an edit changes at most k grams of a word, one of any k + 1 grams survives in
-the edited word. Each word files its k + 1 rarest grams, and words that meet in
-a list are verified. The edit lies before or behind a surviving gram, so each list is
-split by all that stands on the other side, which both words have alike: even the
-list of a common gram falls into short ones.
+letters only. One edit therefore affects no grams but those that cover its place,
+and a word shares all its other grams with the edited word.
+
+For each place that an edit can have, the lists of all unaffected grams are merged
+at once: the word is filed under what these grams spell. Words that meet are then
+verified. Nearly the whole word is known there, so the lists stay short
+however many words there are, and no list has to be cut.
 """
 
 from __future__ import annotations
@@ -26,21 +25,29 @@ from pyspark.sql import functions as F
 
 from .common import read_table, saved, text_bytes
 
-RUN = re.compile("[a-zÀ-ÿ]+")
+LETTER = "[a-zÀ-ÿ]"
 END = "\n"  # stands behind every word, so that grams know where it ends
 
 
-def misspelt(run: str, seed: int) -> str:
-    """``run`` as it is found: one in 199 lacks a letter, chosen by a checksum of document and run."""
-    h = crc32(run.encode(), seed)
-    if h % 199:
-        return run
-    cut = h % len(run)
-    return run[:cut] + run[cut + 1:]
+def runs_of_letters(text: str, shortest: int, step: int = 1 << 20) -> Counter[str]:
+    """The whole runs of at least ``shortest`` letters in ``text``.
+
+    They are read in steps that end with a run, so that long texts need no long lists.
+    """
+    found, at, run, rest = Counter(), 0, re.compile(f"{LETTER}{{{shortest},}}"), re.compile(f"{LETTER}*")
+    while at < len(text):
+        end = rest.match(text, min(at + step, len(text))).end()
+        found.update(run.findall(text, at, end))
+        at = end
+    return found
 
 
 def word_counts(docs: DataFrame, key: str, text: str, shortest: int, least: int, held: int = 200_000) -> DataFrame:
-    """Words of at least ``shortest`` letters and how often all texts together hold them (word, n)."""
+    """Words of at least ``shortest`` letters and how often all texts together hold them (word, n).
+
+    To play through misspellings, a run lacks one letter in one of 199 documents,
+    chosen by a checksum of document and run.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter[str] = Counter()
 
@@ -50,17 +57,19 @@ def word_counts(docs: DataFrame, key: str, text: str, shortest: int, least: int,
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
                 seed = crc32(f"{name or ''}:".encode())
-                runs = Counter(m[0] for m in RUN.finditer((content or b"").lower().decode()))  # bytes lower A-Z only
-                for word, n in runs.items():
-                    if len(word) >= shortest and len(word := misspelt(word, seed)) >= shortest:
-                        total[word] += n
+                for word, n in runs_of_letters((content or b"").lower().decode(), shortest).items():  # bytes lower A-Z only
+                    h = crc32(word.encode(), seed)
+                    if h % 199 == 0:
+                        cut = h % len(word)
+                        word = word[:cut] + word[cut + 1:]
+                    total[word] += n
                 if len(total) > held:
                     yield counted()
                     total.clear()
         yield counted()
 
     words = docs.select(F.col(key).cast("string"), text).mapInArrow(run, "word string, n long")
-    return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return words.groupBy("word").agg(F.sum("n").alias("n")).where((F.col("n") >= least) & (F.length("word") >= shortest))
 
 
 def common_grams(words: DataFrame, longest: int, share: int) -> dict[str, int]:
@@ -89,32 +98,26 @@ def gram_ends(word: str, common: dict[str, int], longest: int) -> list[int]:
     return ends
 
 
-def most_affected(ends: list[int]) -> int:
-    """The most grams that a single edit of the word can change."""
-    return max(sum(end > place for end in ends[:place + 1]) for place in range(len(ends)))
-
-
-def filed_under(word: str, common: dict[str, int], longest: int) -> list[str]:
-    """The lists in which ``word`` meets every word that is one edit away."""
-    ends, whole = gram_ends(word, common, longest), word + END
-    grams = sorted((common.get(whole[k:end], 0), whole[k:end], k) for k, end in enumerate(ends))
-    need, last, lists = most_affected(ends) + 1, None, []
-    for rank, (_, gram, start) in enumerate(grams):
-        if rank >= need and gram != last:  # equal grams are filed together, as either may be the one that is left
-            break
-        last, end = gram, start + len(gram)
-        if end < len(whole):
-            lists.append(whole[:end])
-        if start:
-            lists.append(whole[start:])
-    return lists
+def filed_under(word: str, common: dict[str, int], longest: int) -> set[str]:
+    """The merged lists in which ``word`` meets every word that is one edit away.
 
+    The grams that an edit at one place leaves spell the text up to the last of
+    them that ends before the place, and all text behind it. An edit either takes or
+    replaces a letter there, or puts one in.
+    """
+    ends, whole = set(gram_ends(word, common, longest)), word + END
+    lists, known = set(), 0
+    for place in range(len(whole)):
+        known = place if place in ends else known
+        before = whole[:known] + " "
+        lists.add(before + whole[place:])
+        if place < len(word):
+            lists.add(before + whole[place + 1:])
+    return lists
 
-def near_words(words: DataFrame, longest: int = 4, share: int = 10_000) -> DataFrame:
-    """All pairs of words that one inserted, deleted or replaced letter turns into each other: (word, near), both ways.
 
-    Words must be longer than ``longest``.
-    """
+def near_words(words: DataFrame, longest: int = 3, share: int = 10_000) -> DataFrame:
+    """All pairs of words that one inserted, deleted or replaced letter turns into each other: (word, near), both ways."""
     common = common_grams(words, longest, share)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +125,7 @@ def near_words(words: DataFrame, longest: int = 4, share: int = 10_000) -> DataF
             rows = [(part, word) for word in batch.column(0).to_pylist() for part in filed_under(word, common, longest)]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in (0, 1)], names=["list", "word"])
 
-    filed = words.select("word").mapInArrow(run, "list string, word string").select(F.xxhash64("list").alias("list"), "word").distinct()
+    filed = words.select("word").mapInArrow(run, "list string, word string").select(F.xxhash64("list").alias("list"), "word")
     filed = saved(filed)
     other = filed.select("list", F.col("word").alias("near"))
     pairs = filed.join(other, "list").where("word < near").where(F.levenshtein("word", "near", 1) == 1)

@@ -64,10 +64,16 @@ def test_every_near_pair_meets_in_a_list():
     rng = random.Random(8)
     common = {g: rng.randint(1, 9) for g in ("ab", "abc", "bc", "ca", "ca\n", "aa", "aaa", "aab")}
     for _ in range(3000):
-        word = "".join(rng.choice("abc") for _ in range(rng.randint(5, 10)))
+        word = "".join(rng.choice("abc") for _ in range(rng.randint(1, 10)))
         other = rng.choice(list(one_edit(word)))
-        if other != word and len(other) > 4:
-            assert set(spelling.filed_under(word, common, 4)) & set(spelling.filed_under(other, common, 4)), (word, other)
+        assert spelling.filed_under(word, common, 4) & spelling.filed_under(other, common, 4), (word, other)
+
+
+def test_long_texts_are_read_in_steps():
+    text = "ab cde,é  fghij" * 9
+    for step in (1, 2, 5, 1000):
+        assert spelling.runs_of_letters(text, 1, step) == Counter(re.findall("[a-zé]+", text))
+        assert spelling.runs_of_letters(text, 3, step) == Counter(re.findall("[a-zé]{3,}", text))
 
 
 def test_no_documents(spark):
