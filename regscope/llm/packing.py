@@ -14,55 +14,74 @@ of each piece from its number among those of its length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterator, Sequence
-from itertools import islice
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from .common import numbered, read_table, saved, text_bytes
 
 
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]*")  # the same after normalisation, but for capitals
+
+
 class WordIds:
-    """Token ids of texts by a tokenizer that never joins what white space parts.
+    """Token ids of texts by a tokenizer that lower-cases and never joins what white space parts.
 
-    Each distinct word is encoded once and remembered, up to ``remembered`` words.
+    Each distinct word is encoded once and remembered, up to ``remembered`` words. The
+    library normalises words slowly, so plain ones are split by the tokenizer's own
+    pattern, and only parts not met before go through its vocabulary.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 400_000, longest: int = 64):
+    def __init__(self, tokenizer: str, remembered: int = 600_000, longest: int = 64):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.library = Tokenizer.from_str(tokenizer)
         self.library.encode_special_tokens = True  # their names in a text are ordinary text
+        self.split = regex.compile(json.loads(tokenizer)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.model, self.as_bytes = self.library.model, ByteLevel(add_prefix_space=False, use_regex=False)
         self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.remembered, self.longest = remembered, longest
 
-    def learn(self, words: Iterator[bytes]) -> dict[bytes, bytes]:
-        found = {}
-        while part := list(islice(words, 1000)):
-            encoded = self.library.encode_batch([w.decode() for w in part], add_special_tokens=False)
-            found.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, encoded))
-        return found
+    def part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            found = [t.id for spelled, _ in self.as_bytes.pre_tokenize_str(part) for t in self.model.tokenize(spelled)]
+            ids = array("I", found).tobytes()
+            if len(part) <= self.longest:
+                if len(self.parts) >= self.remembered:
+                    self.parts.clear()
+                self.parts[part] = ids
+        return ids
+
+    def word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if PLAIN.fullmatch(text):
+            ids = b"".join(map(self.part, self.split(text.lower())))
+        else:
+            ids = array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(word) <= self.longest:
+            if len(self.words) >= self.remembered:
+                self.words.clear()
+            self.words[word] = ids
+        return ids
 
     def __call__(self, text: bytes) -> bytes:
         """The ids of ``text`` as unsigned 32-bit numbers."""
-        words = text.split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            new = self.learn(iter({w for w in words if w not in self.words}))
-        ids = b"".join([self.words.get(w) or new.get(w, b"") for w in words])
-        if len(self.words) > self.remembered:
-            self.words = {}
-        self.words.update((w, i) for w, i in new.items() if len(w) <= self.longest)
-        return ids
+        known = self.words.get
+        return b"".join([known(w) or self.word(w) for w in text.split()])
 
 
 def document_pieces(
