@@ -45,7 +45,7 @@ class WordIds:
     pattern, and only parts not met before go through its vocabulary.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 600_000, longest: int = 64):
+    def __init__(self, tokenizer: str, remembered: int = 1_000_000, longest: int = 64):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.library = Tokenizer.from_str(tokenizer)
         self.library.encode_special_tokens = True  # their names in a text are ordinary text
