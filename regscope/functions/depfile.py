@@ -10,9 +10,10 @@ Rules:
   pairs (``:git => 'u'`` or ``git: 'u'``); any other value is recorded as
   the computed-value placeholder;
 * ``mod NAME[, VERSION]``: registry (``forge``) source when the second
-  argument is a string, a symbol or absent; with options, ``git`` (version
-  from ref, tag, commit or branch, else ``latest``) or ``svn`` (rev or
-  revision, else ``latest``); other options declare nothing;
+  argument is a string, a symbol, computed or absent; with options, ``git``
+  (version from ref, tag, commit or branch), else ``svn`` (rev or revision),
+  else ``boxen`` (source from repo; version), each ``latest`` without a version;
+  other options declare nothing;
 * ``github NAME[, VERSION][, OPTIONS]``: a ``boxen`` source named by the
   ``repo`` option, version or ``latest``;
 * ``#`` outside quotes starts a comment; an unbalanced quote or bracket
@@ -193,8 +194,8 @@ def _mod(args):
         return None
     name = args[0].replace("/", "-")
     second = args[1] if len(args) > 1 else None
-    if second is None or (isinstance(second, str) and not isinstance(second, dict)):
-        return (name, "forge", "forge", None if second is None else str(second))
+    if not isinstance(second, dict):
+        return (name, "forge", "forge", _scalar(second))
     if isinstance(second, dict):
         def first(*keys):
             for k in keys:
@@ -205,6 +206,8 @@ def _mod(args):
             return (name, "git", _scalar(second["git"]), first("ref", "tag", "commit", "branch"))
         if "svn" in second:
             return (name, "svn", _scalar(second["svn"]), first("rev", "revision"))
+        if "boxen" in second:
+            return (name, "boxen", _scalar(second.get("repo")), first("version"))
     return None
 
 
@@ -212,6 +215,8 @@ def _github(args):
     if not args or not isinstance(args[0], str) or isinstance(args[0], _Symbol):
         return None
     version = args[1] if len(args) > 1 else None
+    if version is COMPUTED:
+        version = COMPUTED_VALUE
     options = args[2] if len(args) > 2 else _Options()
     if version is not None and (not isinstance(version, str) or isinstance(version, _Symbol)):
         return None

@@ -13,7 +13,7 @@ from .names import first_slash_to_dash
 from .versions import with_platform_flags
 
 METADATA_SCHEMA = (
-    "struct<name:string,license:string,source:string,project_page:string,"
+    "struct<name:variant,license:string,source:string,project_page:string,"
     "issues_url:string,dependencies:array<string>,"
     "operatingsystem_support:array<string>,requirements:array<string>>"
 )
@@ -25,11 +25,25 @@ def parse_metadata(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the whole text is one JSON object, with nothing after it."""
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))  # text after the object breaks the list
-    only = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    kind = F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant"))
-    return F.coalesce(kind.startswith("OBJECT") & only, F.lit(False))
+    """True when the whole text is one JSON object, with nothing after it.
+
+    The text is read as the first of two list entries: anything but an object, or
+    text after it, leaves the list without its second entry. Keys may repeat.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":1}]')), "array<struct<end:int>>", strict)
+    whole = (F.size(pair) == 2) & pair[0].isNotNull() & (pair[1]["end"] == 1)
+    return F.coalesce(whole, F.lit(False))
+
+
+def text_value(value: Column) -> Column:
+    """A parsed JSON value if it is text, else NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def stated_name(text: Column) -> Column:
+    """The ``name`` in a metadata document's text; of repeated names the last."""
+    return F.when(is_json_object(text), text_value(F.from_json(text, "struct<name:variant>")["name"]))
 
 
 def entry_texts(entries: Column, *keys: str) -> Column:
@@ -38,11 +52,9 @@ def entry_texts(entries: Column, *keys: str) -> Column:
     Each entry is judged by itself: what is not an object, and values that are
     not text, give NULL and leave the other entries as they are.
     """
-    parsed = F.transform(entries, F.try_parse_json)
-    values = F.transform(parsed, lambda e: F.struct(*[F.try_variant_get(e, f"$.{k}", "variant").alias(k) for k in keys]))
-    return F.transform(values, lambda v: F.struct(*[
-        F.when(F.schema_of_variant(v[k]) == "STRING", F.try_variant_get(v[k], "$", "string")).alias(k) for k in keys
-    ]))
+    fields = ",".join(f"{k}:variant" for k in keys)
+    parsed = F.transform(entries, lambda e: F.from_json(e, f"struct<{fields}>"))
+    return F.transform(parsed, lambda v: F.struct(*[text_value(v[k]).alias(k) for k in keys]))
 
 
 def operating_systems(meta: Column) -> Column:
@@ -92,7 +104,7 @@ def with_metadata_columns(df: DataFrame, text: str, wanted) -> DataFrame:
         "issues_url": meta["issues_url"],
         "operatingsystem": operating_systems(meta),
         "dependencies": dependency_names(F.col("_deps")),
-        "declared_name": meta["name"],
+        "declared_name": text_value(meta["name"]),
         "declared_dependencies": F.col("_deps"),
         "platform_range": platform_range(meta),
     }

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from ..functions.manifest import elements
 from ..functions.names import element_namespace, singular_kind
 
 # Path rules: case-sensitive, and no component may start with a dot.
@@ -18,25 +25,7 @@ DOTTED_FACT = r"(?d)Facter\.add.*\..* [do|{]"
 INTERPOLATED_FACT = r'(?d)Facter\.add\("\w*#\{.*\}\w*"\)'
 COLLECTOR_FLAG = "--no-external-facts"
 
-# Code elements in manifests. Strings that hold a name are kept, other strings are emptied.
-_NAME = r"(?:::)?([a-z]\w*(?:::[a-z]\w*)*)"
-_QUOTED = r"""['"]?(?:::)?[a-z]\w*(?:::[a-z]\w*)*['"]?"""
-NOT_CODE = (
-    r"""(?s)('(?:::)?[a-z]\w*(?:::\w+)*'|"(?:::)?[a-z]\w*(?:::\w+)*")"""
-    r"""|'.*?(?<!(?<!\\)\\)'|".*?(?<!(?<!\\)\\)"|#[^\n]*|/\*.*?\*/"""
-)
-CLASS_LISTS = (
-    rf"(?<![\w$:])(?:(?:include|contain|require|inherits)\b[\s(\[]*|class\s*\{{[\s\[]*)({_QUOTED}(?:\s*,\s*{_QUOTED})*)"
-    r"(?!\s*=>|[\w:]*\s*=>)"
-)
-TYPE_USE = rf"(?<![\w:$@.>])(?<!inherits\s{{1,20}}){_NAME}\s*\{{\s*['\"$\[:]"
-FUNCTION_USE = rf"(?<![\w:$@.>]){_NAME}\s*\("
-OWN_DEFINITION = rf"(?m)^\s*(?:class|define|function)\s+{_NAME}"
-KEYWORDS = [
-    "class", "define", "node", "function", "if", "unless", "elsif", "else", "case",
-    "default", "and", "or", "in", "plan", "type", "include", "contain", "require", "inherits",
-]
-
+USES_SCHEMA = "release_slug string, kind string, element string, count bigint"
 ITEMIZED_SCHEMA = (
     "module string, version string, source string, kind string, element string, count bigint"
 )
@@ -93,37 +82,48 @@ def facts_invoking_collector(analysed: DataFrame, files: DataFrame) -> DataFrame
     return matching_files(analysed, files, EXTERNAL_FACT_PATH, F.col("content").contains(COLLECTOR_FLAG))
 
 
-def itemize_manifests(files: DataFrame) -> DataFrame:
-    """Per release, how often its manifests use each external class, defined
-    type and function (kinds as plurals: classes, types, functions).
+def manifest_uses(files: DataFrame) -> DataFrame:
+    """What each manifest uses and defines (kinds: classes, types, functions, own), counted per file.
 
-    A class counts where it is included, contained, required, inherited or
-    declared as a resource, each name of a list by itself. Elements defined in
-    the same release's manifests are not external. Every file is read once: its
-    uses and its own definitions are found together and counted per element.
+    A row without a path stands for an archive that could not be read; it gives
+    one row of kind ``unreadable``.
     """
-    code = files.where(F.col("path").rlike(MANIFEST_PATH)).select(
-        "release_slug", F.regexp_replace("content", NOT_CODE, "$1").alias("code")
+    schema = to_arrow_schema(StructType.fromDDL(USES_SCHEMA))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for slug, path, content in zip(*[c.to_pylist() for c in batch.columns]):
+                uses = Counter(elements(content)) if path is not None else {("unreadable", None): 0}
+                rows += [(slug, kind, element, n) for (kind, element), n in uses.items()]
+            columns = zip(*rows) if rows else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    manifests = files.where(F.col("path").isNull() | F.col("path").rlike(MANIFEST_PATH))
+    return manifests.select("release_slug", "path", "content").mapInArrow(run, USES_SCHEMA)
+
+
+def external_elements(uses: DataFrame) -> DataFrame:
+    """Per release, how often its manifests use each external class, type and
+    function. What the release's own manifests define is not external."""
+    kinds = ("classes", "types", "functions")
+    counts = uses.where(F.col("element").isNotNull()).groupBy("release_slug", "element").agg(
+        F.bool_or(F.col("kind") == "own").alias("own"),
+        *[F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(k) for k in kinds],
+    ).where(~F.col("own"))
+    return counts.unpivot(["release_slug", "element"], list(kinds), "kind", "count").where(F.col("count") > 0).select(
+        "release_slug", "kind", "element", "count"
     )
 
-    def found(kind: str, names: Column) -> Column:
-        return F.transform(names, lambda n: F.struct(F.lit(kind).alias("kind"), n.alias("element")))
 
-    def all_of(pattern: str) -> Column:
-        return F.regexp_extract_all("code", F.lit(pattern), 1)
+def itemize_manifests(files: DataFrame) -> DataFrame:
+    """Per release, how often its manifests use each external class, defined
+    type and function (kinds as plurals: classes, types, functions).
 
-    classes = F.flatten(F.transform(all_of(CLASS_LISTS), lambda names: F.regexp_extract_all(names, F.lit(_NAME), 1)))
-    seen = code.select("release_slug", F.inline(F.concat(
-        found("classes", classes), found("types", all_of(TYPE_USE)), found("functions", all_of(FUNCTION_USE)),
-        found("own", all_of(OWN_DEFINITION)),
-    ))).where(~F.col("element").isin(KEYWORDS))
-    counts = seen.groupBy("release_slug", "element").agg(
-        F.bool_or(F.col("kind") == "own").alias("own"),
-        *[F.count_if(F.col("kind") == k).alias(k) for k in ("classes", "types", "functions")],
-    ).where(~F.col("own"))
-    return counts.unpivot(
-        ["release_slug", "element"], ["classes", "types", "functions"], "kind", "count"
-    ).where(F.col("count") > 0).select("release_slug", "kind", "element", "count")
+    A class counts where it is included, contained, required, inherited or
+    declared as a resource, each name of a list by itself. Every file is read once.
+    """
+    return external_elements(manifest_uses(files))
 
 
 def unused_dependencies(attributed: DataFrame, releases: DataFrame) -> DataFrame:

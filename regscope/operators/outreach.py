@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import first_slash_to_dash
-from ..functions.metadata import is_json_object
+from ..functions.metadata import stated_name
 from .ranking import global_position
 
 # Only plain `owner/repo` names made of ASCII word characters are considered.
@@ -22,10 +22,8 @@ def outreach_candidates(
         "repo", F.trim(F.col("stars")).try_cast("bigint").alias("stars")
     )
     per_repo = counted.groupBy("repo").agg(F.max("stars").alias("stars"))
-    stated = F.try_variant_get(F.try_parse_json("metadata"), "$.name", "variant")
-    name = F.when(F.schema_of_variant(stated) == "STRING", F.try_variant_get(stated, "$", "string"))
-    declared = metadata.where(is_json_object(F.col("metadata"))).select(
-        "repo", first_slash_to_dash(name).alias("module")
+    declared = metadata.select(
+        "repo", first_slash_to_dash(stated_name(F.col("metadata"))).alias("module")
     ).where(F.col("module").isNotNull())
     unregistered = declared.join(
         module_slugs.select(F.col("slug").alias("module")), "module", "left_anti"

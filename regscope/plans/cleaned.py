@@ -5,14 +5,17 @@ raw records. That is done once for each state of the raw files: the typed
 result is kept as Parquet in the warehouse, and a query reads only the columns
 it needs from there. The folder is named by the raw files' names, sizes and
 times, so changed input is cleaned anew. Results of earlier states stay until
-someone deletes them.
+someone deletes them. Within ``saving(False)`` nothing is kept: tables that no
+earlier query left are cleaned as part of the query itself.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +24,7 @@ from ..session import default_warehouse
 from ..sources import raw
 from ..sources.tables import complete_folder, files_digest
 
-RULES = 1  # raise it when the cleaning rules change, so that tables kept earlier are not used again
+RULES = 2  # raise it when the cleaning rules change, so that tables kept earlier are not used again
 
 TABLES = {
     "authors": ("registry_users", clean.authors_table, clean.AUTHOR_COLUMNS, clean.AUTHORS_SCHEMA),
@@ -36,6 +39,19 @@ TABLES = {
 }
 
 
+_SAVES: ContextVar[bool] = ContextVar("saves", default=True)
+
+
+@contextmanager
+def saving(allowed: bool) -> Iterator[None]:
+    """Whether the queries built inside may keep cleaned tables in the warehouse."""
+    token = _SAVES.set(allowed and _SAVES.get())
+    try:
+        yield
+    finally:
+        _SAVES.reset(token)
+
+
 def cleaned_table(spark: SparkSession, source_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
     """``columns`` of the cleaned ``authors``, ``modules`` or ``releases``.
 
@@ -47,6 +63,8 @@ def cleaned_table(spark: SparkSession, source_dir: str, name: str, columns: Sequ
     rules = hashlib.sha1(f"{RULES} {schema}".encode()).hexdigest()[:8]
     folder = f"{default_warehouse(spark, source_dir)}/cleaned/{name}-{state}-{rules}"
     found = complete_folder(spark, folder)
+    if found is None and not _SAVES.get():
+        return build(raw.read_raw(spark, source_dir, raw_name), list(columns))
     if found is None:
         found = f"{folder}/{uuid.uuid4().hex}"
         build(raw.read_raw(spark, source_dir, raw_name), all_columns).write.parquet(found)

@@ -25,6 +25,7 @@ from ..sources.archives import archive_failures, archive_files, release_slug_of,
 from ..sources.tables import checkpointer, create_table_if_missing, overwrite_table, read_table, replace_by_key
 from . import cleaned
 
+NO_FILE = r"(?!)"  # matches no path
 _MODULE_COLS = ["slug", "owner", "name", "version", "downloads", "dependencies", "updated_at", "deprecated_at"]
 
 
@@ -48,12 +49,15 @@ def _analysed(spark, source_dir, module_url) -> DataFrame:
     return cp.analysed_releases(_modules(spark, source_dir), _archive_names(spark, source_dir), module_url)
 
 
-def _files(spark, source_dir, releases: DataFrame | None = None) -> DataFrame:
+def _files(
+    spark, source_dir, releases: DataFrame | None = None, path_pattern: str | None = None, content: bool = True
+) -> DataFrame:
+    """Files of the given releases; only those whose path matches leave the archives."""
     archives = _archives(spark, source_dir)
     if releases is not None:
         wanted = releases.select(F.concat(F.col("release_slug"), F.lit(".tar.gz")).alias("file_name"))
         archives = archives.join(wanted, "file_name", "left_semi")
-    return archive_files(unpack_archives(archives))
+    return archive_files(unpack_archives(archives, path_pattern, content))
 
 
 def unpack_release_archives(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,36 +67,36 @@ def unpack_release_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def failed_release_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archives that could not be unpacked (truncated or not a gzip tar)."""
-    return archive_failures(unpack_archives(_archives(spark, source_dir)))
+    return archive_failures(unpack_archives(_archives(spark, source_dir), NO_FILE))
 
 
 def manifest_count(spark, source_dir, module_url: str = MODULE_URL) -> DataFrame:
     """Manifest files and their deepest nesting for every analysed release."""
     analysed = _analysed(spark, source_dir, module_url)
-    return cp.manifest_count(analysed, _files(spark, source_dir, analysed))
+    return cp.manifest_count(analysed, _files(spark, source_dir, analysed, cp.MANIFEST_PATH, content=False))
 
 
 def dotted_facts(spark, source_dir, module_url: str = MODULE_URL) -> DataFrame:
     """Facts created with dots in their names, which break fact lookup."""
     analysed = _analysed(spark, source_dir, module_url)
-    return cp.dotted_facts(analysed, _files(spark, source_dir, analysed))
+    return cp.dotted_facts(analysed, _files(spark, source_dir, analysed, cp.FACTER_PATH))
 
 
 def interpolated_facts(spark, source_dir, module_url: str = MODULE_URL) -> DataFrame:
     """Facts whose names are built by string interpolation."""
     analysed = _analysed(spark, source_dir, module_url)
-    return cp.interpolated_facts(analysed, _files(spark, source_dir, analysed))
+    return cp.interpolated_facts(analysed, _files(spark, source_dir, analysed, cp.FACTER_PATH))
 
 
 def facts_invoking_collector(spark, source_dir, module_url: str = MODULE_URL) -> DataFrame:
     """External fact scripts that invoke the fact collector again."""
     analysed = _analysed(spark, source_dir, module_url)
-    return cp.facts_invoking_collector(analysed, _files(spark, source_dir, analysed))
+    return cp.facts_invoking_collector(analysed, _files(spark, source_dir, analysed, cp.EXTERNAL_FACT_PATH))
 
 
 def itemize_manifests(spark, source_dir) -> DataFrame:
     """External classes, defined types and functions used per release."""
-    return cp.itemize_manifests(unpack_release_archives(spark, source_dir))
+    return cp.itemize_manifests(_files(spark, source_dir, path_pattern=cp.MANIFEST_PATH))
 
 
 def _release_keys(spark, source_dir) -> DataFrame:
@@ -119,11 +123,12 @@ def unused_dependencies(spark, source_dir) -> DataFrame:
     Covers the current release of every module whose archive can be read; one
     without manifests uses none of its dependencies.
     """
-    items = checkpointer(spark)(cp.itemize_manifests(unpack_release_archives(spark, source_dir)))
+    unpacked = unpack_archives(_archives(spark, source_dir), cp.MANIFEST_PATH)
+    uses = checkpointer(spark)(cp.manifest_uses(unpacked))  # every archive is unpacked once
     readable = _release_keys(spark, source_dir).join(_archive_names(spark, source_dir), "release_slug", "left_semi").join(
-        failed_release_archives(spark, source_dir), "release_slug", "left_anti"
+        uses.where("kind = 'unreadable'"), "release_slug", "left_anti"
     )
-    return cp.unused_dependencies(cp.attribute_elements(items, readable), readable)
+    return cp.unused_dependencies(cp.attribute_elements(cp.external_elements(uses), readable), readable)
 
 
 def _itemized(spark, source_dir, itemized: DataFrame | None) -> DataFrame:
@@ -163,7 +168,7 @@ def mirror_itemizations(spark, source_dir, warehouse: str | None = None, dry_run
     processed = pending.withColumn("release_slug", F.concat_ws("-", "slug", "version")).join(
         _archive_names(spark, source_dir), "release_slug", "left_semi"
     )
-    files = _files(spark, source_dir, processed)
+    files = _files(spark, source_dir, processed, cp.MANIFEST_PATH)
     rows = cp.attribute_elements(cp.itemize_manifests(files), processed).unionByName(cp.version_markers(processed))
     result = replace_by_key(itemized, rows, processed.select(F.col("slug").alias("module")), "module")
     if dry_run:

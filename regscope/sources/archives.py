@@ -1,29 +1,41 @@
 """Release archives (gzip-compressed tar) -> one row per regular file.
 
-Archives are untrusted input: they are read in memory inside the task that
-holds them, nothing is written to disk, and only regular file members are
+Archives are untrusted input. They are decompressed as a stream inside the task
+that holds them, nothing is written to disk, and only regular file members are
 kept. Members with an absolute path, a ``..`` component or nothing after
 the archive's top folder are skipped, as are directories, links and special
 files. An archive that cannot be read completely yields no file rows and
 one failure row instead.
+
+A first pass reads an archive to its end and keeps nothing, which finds damage and
+archives that unpack to absurd sizes. Only then are files handed on, one at a time,
+and only those whose path is asked for. A task never holds more than one
+archive as it came, and one file of it.
 """
 
 from __future__ import annotations
 
 import gzip
 import io
+import re
 import tarfile
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 UNPACKED_SCHEMA = "release_slug string, path string, content string, size bigint, error string"
-_COLUMNS = ["release_slug", "path", "content", "size", "error"]
-# Rows handed back to Spark at a time, bounding a task's Python memory.
-_CHUNK_ROWS = 256
+# Rows and bytes of text handed back to Spark at a time, bounding a task's Python memory.
+_CHUNK_ROWS, _CHUNK_BYTES = 1024, 8 << 20
+
+MAX_FILE = 512 << 20  # bytes of a single file; a Spark string holds at most 2 GB
+MAX_ARCHIVE = 16 << 30  # bytes that an archive may unpack to
+
+Row = tuple[str, "str | None", "str | None", "int | None", "str | None"]
 
 
 def release_slug_of(file_name: str) -> str:
@@ -33,6 +45,21 @@ def release_slug_of(file_name: str) -> str:
 _TAR_END = bytes(1024)  # two empty blocks
 
 
+class _Unzipped(io.RawIOBase):
+    """The decompressed archive as a stream that knows its length and its last bytes."""
+
+    def __init__(self, blob: bytes, most: int):
+        self.source, self.most, self.length, self.tail = gzip.GzipFile(fileobj=io.BytesIO(blob)), most, 0, b""
+
+    def read(self, size: int = -1) -> bytes:
+        data = self.source.read(size if size > 0 else 1 << 20)  # checks length and checksum at the end
+        self.length += len(data)
+        self.tail = (self.tail + data)[-len(_TAR_END):] if len(data) < len(_TAR_END) else data[-len(_TAR_END):]
+        if self.length > self.most:
+            raise ValueError(f"the archive unpacks to more than {self.most} bytes")
+        return data
+
+
 def member_path(name: str) -> str | None:
     """Path below the archive's top folder, or None when the member is unsafe."""
     if name.startswith("/"):
@@ -44,44 +71,74 @@ def member_path(name: str) -> str | None:
     return rest or None
 
 
-def unpack(file_name: str, blob: bytes) -> list[tuple]:
-    """Rows for one archive: its files, or a single failure row."""
-    slug = release_slug_of(file_name)
-    rows = []
+def _members(stream: _Unzipped) -> Iterator[tuple[tarfile.TarFile, tarfile.TarInfo]]:
+    with tarfile.open(fileobj=stream, mode="r|", errors="replace") as tar:
+        for member in tar:
+            yield tar, member
+
+
+def check_archive(blob: bytes, max_file: int = MAX_FILE, max_archive: int = MAX_ARCHIVE) -> str | None:
+    """Why the archive cannot be unpacked as a whole, or None."""
+    stream = _Unzipped(blob, max_archive)
     try:
-        whole = gzip.decompress(blob)  # checks length and checksum
-        if not whole.endswith(_TAR_END):
+        for _, member in _members(stream):
+            if member.isreg() and member.size > max_file:
+                raise ValueError(f"{member.name} has more than {max_file} bytes")
+        while stream.read():
+            pass
+        if stream.tail != _TAR_END:
             raise tarfile.ReadError("the archive ends before its end mark")
-        with tarfile.open(fileobj=io.BytesIO(whole), mode="r:", errors="replace") as tar:
-            for member in tar:
-                if not member.isreg():
-                    continue
-                path = member_path(member.name)
-                if path is None:
-                    continue
-                handle = tar.extractfile(member)
-                data = handle.read() if handle is not None else b""
-                rows.append((slug, path, data.decode("utf-8", errors="replace"), len(data), None))
     except (tarfile.TarError, EOFError, OSError, zlib.error, ValueError) as exc:
-        return [(slug, None, None, None, f"{type(exc).__name__}: {exc}")]
-    return rows
+        return f"{type(exc).__name__}: {exc}"
+    return None
 
 
-def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out: list[tuple] = []
-    for pdf in batches:
-        for name, blob in zip(pdf["file_name"], pdf["content"]):
-            out.extend(unpack(name, bytes(blob)))
-            if len(out) >= _CHUNK_ROWS:
-                yield pd.DataFrame(out, columns=_COLUMNS)
-                out = []
-    if out:
-        yield pd.DataFrame(out, columns=_COLUMNS)
-
-
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """File rows and failure rows (``error`` set, ``path`` NULL) together."""
-    return archives.select("file_name", "content").mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
+def unpack(
+    file_name: str, blob: bytes, path_pattern: str | None = None, content: bool = True,
+    max_file: int = MAX_FILE, max_archive: int = MAX_ARCHIVE,
+) -> Iterator[Row]:
+    """Rows for one archive: its files whose path matches, or a single failure row."""
+    slug = release_slug_of(file_name)
+    problem = check_archive(blob, max_file, max_archive)
+    if problem:
+        yield slug, None, None, None, problem
+        return
+    wanted = re.compile(path_pattern or "").search
+    for tar, member in _members(_Unzipped(blob, max_archive)):
+        path = member_path(member.name) if member.isreg() else None
+        if path is None or not wanted(path):
+            continue
+        text = tar.extractfile(member).read().decode("utf-8", errors="replace") if content else None
+        yield slug, path, text, member.size, None
+
+
+def unpack_archives(
+    archives: DataFrame, path_pattern: str | None = None, content: bool = True,
+    max_file: int = MAX_FILE, max_archive: int = MAX_ARCHIVE,
+) -> DataFrame:
+    """File rows and failure rows (``error`` set, ``path`` NULL) together.
+
+    With ``path_pattern`` (a regular expression searched in the path) only those
+    files leave the archive; without ``content`` only their paths and sizes do.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(UNPACKED_SCHEMA))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[Row] = []
+        held = 0
+        for batch in batches:
+            names, blobs = batch.column(0), batch.column(1)
+            for k in range(batch.num_rows):
+                for row in unpack(names[k].as_py(), blobs[k].as_py(), path_pattern, content, max_file, max_archive):
+                    out.append(row)
+                    held += len(row[2] or "")
+                    if len(out) >= _CHUNK_ROWS or held >= _CHUNK_BYTES:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+                        out, held = [], 0
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+
+    return archives.select("file_name", "content").mapInArrow(run, UNPACKED_SCHEMA)
 
 
 def archive_files(unpacked: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ CASES = [
      [("a", "git", "u", "main"), ("b-c", "forge", "forge", "1")]),
     ("﻿mod 'z/z', '1' # '\n", [("z-z", "forge", "forge", "1")]),
     ("mod 'k/l', :git => 'u', :commit => 'c1', :branch => 'b'", [("k-l", "git", "u", "c1")]),
+    ("mod 'x', :boxen => '1.0', :repo => 'o/x'", [("x", "boxen", "o/x", "latest")]),
+    ("mod 'x', boxen: true, version: '3'", [("x", "boxen", None, "3")]),
+    ("mod 'a/b', VERSION", [("a-b", "forge", "forge", COMPUTED_VALUE)]),
+    ("mod 'a/b', \"#{v}.0\"", [("a-b", "forge", "forge", COMPUTED_VALUE)]),
+    ("github 'a', ver(1), :repo => 'o/a'", [("a", "boxen", "o/a", COMPUTED_VALUE)]),
     ("x.mod 'n/o', '1'\nmod :sym, '1'", []),
 ]
 

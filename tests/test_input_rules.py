@@ -30,19 +30,26 @@ def test_only_full_timestamps_count(spark):
 
 
 def test_metadata_is_one_whole_object(spark):
-    texts = ['{"a":1}', ' {"a":{"b":[]}}\n', '{"a":1} x', "{'a':1}", "[1]", '{"a":', "", None, "{}"]
+    texts = ['{"a":1}', ' {"a":{"b":[]}}\n', '{"a":1} x', "{'a':1}", "[1]", '{"a":', "", None, "{}", '{"a":1,"a":2}', '{"a":1}]']
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(is_json_object(F.col("t"))).collect()
-    assert [r[0] for r in rows] == [True, True, False, False, False, False, False, False, True]
+    assert [r[0] for r in rows] == [True, True, False, False, False, False, False, False, True, True, False]
 
 
 def test_outreach_needs_a_name_that_is_text(spark):
-    metadata = [("o/a", '{"name":"o/a"}'), ("o/b", '{"name":123}'), ("o/c", '{"name":{"x":1}}'), ("o/d", "{}")]
+    metadata = [("o/a", '{"name":"o/a"}'), ("o/b", '{"name":123}'), ("o/c", '{"name":{"x":1}}'), ("o/d", "{}"), ("o/e", '{"v":1,"v":2,"name":"o/e"}')]
     found = outreach_candidates(
         spark.createDataFrame([(r, "5") for r, _ in metadata], "repo string, stars string"),
         spark.createDataFrame(metadata, "repo string, metadata string"),
         spark.createDataFrame([], "slug string"), "host", lambda df: df,
     )
-    assert [r.url for r in found.collect()] == ["https://host/o/a"]
+    assert [r.url for r in found.collect()] == ["https://host/o/a", "https://host/o/e"]
+
+
+def test_only_text_names_a_module(spark):
+    texts = ['{"name":5,"dependencies":[{"name":"a/b","x":1,"x":2},{"name":7}]}', '{"name":"a-b","license":"MIT"}']
+    rows = with_metadata_columns(spark.createDataFrame([(t,) for t in texts], "t string"), "t", []).collect()
+    assert [r.declared_name for r in rows] == [None, "a-b"] and rows[1].license == "MIT"
+    assert [d.name for d in rows[0].declared_dependencies] == ["a/b", None]
 
 
 def packed(end: bool = True) -> bytes:
@@ -81,3 +88,20 @@ def test_list_entries_are_judged_one_by_one(spark):
     row = with_metadata_columns(spark.createDataFrame([(text,)], "metadata string"), "metadata", []).first()
     assert [tuple(d) for d in row["declared_dependencies"]] == [(None, None), ("c/d", ">= 1.0.0"), (None, None)]
     assert row["dependencies"] == [] and row["operatingsystem"] == [None, "Debian"] and row["platform_range"] == ">= 4.0.0"
+
+
+def test_archives_that_unpack_to_absurd_sizes_fail():
+    bomb = io.BytesIO()
+    with tarfile.open(fileobj=bomb, mode="w:gz") as tar:
+        info = tarfile.TarInfo("top/zeros")
+        info.size = 5_000_000
+        tar.addfile(info, io.BytesIO(bytes(info.size)))
+    for limits in ({"max_file": 1_000_000}, {"max_archive": 1_000_000}):
+        (row,) = unpack("o-m-1.0.0.tar.gz", bomb.getvalue(), **limits)
+        assert row[1] is None and "more than 1000000 bytes" in row[4]
+    assert [r[3] for r in unpack("o-m-1.0.0.tar.gz", bomb.getvalue())] == [5_000_000]
+
+
+def test_only_wanted_files_leave_an_archive():
+    assert [r[1:4] for r in unpack("o-m-1.0.0.tar.gz", packed(), r"^b")] == [("b.pp", "hello", 5)]
+    assert [r[1:4] for r in unpack("o-m-1.0.0.tar.gz", packed(), content=False)] == [("a.pp", None, 5), ("b.pp", None, 5)]
