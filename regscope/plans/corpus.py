@@ -22,7 +22,8 @@ from ..operators import corpus as cp
 from ..session import default_warehouse
 from ..sources import raw
 from ..sources.archives import archive_failures, archive_files, release_slug_of, unpack_archives
-from ..sources.tables import checkpointer, create_table_if_missing, overwrite_table, read_table, replace_by_key
+from ..sources.keyed import KeyedTable, replace_by_key
+from ..sources.tables import checkpointer
 from . import cleaned
 
 NO_FILE = r"(?!)"  # matches no path
@@ -131,11 +132,20 @@ def unused_dependencies(spark, source_dir) -> DataFrame:
     return cp.unused_dependencies(cp.attribute_elements(cp.external_elements(uses), readable), readable)
 
 
+def itemized_table(spark, source_dir, warehouse: str | None = None) -> KeyedTable:
+    """The code-usage table that refreshes keep in the warehouse."""
+    path = f"{(warehouse or default_warehouse(spark, source_dir)).rstrip('/')}/itemized"
+    required = cp.ITEMIZED_SCHEMA
+    for column in ("module string", "version string", "kind string", "element string", "count bigint"):
+        required = required.replace(column, f"{column} NOT NULL")
+    return KeyedTable(spark, path, required, "module")
+
+
 def _itemized(spark, source_dir, itemized: DataFrame | None) -> DataFrame:
     """The given table, or the one that earlier refreshes left in the warehouse."""
     if itemized is not None:
         return itemized
-    return read_table(spark, f"{default_warehouse(spark, source_dir)}/itemized", cp.ITEMIZED_SCHEMA)
+    return itemized_table(spark, source_dir).read()
 
 
 def pending_itemizations(spark, source_dir, itemized: DataFrame | None = None) -> DataFrame:
@@ -157,24 +167,23 @@ def mirror_itemizations(spark, source_dir, warehouse: str | None = None, dry_run
     version marker row is added for each; their earlier rows are replaced.
     Returns the table after the run (the would-be table in a dry run).
     """
-    path = f"{(warehouse or default_warehouse(spark, source_dir)).rstrip('/')}/itemized"
+    table = itemized_table(spark, source_dir, warehouse)
     if not dry_run:
-        create_table_if_missing(spark, path, cp.ITEMIZED_SCHEMA)
-    itemized = read_table(spark, path, cp.ITEMIZED_SCHEMA)
-    pending = cp.pending_itemizations(
-        cleaned.modules(spark, source_dir, ["name", "slug", "version", "dependencies"]),
-        itemized,
-    ).where(F.col("version").isNotNull())
+        table.create()
+    itemized = table.read()
+    with cleaned.saving(not dry_run):
+        modules = cleaned.modules(spark, source_dir, ["name", "slug", "version", "dependencies"])
+    pending = cp.pending_itemizations(modules, itemized).where(F.col("version").isNotNull())
     processed = pending.withColumn("release_slug", F.concat_ws("-", "slug", "version")).join(
         _archive_names(spark, source_dir), "release_slug", "left_semi"
     )
     files = _files(spark, source_dir, processed, cp.MANIFEST_PATH)
     rows = cp.attribute_elements(cp.itemize_manifests(files), processed).unionByName(cp.version_markers(processed))
-    result = replace_by_key(itemized, rows, processed.select(F.col("slug").alias("module")), "module")
+    keys = processed.select(F.col("slug").alias("module"))
     if dry_run:
-        return result
-    overwrite_table(spark, result, path)
-    return read_table(spark, path, cp.ITEMIZED_SCHEMA)
+        return replace_by_key(itemized, rows, keys, "module")
+    table.replace(keys, rows)
+    return table.read()
 
 
 # ------------------------------------------------------------ user analysis

@@ -10,7 +10,8 @@ from ..operators import deployment as dep
 from ..operators.clean import validations_table
 from ..session import default_warehouse
 from ..sources import raw
-from ..sources.tables import checkpointer, create_table_if_missing, overwrite_table, read_table, replace_by_key
+from ..sources.keyed import KeyedTable, replace_by_key
+from ..sources.tables import checkpointer
 from . import cleaned
 
 
@@ -41,10 +42,19 @@ def deployment_usage(spark, source_dir, code_host: str = CODE_HOST) -> DataFrame
     return usage_of(spark, source_dir, _files(spark, source_dir), code_host)
 
 
+def usage_table(spark, source_dir, warehouse: str | None = None) -> KeyedTable:
+    """The deployment-usage table that refreshes keep in the warehouse."""
+    path = f"{(warehouse or default_warehouse(spark, source_dir)).rstrip('/')}/deployment_usage"
+    required = dep.USAGE_SCHEMA
+    for column in ("repo_name", "module", "type"):
+        required = required.replace(f"{column} string", f"{column} string NOT NULL")
+    return KeyedTable(spark, path, required, "repo_name")
+
+
 def pending_depfiles(spark, source_dir, usage: DataFrame | None = None) -> DataFrame:
     """Files whose usage ``usage`` (default: the table in the warehouse) lacks."""
     if usage is None:
-        usage = read_table(spark, f"{default_warehouse(spark, source_dir)}/deployment_usage", dep.USAGE_SCHEMA)
+        usage = usage_table(spark, source_dir).read()
     return dep.pending_depfiles(_files(spark, source_dir), usage)
 
 
@@ -56,18 +66,18 @@ def mirror_deployment_usage(spark, source_dir, warehouse: str | None = None, dry
     by the usage of all its files; other repositories keep theirs. Returns
     the table after the run (the would-be table in a dry run).
     """
-    path = f"{(warehouse or default_warehouse(spark, source_dir)).rstrip('/')}/deployment_usage"
+    table = usage_table(spark, source_dir, warehouse)
     if not dry_run:
-        create_table_if_missing(spark, path, dep.USAGE_SCHEMA)
-    usage = read_table(spark, path, dep.USAGE_SCHEMA)
+        table.create()
+    usage = table.read()
     files = _files(spark, source_dir)
     affected = dep.pending_depfiles(files, usage).select("repo_name").distinct()
-    fresh = usage_of(spark, source_dir, files.join(affected, "repo_name", "left_semi"), code_host)
-    result = replace_by_key(usage, fresh, affected, "repo_name")
+    with cleaned.saving(not dry_run):
+        fresh = usage_of(spark, source_dir, files.join(affected, "repo_name", "left_semi"), code_host)
     if dry_run:
-        return result
-    overwrite_table(spark, result, path)
-    return read_table(spark, path, dep.USAGE_SCHEMA)
+        return replace_by_key(usage, fresh, affected, "repo_name")
+    table.replace(affected, fresh)
+    return table.read()
 
 
 def deployment_popularity(spark, source_dir, code_host: str = CODE_HOST) -> DataFrame:

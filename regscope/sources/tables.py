@@ -1,9 +1,4 @@
-"""Tables at rest: Parquet folders under a warehouse path.
-
-Rewriting a table from a plan that reads it is done by first checkpointing
-the new content (cutting the lineage back to the old files) into the
-session's checkpoint folder, then overwriting the table folder.
-"""
+"""Tables at rest: Parquet folders under a warehouse path that are replaced as a whole."""
 
 from __future__ import annotations
 
@@ -52,20 +47,15 @@ def files_digest(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(files)).encode("utf-8")).hexdigest()[:16]
 
 
-def complete_folder(spark: SparkSession, parent: str) -> str | None:
-    """The first folder directly below ``parent`` that a finished write left, if any."""
-    fs, p = _fs_path(spark, parent)
-    if not fs.exists(p):
-        return None
-    folders = sorted(f.getPath().toString() for f in fs.listStatus(p))
-    return next((f for f in folders if fs.exists(_fs_path(spark, f"{f}/_SUCCESS")[1])), None)
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly in the folder ``path``, sorted; nothing if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(f.getPath().toString() for f in fs.listStatus(p)) if fs.exists(p) else []
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created earlier in the same run."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def complete_folder(spark: SparkSession, parent: str) -> str | None:
+    """The first folder directly below ``parent`` that a finished write left, if any."""
+    return next((f for f in child_folders(spark, parent) if table_exists(spark, f"{f}/_SUCCESS")), None)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -79,54 +69,6 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return empty_table(spark, schema)
 
 
-def create_table_if_missing(spark: SparkSession, path: str, schema: str) -> bool:
-    """Create an empty table at ``path`` unless one exists; True if created."""
-    if table_exists(spark, path):
-        return False
-    empty_table(spark, schema).write.mode("overwrite").parquet(path)
-    return True
-
-
-def overwrite_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df``, even when ``df`` reads it."""
-    staged = checkpointer(spark)(df)
-    staged.write.mode("overwrite").parquet(path)
-
-
-def replace_by_key(old: DataFrame, new_rows: DataFrame, keys: DataFrame, key: Sequence[str] | str) -> DataFrame:
-    """Old rows whose key is not in ``keys``, plus ``new_rows``.
-
-    Keys come from the set being refreshed, not from the new rows, so a key
-    whose refresh yields no rows ends up with none.
-    """
-    key = [key] if isinstance(key, str) else list(key)
-    kept = old.join(keys.select(*key).distinct(), key, "left_anti")
-    return kept.unionByName(new_rows.select(*old.columns))
-
-
-def append_validated(df: DataFrame, required: Sequence[str], path: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into rows with every required column and rejects.
-
-    Returns ``(accepted, rejects)``; rejects carry a ``reason``. When ``path``
-    is given the accepted rows are appended there (nothing for empty input).
-    """
-    reason = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in required])
-    tagged = df.withColumn("_reason", reason)
-    accepted = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    rejects = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    if path is not None:
-        accepted.write.mode("append").parquet(path)
-    return accepted, rejects
-
-
-def delete_by_key(spark: SparkSession, path: str, schema: str, field: str, value) -> DataFrame:
-    """Rewrite the table at ``path`` without rows whose ``field`` equals ``value``."""
-    old = read_table(spark, path, schema)
-    kept = old.where(~F.col(field).eqNullSafe(F.lit(value)))
-    overwrite_table(spark, kept, path)
-    return read_table(spark, path, schema)
-
-
 def write_csv_report(df: DataFrame, path: str, order: Sequence[str] | None = None) -> None:
     """Headerless CSV; refuses an existing ``path``. With ``order`` the part
     files are written in that global order."""
