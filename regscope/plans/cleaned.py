@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +54,18 @@ def saving(allowed: bool) -> Iterator[None]:
         _SAVES.reset(token)
 
 
+def saves_unless_dry(refresh: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets a refresh keep cleaned tables only if it is not called with ``dry_run``."""
+    takes = signature(refresh)
+
+    @wraps(refresh)
+    def run(*args, **kwargs) -> DataFrame:
+        with saving(not takes.bind(*args, **kwargs).arguments.get("dry_run", False)):
+            return refresh(*args, **kwargs)
+
+    return run
+
+
 def cleaned_table(spark: SparkSession, source_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
     """``columns`` of the cleaned ``authors``, ``modules`` or ``releases``.
 

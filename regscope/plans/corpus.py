@@ -7,18 +7,13 @@ registry's module pages used in the reports.
 
 from __future__ import annotations
 
-import os
-import subprocess
-import tempfile
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..defaults import MODULE_URL
 from ..operators import catalog
 from ..operators import corpus as cp
+from ..operators.analysis import Analysis, analyse_archives, file_inventory, script_analysis
 from ..session import default_warehouse
 from ..sources import raw
 from ..sources.archives import archive_failures, archive_files, release_slug_of, unpack_archives
@@ -160,6 +155,7 @@ def is_version_itemized(spark, source_dir, itemized: DataFrame | None = None) ->
     return cp.is_version_itemized(mods, _itemized(spark, source_dir, itemized))
 
 
+@cleaned.saves_unless_dry
 def mirror_itemizations(spark, source_dir, warehouse: str | None = None, dry_run: bool = False) -> DataFrame:
     """Incrementally refresh the code-usage table in the warehouse.
 
@@ -171,8 +167,7 @@ def mirror_itemizations(spark, source_dir, warehouse: str | None = None, dry_run
     if not dry_run:
         table.create()
     itemized = table.read()
-    with cleaned.saving(not dry_run):
-        modules = cleaned.modules(spark, source_dir, ["name", "slug", "version", "dependencies"])
+    modules = cleaned.modules(spark, source_dir, ["name", "slug", "version", "dependencies"])
     pending = cp.pending_itemizations(modules, itemized).where(F.col("version").isNotNull())
     processed = pending.withColumn("release_slug", F.concat_ws("-", "slug", "version")).join(
         _archive_names(spark, source_dir), "release_slug", "left_semi"
@@ -186,57 +181,10 @@ def mirror_itemizations(spark, source_dir, warehouse: str | None = None, dry_run
     return table.read()
 
 
-# ------------------------------------------------------------ user analysis
-
-def file_inventory(info: dict, files: pd.DataFrame) -> list[list]:
-    """Default analysis: release id, module page, file count and total bytes."""
-    return [[info["release_id"], info["url"], str(len(files)), str(int(files["size"].sum()) if len(files) else 0)]]
-
-
-def script_analysis(command: list[str]) -> Callable[[dict, pd.DataFrame], list[list]]:
-    """An analysis that runs ``command`` in a private copy of the module.
-
-    The files are written to a fresh folder that the task creates and removes
-    itself; the command sees ``module_owner``, ``module_name``,
-    ``module_version``, ``module_downloads``, ``module_updated_at`` and
-    ``module_deprecated_at`` in its environment (NULL as empty text) and must
-    print a JSON array of arrays. A failing command yields one row:
-    ``failed``, the release id and the reason.
-    """
-    import json
-    import shutil
-
-    def run(info: dict, files: pd.DataFrame) -> list[list]:
-        root = tempfile.mkdtemp(prefix="module-")
-        try:
-            for path, content in zip(files["path"], files["content"]):
-                target = os.path.realpath(os.path.join(root, path))
-                if not target.startswith(os.path.realpath(root) + os.sep):
-                    continue
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                with open(target, "w", encoding="utf-8") as fh:
-                    fh.write(content)
-            env = dict(os.environ)
-            for key in ("owner", "name", "version", "downloads", "updated_at", "deprecated_at"):
-                value = info.get(key)
-                env[f"module_{key}"] = "" if value is None else str(value)
-            done = subprocess.run(command, cwd=root, env=env, capture_output=True, text=True)
-            if done.returncode != 0:
-                return [["failed", info["release_id"], f"exit code {done.returncode}: {done.stderr}"]]
-            rows = json.loads(done.stdout or "[]")
-            return [[None if v is None else str(v) for v in row] for row in rows]
-        except (ValueError, TypeError, OSError) as problem:
-            return [["failed", info["release_id"], f"{type(problem).__name__}: {problem}"]]
-        finally:
-            shutil.rmtree(root, ignore_errors=True)
-
-    return run
-
-
 def analyze_modules(
     spark: SparkSession,
     source_dir: str,
-    analysis: Callable[[dict, pd.DataFrame], list[list]] = file_inventory,
+    analysis: Analysis = file_inventory,
     n: int | None = None,
     seed: int = 0,
     output: str | None = None,
@@ -245,27 +193,17 @@ def analyze_modules(
     """Run ``analysis`` on each analysed module's files (optionally on a
     reproducible sample of ``n`` modules) and collect the rows it reports.
 
-    Each release is one group; its files are handed to ``analysis`` as a
-    pandas frame with the module's identifiers. With ``output`` the rows are
-    written as CSV lines; an existing path is refused.
+    ``analysis`` gets the module's identifiers and its files one by one. With
+    ``output`` the rows are written as CSV lines; an existing path is refused.
     """
     analysed = _analysed(spark, source_dir, module_url)
     if n is not None:
         analysed = catalog.sample_rows(analysed, "release_slug", n, seed)
     info = analysed.select(
+        F.concat("release_slug", F.lit(".tar.gz")).alias("file_name"),
         "release_slug", "release_id", "url", "owner", "name", "version", "downloads", "updated_at", "deprecated_at",
     )
-    files = _files(spark, source_dir, analysed).join(info, "release_slug", "right")
-    info_columns = list(info.columns)
-
-    def per_release(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        meta = {k: (None if pd.isna(first[k]) else first[k]) for k in info_columns}
-        present = pdf[pdf["path"].notna()]
-        rows = analysis(meta, present[["path", "content", "size"]])
-        return pd.DataFrame({"release_slug": [meta["release_slug"]] * len(rows), "row": rows})
-
-    result = files.groupBy("release_slug").applyInPandas(per_release, "release_slug string, row array<string>")
+    result = analyse_archives(_archives(spark, source_dir).join(info, "file_name"), analysis)
     if output is not None:
         result = checkpointer(spark)(result)  # the analysis runs once, for the file and for the caller
 

@@ -58,6 +58,7 @@ def pending_depfiles(spark, source_dir, usage: DataFrame | None = None) -> DataF
     return dep.pending_depfiles(_files(spark, source_dir), usage)
 
 
+@cleaned.saves_unless_dry
 def mirror_deployment_usage(spark, source_dir, warehouse: str | None = None, dry_run: bool = False,
                             code_host: str = CODE_HOST) -> DataFrame:
     """Incrementally refresh the usage table in the warehouse.
@@ -72,8 +73,7 @@ def mirror_deployment_usage(spark, source_dir, warehouse: str | None = None, dry
     usage = table.read()
     files = _files(spark, source_dir)
     affected = dep.pending_depfiles(files, usage).select("repo_name").distinct()
-    with cleaned.saving(not dry_run):
-        fresh = usage_of(spark, source_dir, files.join(affected, "repo_name", "left_semi"), code_host)
+    fresh = usage_of(spark, source_dir, files.join(affected, "repo_name", "left_semi"), code_host)
     if dry_run:
         return replace_by_key(usage, fresh, affected, "repo_name")
     table.replace(affected, fresh)

@@ -9,8 +9,11 @@ result and writes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from ..operators import catalog
 from ..operators import clean
 from ..session import default_warehouse
 from ..sources import raw
-from ..sources.tables import read_table, write_table
+from ..sources.tables import child_folders, read_table, write_table
 from . import cleaned
 from .registry_sql import REGISTRY_CTES, with_platform_sql
 
@@ -37,6 +40,7 @@ def _refresh(spark, table: DataFrame, rejects: DataFrame | None, wh: str, name:
     return read_table(spark, f"{wh}/{name}", schema)
 
 
+@cleaned.saves_unless_dry
 def mirror_authors(spark: SparkSession, source_dir: str, warehouse: str | None = None, dry_run: bool = False) -> DataFrame:
     """Rebuild the authors table: timestamps normalised, one row per username."""
     users = raw.read_users(spark, source_dir)
@@ -46,6 +50,7 @@ def mirror_authors(spark: SparkSession, source_dir: str, warehouse: str | None =
     )
 
 
+@cleaned.saves_unless_dry
 def mirror_modules(spark, source_dir, warehouse=None, dry_run=False) -> DataFrame:
     """Rebuild the modules table from nested module records, one row per slug."""
     mods = raw.read_modules(spark, source_dir)
@@ -55,6 +60,7 @@ def mirror_modules(spark, source_dir, warehouse=None, dry_run=False) -> DataFram
     )
 
 
+@cleaned.saves_unless_dry
 def mirror_releases(spark, source_dir, warehouse=None, dry_run=False) -> DataFrame:
     """Rebuild the releases table (bulky texts left out), one row per slug."""
     rels = raw.read_releases(spark, source_dir)
@@ -64,6 +70,7 @@ def mirror_releases(spark, source_dir, warehouse=None, dry_run=False) -> DataFra
     )
 
 
+@cleaned.saves_unless_dry
 def mirror_validations(spark, source_dir, warehouse=None, dry_run=False) -> DataFrame:
     """Rebuild the validations table: one row of four scores per slug text."""
     scores = raw.read_validation_scores(spark, source_dir)
@@ -190,36 +197,94 @@ DEFAULT_DERIVED = [
 ]
 
 
+@cleaned.saves_unless_dry
 def derive_tables(spark, source_dir, specs: Sequence[dict] | None = None, warehouse: str | None = None,
                   dry_run: bool = False) -> DataFrame:
     """Create or replace configured views and tables from named SQL.
 
     The core tables are visible to the SQL as ``authors``, ``modules``,
-    ``releases`` and ``validations``. A ``view`` becomes a temporary view, a
-    ``table`` is written under ``derived/<name>`` in the warehouse; any other
-    type is reported as an error. Returns one status row per spec.
+    ``releases`` and ``validations``, and so is everything derived before it. A
+    ``table`` is written under ``derived/<name>`` in the warehouse. A ``view`` is
+    registered in this session, and its definition is kept in the warehouse, where
+    ``open_views`` finds it in later sessions. Any other type is reported as an error,
+    as is SQL that does not hold; a dry run checks the SQL and leaves nothing behind.
+    Returns one status row per spec.
     """
     wh = _warehouse(spark, source_dir, warehouse)
-    for name, df in core_tables(spark, source_dir).items():
-        df.createOrReplaceTempView(name)
-    status = []
-    for spec in specs or DEFAULT_DERIVED:
-        kind, name, query = spec.get("type"), spec.get("name"), spec.get("query")
-        try:
-            if kind == "view":
-                spark.sql(query).createOrReplaceTempView(name)
-                status.append((name, kind, "created", None))
-            elif kind == "table":
-                if not dry_run:
-                    write_table(spark.sql(query), f"{wh}/derived/{name}")
-                status.append((name, kind, "dry run" if dry_run else "written", None))
-            else:
-                status.append((name, kind, "error", f"unknown type {kind!r}"))
-        except Exception as exc:
-            status.append((name, kind, "error", str(exc)))
+    status, views = [], {}
+    with _named(spark, core_tables(spark, source_dir)) as name_also:
+        for spec in specs or DEFAULT_DERIVED:
+            kind, name, query = spec.get("type"), spec.get("name"), spec.get("query")
+            try:
+                if kind not in ("view", "table"):
+                    raise ValueError(f"unknown type {kind!r}")
+                if not re.fullmatch(r"\w+", name or ""):
+                    raise ValueError(f"{name!r} is no name of a table")
+                derived = spark.sql(query)
+                if kind == "table" and not dry_run:
+                    write_table(derived, f"{wh}/derived/{name}")
+                if kind == "view" and not dry_run:
+                    write_table(spark.createDataFrame([(name, query)], VIEWS_SCHEMA), f"{wh}/views/{name}")
+                    views[name] = derived
+                name_also(name, derived)
+                status.append((name, kind, "dry run" if dry_run else "created" if kind == "view" else "written", None))
+            except Exception as exc:
+                status.append((name, kind, "error", str(exc)))
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
     return spark.createDataFrame(status, "name string, type string, status string, message string")
 
 
+VIEWS_SCHEMA = "name string, query string"
+
+
+@contextmanager
+def _named(spark, tables: dict[str, DataFrame]) -> Iterator[Callable[[str, DataFrame], None]]:
+    """Lets SQL read ``tables`` by name inside, and gives the caller's own views back afterwards."""
+    earlier: dict[str, DataFrame | None] = {}
+
+    def add(name: str, table: DataFrame) -> None:
+        if name not in earlier:
+            own = spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+            earlier[name] = spark.table(name) if own else None
+        table.createOrReplaceTempView(name)
+
+    try:
+        for name, table in tables.items():
+            add(name, table)
+        yield add
+    finally:
+        for name, table in earlier.items():
+            if table is None:
+                spark.catalog.dropTempView(name)
+            else:
+                table.createOrReplaceTempView(name)
+
+
+def open_views(spark, source_dir, warehouse: str | None = None) -> list[str]:
+    """Registers the views that ``derive_tables`` kept in the warehouse; returns their names."""
+    folders = child_folders(spark, f"{_warehouse(spark, source_dir, warehouse)}/views")
+    if not folders:
+        return []
+    kept = {r["name"]: r["query"] for r in spark.read.schema(VIEWS_SCHEMA).parquet(*folders).collect()}  # one small row for each
+    views: dict[str, DataFrame] = {}
+    derived = {f.rpartition("/")[2]: spark.read.parquet(f) for f in child_folders(spark, f"{_warehouse(spark, source_dir, warehouse)}/derived")}
+    with _named(spark, core_tables(spark, source_dir) | derived) as name_also:
+        while waiting := kept.keys() - views.keys():
+            before = len(views)
+            for name in sorted(waiting):
+                try:
+                    views[name] = spark.sql(kept[name])
+                except AnalysisException:  # it may read a view that comes later
+                    continue
+                name_also(name, views[name])
+            if len(views) == before:
+                raise ValueError(f"these views read what is no longer there: {', '.join(sorted(waiting))}")
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return sorted(views)
+
+
 # ---------------------------------------------------------- reference SQL
 # DuckDB restatements of the queries above, used by the test suite.
 

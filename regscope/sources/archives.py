@@ -93,6 +93,17 @@ def check_archive(blob: bytes, max_file: int = MAX_FILE, max_archive: int = MAX_
     return None
 
 
+def unpack_checked(
+    blob: bytes, path_pattern: str | None = None, content: bool = True, max_archive: int = MAX_ARCHIVE
+) -> Iterator[tuple[str, str | None, int]]:
+    """Path, text and size of one file after the other, from an archive that ``check_archive`` passed."""
+    wanted = re.compile(path_pattern or "").search
+    for tar, member in _members(_Unzipped(blob, max_archive)):
+        path = member_path(member.name) if member.isreg() else None
+        if path is not None and wanted(path):
+            yield path, tar.extractfile(member).read().decode("utf-8", errors="replace") if content else None, member.size
+
+
 def unpack(
     file_name: str, blob: bytes, path_pattern: str | None = None, content: bool = True,
     max_file: int = MAX_FILE, max_archive: int = MAX_ARCHIVE,
@@ -103,13 +114,8 @@ def unpack(
     if problem:
         yield slug, None, None, None, problem
         return
-    wanted = re.compile(path_pattern or "").search
-    for tar, member in _members(_Unzipped(blob, max_archive)):
-        path = member_path(member.name) if member.isreg() else None
-        if path is None or not wanted(path):
-            continue
-        text = tar.extractfile(member).read().decode("utf-8", errors="replace") if content else None
-        yield slug, path, text, member.size, None
+    for path, text, size in unpack_checked(blob, path_pattern, content, max_archive):
+        yield slug, path, text, size, None
 
 
 def unpack_archives(

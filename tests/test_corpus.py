@@ -1,11 +1,20 @@
 """Release archives: unpacking round trip, analyses and itemization."""
 
+import glob
 import io
+import os
+import sys
 import tarfile
 
+from pyspark.sql import functions as F
+
+from regscope.operators import analysis
 from regscope.operators import corpus as cp
+from regscope.plans import corpus
 from regscope.sources.archives import archive_failures, archive_files, unpack_archives
 
+from .conftest import data_root
+
 
 def _tar(members, top="acme-web-1.0.0"):
     """A gzip tar built for the test from (path, bytes or None for a folder, kind)."""
@@ -162,3 +171,53 @@ def test_unused_dependencies(spark):
     files = spark.createDataFrame([("w-1", "manifests/init.pp", USES)], "release_slug string, path string, content string")
     unused = cp.unused_dependencies(cp.attribute_elements(cp.itemize_manifests(files), releases), releases)
     assert [tuple(r) for r in unused.collect()] == [("w", "1", "x-redis")]
+
+
+def _analysed_archives(spark):
+    info = spark.createDataFrame(
+        [(f"acme-{n}-{v}.tar.gz", f"acme-{n}-{v}", f"acme-{n}-{v}", "https://r/acme", "acme", n, v, None)
+         for n, v in (("web", "1.0.0"), ("db", "0.1.0"), ("cut", "1.0.0"))],
+        "file_name string, release_slug string, release_id string, url string, owner string, name string, version string, downloads bigint",
+    )
+    return _archives(spark).join(info, "file_name")
+
+
+def test_a_function_gets_one_file_at_a_time(spark):
+    def longest_path(info, files):
+        assert iter(files) is files  # a stream, not a list
+        yield [info["name"], max((f.path for f in files), key=len), None]
+
+    rows = {r.release_slug: r.row for r in analysis.analyse_archives(_analysed_archives(spark), longest_path).collect()}
+    assert rows["acme-web-1.0.0"] == ["web", "manifests/.hidden.pp", None] and rows["acme-db-0.1.0"] == ["db", "README.md", None]
+    assert rows["acme-cut-1.0.0"][:2] == ["failed", "acme-cut-1.0.0"]
+    whole = {r.release_slug: r.row for r in analysis.analyse_archives(_analysed_archives(spark), analysis.file_inventory).collect()}
+    assert whole["acme-db-0.1.0"] == ["acme-db-0.1.0", "https://r/acme", "1", "7"]
+
+
+def test_a_script_sees_the_files_and_only_its_own_environment(spark, monkeypatch):
+    monkeypatch.setenv("SOME_SECRET", "made up for the test")
+    script = """
+import glob, json, os
+if os.environ["module_name"] == "db":
+    raise SystemExit("no manifests")
+files = sorted(glob.glob("manifests/**/*.pp", recursive=True))
+known = sorted(k for k in os.environ if k.startswith("module_") or k == "SOME_SECRET")
+print(json.dumps([[f, os.environ["module_version"], os.environ["module_downloads"]] for f in files] + [known]))
+"""
+    run = lambda code: [tuple(r.row) for r in analysis.analyse_archives(
+        _analysed_archives(spark).where("name <> 'cut'"), analysis.script_analysis([sys.executable, "-c", code])).collect()]
+    found = run(script)
+    assert ("manifests/a/b.pp", "1.0.0", "") in found and ("manifests/init.pp", "1.0.0", "") in found
+    assert ("module_deprecated_at", "module_downloads", "module_name", "module_owner", "module_updated_at", "module_version") in found
+    assert ("failed", "acme-db-0.1.0", "exit code 1: no manifests\n") in found
+    assert {r[0] for r in run("print('no json')")} == {r[0] for r in run("print(5)")} == {"failed"}
+
+
+def test_analysis_of_a_sample_as_csv(spark, scratch_dir):
+    src = os.path.join(data_root(), "sf0.01")
+    rows = corpus.analyze_modules(spark, src, n=3, output=f"{scratch_dir}/csv").collect()
+    lines = [line for name in glob.glob(f"{scratch_dir}/csv/part-*") for line in open(name).read().splitlines()]
+    assert len(rows) == 3 and sorted(lines) == sorted(",".join(r.row) for r in rows)
+    files = {r.release_slug: (r.n, r.size) for r in corpus.unpack_release_archives(spark, src).groupBy("release_slug").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size")).collect()}
+    assert all(r.row[0] == "failed" or (int(r.row[2]), int(r.row[3])) == files[r.release_slug] for r in rows)

@@ -77,24 +77,73 @@ def test_outreach_csv_refuses_existing_path(spark, scratch_dir):
         outreach.outreach_report(spark, src, output=out)
 
 
+def files_below(*folders):
+    return {os.path.join(d, f) for folder in folders for d, _, names in os.walk(folder) for f in names}
+
+
 def test_pipeline_dry_run_writes_nothing(spark, scratch_dir):
-    src = os.path.join(data_root(), "odd")
-    target = os.path.join(scratch_dir, "wh")
+    # Links give the same data a path of its own, for which no earlier query left cleaned tables.
+    src = os.path.join(scratch_dir, "fresh")
+    os.makedirs(src)
+    for name in os.listdir(os.path.join(data_root(), "odd")):
+        os.symlink(os.path.join(data_root(), "odd", name), os.path.join(src, name))
+    target, own = os.path.join(scratch_dir, "wh"), spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    before = files_below(own, scratch_dir)
     steps = pipeline.mirror_all(spark, src, warehouse=target, dry_run=True).collect()
     assert [r["step"] for r in steps] == [
         "authors", "modules", "releases", "validations", "itemized", "derived", "deployment_usage"]
     assert all(r["status"] == "dry run" for r in steps)
-    assert not os.path.exists(target)
+    assert files_below(own, scratch_dir) == before and not os.path.exists(target)
+    assert not spark.catalog.tableExists("live_module_platforms")
+
+
+def test_a_rerun_starts_at_the_step_that_failed(spark, scratch_dir, monkeypatch):
+    src = os.path.join(data_root(), "odd")
+
+    def broken(*args, **options):
+        raise RuntimeError("no disk")
+
+    with monkeypatch.context() as during:
+        during.setitem(pipeline.STEPS, "validations", broken)
+        first = {r["step"]: (r["status"], r["message"]) for r in pipeline.mirror_all(spark, src, warehouse=scratch_dir).collect()}
+    assert first["releases"] == ("written", None) and first["validations"] == ("error", "no disk") and first["derived"][0] == "skipped"
+    second = pipeline.mirror_all(spark, src, warehouse=scratch_dir).collect()
+    assert [r["status"] for r in second] == ["kept"] * 3 + ["written"] * 4
+    third = pipeline.mirror_all(spark, src, warehouse=scratch_dir).collect()
+    assert [r["status"] for r in third] == ["written"] * 7 and [r["rows"] for r in third] == [r["rows"] for r in second]
+    assert deployment.usage_table(spark, src, scratch_dir).read().count() == third[-1]["rows"]
+
+
+def test_one_target(spark, scratch_dir):
+    src = os.path.join(data_root(), "sf0.001")
+    (row,) = pipeline.mirror_all(spark, src, warehouse=scratch_dir, target="authors").collect()
+    assert (row["step"], row["status"]) == ("authors", "written") and sorted(os.listdir(scratch_dir)) == ["authors", "quarantine"]
+    with pytest.raises(ValueError, match="unknown target"):
+        pipeline.mirror_all(spark, src, warehouse=scratch_dir, target="people")
 
 
-def test_derive_tables_reports_unknown_kind(spark, scratch_dir):
+def test_derived_tables_and_views(spark, scratch_dir):
     src = os.path.join(data_root(), "sf0.001")
     specs = [{"type": "view", "name": "v1", "query": "SELECT slug FROM modules"},
              {"type": "table", "name": "t1", "query": "SELECT username FROM authors"},
+             {"type": "view", "name": "a1", "query": "SELECT count(*) AS n FROM v1 CROSS JOIN t1"},
+             {"type": "table", "name": "t2", "query": "SELECT nothing FROM authors"},
+             {"type": "view", "name": "../x", "query": "SELECT 1"},
              {"type": "index", "name": "x", "query": "SELECT 1"}]
-    status = {r["name"]: r["status"] for r in ingest.derive_tables(spark, src, specs, warehouse=scratch_dir).collect()}
-    assert status == {"v1": "created", "t1": "written", "x": "error"}
-    assert spark.table("v1").count() == ingest.mirror_modules(spark, src, dry_run=True).count()
+    spark.range(3).createOrReplaceTempView("authors")  # the caller's own
+    derive = lambda dry: {r["name"]: r["status"] for r in ingest.derive_tables(spark, src, specs, scratch_dir, dry).collect()}
+    wrong = {"t2": "error", "../x": "error", "x": "error"}
+    assert derive(True) == {"v1": "dry run", "t1": "dry run", "a1": "dry run", **wrong}
+    assert not spark.catalog.tableExists("v1") and os.listdir(scratch_dir) == []
+    assert derive(False) == {"v1": "created", "t1": "written", "a1": "created", **wrong}
+    modules = ingest.mirror_modules(spark, src, dry_run=True).count()
+    assert spark.table("v1").count() == modules and spark.table("authors").count() == 3
+    later = spark.newSession()
+    assert not later.catalog.tableExists("v1")
+    assert ingest.open_views(later, src, scratch_dir) == ["a1", "v1"]
+    assert later.table("v1").count() == modules and later.table("a1").first()["n"] > modules
+    assert not later.catalog.tableExists("modules")
+    spark.catalog.dropTempView("authors")
 
 
 def test_streams_settle_to_the_batch_tables(spark, scratch_dir):
