@@ -3,6 +3,8 @@ systems, source repositories, sampling."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,3 +104,26 @@ def module_scorecard(
             *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("dependants", "deployments")], "stars",
         )
     )
+
+
+def registry_reconciliation(authors: DataFrame, modules: DataFrame, releases: DataFrame) -> DataFrame:
+    """Where records disagree with what the registry states about them, one row per disagreement."""
+    def row(check: str, subject: str, stated, found) -> list:
+        return [F.lit(check).alias("check"), F.col(subject).alias("subject"), stated.cast("string").alias("stated"), found.cast("string").alias("found")]
+
+    def miscounted(check: str, rows: DataFrame) -> DataFrame:
+        counted = rows.where("owner IS NOT NULL").groupBy(F.col("owner").alias("username")).agg(F.count(F.lit(1)).alias("n"))
+        both = authors.select("username", F.col(check).alias("stated")).join(counted, "username", "full")
+        found = F.coalesce("n", F.lit(0))
+        return both.where(~F.col("stated").eqNullSafe(found)).select(*row(check, "username", F.col("stated"), found))
+
+    versions = F.array_compact(F.array_distinct(F.concat("releases", F.array("version"))))
+    given = modules.select("slug", F.explode(versions).alias("stated")).select(F.concat_ws("-", "slug", "stated").alias("slug"), "stated")
+    records = releases.select("slug", F.col("version").alias("found"), "deleted_at", F.lit(True).alias("_kept"))
+    both = given.groupBy("slug").agg(F.min("stated").alias("stated")).join(records, "slug", "full")
+    missing = both.where("_kept IS NULL").select(*row("missing_release", "slug", F.col("stated"), F.lit(None)))
+    unlisted = both.where("stated IS NULL AND deleted_at IS NULL").select(*row("unlisted_release", "slug", F.lit(None), F.col("found")))
+    first = F.try_element_at("releases", F.lit(1))
+    current = modules.where(~F.col("version").eqNullSafe(first)).select(*row("current_version", "slug", F.col("version"), first))
+    parts = [miscounted("release_count", releases), missing, unlisted, current]
+    return reduce(DataFrame.unionByName, parts, miscounted("module_count", modules))

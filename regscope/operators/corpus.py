@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -184,3 +184,37 @@ def element_usage_by_source(attributed: DataFrame) -> DataFrame:
         F.countDistinct("element").alias("elements"),
         F.sum("count").cast("bigint").alias("uses"),
     )
+
+
+CODE_PATH = r"(?s)^(?!\.)(?!.*/\.).*/"  # in a folder, and no component starts with a dot
+
+
+def copied_modules(files: DataFrame, modules: DataFrame, min_share: float, checkpoint) -> DataFrame:
+    """Pairs of modules where files found in both make up ``min_share`` of the smaller one's bytes.
+
+    ``files`` has the modules' files (slug, digest, size). Files of a module are taken from
+    the rarest to the most common. Once more than 1 - ``min_share`` of its bytes have been
+    taken, the rest cannot reach the share alone, so a partner must hold one of those taken.
+    Very common files are thus seldom looked up.
+    """
+    files = files.where("size > 0").distinct()
+    spread = files.groupBy("digest").agg(F.count(F.lit(1)).alias("holders"))
+    whole = Window.partitionBy("slug")
+    before = F.sum("size").over(whole.orderBy("holders", "digest")) - F.col("size")
+    held = checkpoint(files.join(spread, "digest").withColumns({"total": F.sum("size").over(whole), "before": before}))
+    small = held.where(F.col("before") <= (1 - min_share + 1e-6) * F.col("total")).where("holders > 1")
+    small = small.select("digest", F.col("slug").alias("small"), F.struct("total", "slug").alias("_small"))
+    large = held.where("holders > 1").select("digest", F.col("slug").alias("large"), F.struct("total", "slug").alias("_large"))
+    pairs = small.join(large, "digest").where("_small < _large").select("small", "large").distinct()
+    mine = held.where("holders > 1").select(F.col("slug").alias("small"), "digest", "size", "total")
+    both = pairs.join(mine, "small").join(held.select(F.col("slug").alias("large"), "digest"), ["large", "digest"])
+    shares = both.groupBy("small", "large").agg(
+        F.count(F.lit(1)).alias("shared_files"), (F.sum("size") / F.first("total")).alias("share")
+    ).where(F.col("share") >= min_share)
+    born = modules.select("slug", "created_at")
+    dated = shares.join(born.toDF("small", "_s"), "small").join(born.toDF("large", "_l"), "large")
+    older = F.when(F.col("_s") < F.col("_l"), F.col("small")).when(F.col("_l") < F.col("_s"), F.col("large"))
+    return dated.select(
+        F.least("small", "large").alias("module_a"), F.greatest("small", "large").alias("module_b"), "shared_files", "share",
+        older.alias("older"),
+    )

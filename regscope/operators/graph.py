@@ -161,3 +161,31 @@ def transitive_dependants(nodes: DataFrame, edges: DataFrame, checkpoint) -> Dat
         F.coalesce("reach", F.lit(0)).cast("bigint").alias("reach"),
         "depth",
     )
+
+
+def maintainer_exposure(modules: DataFrame, usage: DataFrame, releases: DataFrame, checkpoint) -> DataFrame:
+    """Per owner of live modules, whose modules and which repositories rely on them.
+
+    A search by steps from all owners at once: each step adds the live modules that
+    list a module met last and are new to the owner, so cycles end it as well.
+    """
+    live = checkpoint(modules.where("deleted_at IS NULL").select("slug", "owner", F.array_distinct("dependencies").alias("needs")))
+    needs = checkpoint(live.select(F.col("slug").alias("user"), F.explode("needs").alias("slug")))
+    met = last = live.select(F.col("owner").alias("root"), "slug")
+    while True:
+        users = last.join(needs, "slug").select("root", F.col("user").alias("slug")).distinct()
+        last = checkpoint(users.join(met, ["root", "slug"], "left_anti"))
+        if last.isEmpty():
+            break
+        met = met.unionByName(last)
+    others = F.when(F.col("owner") != F.col("root"), F.col("owner"))
+    hit = met.join(live.select("slug", "owner"), "slug").groupBy("root").agg(
+        F.count_if(others.isNull()).alias("modules"), F.count(others).alias("dependants"), F.countDistinct(others).alias("owners_hit"),
+    )
+    deployed = usage.select("repo_name", F.col("module").alias("slug")).distinct()
+    repos = met.join(deployed, "slug").groupBy("root").agg(F.countDistinct("repo_name").alias("repos"))
+    newest = releases.groupBy(F.col("owner").alias("root")).agg(F.max("created_at").alias("last_release"))
+    return hit.join(repos, "root", "left").join(newest, "root", "left").select(
+        F.col("root").alias("owner"), "modules", "dependants", "owners_hit",
+        F.coalesce("repos", F.lit(0)).cast("bigint").alias("repos"), "last_release",
+    )

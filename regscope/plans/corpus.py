@@ -16,7 +16,7 @@ from ..operators import corpus as cp
 from ..operators.analysis import Analysis, analyse_archives, file_inventory, script_analysis
 from ..session import default_warehouse
 from ..sources import raw
-from ..sources.archives import archive_failures, archive_files, release_slug_of, unpack_archives
+from ..sources.archives import Read, archive_failures, archive_files, as_digest, as_text, release_slug_of, unpack_archives
 from ..sources.keyed import KeyedTable, replace_by_key
 from ..sources.tables import checkpointer
 from . import cleaned
@@ -46,7 +46,7 @@ def _analysed(spark, source_dir, module_url) -> DataFrame:
 
 
 def _files(
-    spark, source_dir, releases: DataFrame | None = None, path_pattern: str | None = None, content: bool = True
+    spark, source_dir, releases: DataFrame | None = None, path_pattern: str | None = None, content: Read | None = as_text
 ) -> DataFrame:
     """Files of the given releases; only those whose path matches leave the archives."""
     archives = _archives(spark, source_dir)
@@ -69,7 +69,7 @@ def failed_release_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 def manifest_count(spark, source_dir, module_url: str = MODULE_URL) -> DataFrame:
     """Manifest files and their deepest nesting for every analysed release."""
     analysed = _analysed(spark, source_dir, module_url)
-    return cp.manifest_count(analysed, _files(spark, source_dir, analysed, cp.MANIFEST_PATH, content=False))
+    return cp.manifest_count(analysed, _files(spark, source_dir, analysed, cp.MANIFEST_PATH, content=None))
 
 
 def dotted_facts(spark, source_dir, module_url: str = MODULE_URL) -> DataFrame:
@@ -127,6 +127,15 @@ def unused_dependencies(spark, source_dir) -> DataFrame:
     return cp.unused_dependencies(cp.attribute_elements(cp.external_elements(uses), readable), readable)
 
 
+def copied_modules(spark, source_dir, min_share: float = 0.5) -> DataFrame:
+    """Pairs of modules that share most of their code, and which came first."""
+    modules = cleaned.modules(spark, source_dir, ["slug", "version", "created_at"]).where("version IS NOT NULL")
+    keyed = modules.select(F.concat_ws("-", "slug", "version").alias("release_slug"), "slug")
+    files = _files(spark, source_dir, keyed, cp.CODE_PATH, as_digest).select("release_slug", F.col("content").alias("digest"), "size")
+    code = keyed.join(files, "release_slug").select("slug", "digest", "size")
+    return cp.copied_modules(code, modules, min_share, checkpointer(spark))
+
+
 def itemized_table(spark, source_dir, warehouse: str | None = None) -> KeyedTable:
     """The code-usage table that refreshes keep in the warehouse."""
     path = f"{(warehouse or default_warehouse(spark, source_dir)).rstrip('/')}/itemized"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..defaults import CODE_HOST
 from ..operators import catalog
 from ..operators import deployment as dep
+from ..operators import requirements
 from ..operators.clean import validations_table
 from ..session import default_warehouse
 from ..sources import raw
@@ -116,6 +117,14 @@ def undeclared_dependencies(spark, source_dir, code_host: str = CODE_HOST) -> Da
     return dep.undeclared_dependencies(usage, _modules(spark, source_dir, ["slug", "dependencies"]), checkpointer(spark))
 
 
+def deployment_conflicts(spark, source_dir, code_host: str = CODE_HOST) -> DataFrame:
+    """Releases that repositories deploy together although their declared ranges exclude each other."""
+    releases = cleaned.releases(spark, source_dir, ["slug", "owner", "name", "version", "deleted_at", "declared_dependencies"])
+    return requirements.deployment_conflicts(
+        deployment_usage(spark, source_dir, code_host), _modules(spark, source_dir, ["slug", "version"]), releases, checkpointer(spark)
+    )
+
+
 def module_scorecard(spark, source_dir, code_host: str = CODE_HOST) -> DataFrame:
     """Real use against upkeep: one row of facts for every live module."""
     return catalog.module_scorecard(

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..defaults import EXCLUDED_OWNERS, TOP_K
+from ..defaults import CODE_HOST, EXCLUDED_OWNERS, TOP_K
 from ..operators import graph as g
 from ..operators.community import top_k
 from ..operators.histogram import histogram
 from ..sources.tables import checkpointer
+from . import cleaned
+from .deployment import deployment_usage
 from .registry import Registry
 from .registry_sql import REGISTRY_CTES, histogram_sql, top_sql
 
@@ -28,6 +30,15 @@ def dependency_version_drift(spark: SparkSession, source_dir: str, excluded=EXCL
     return g.dependency_version_drift(_nodes(Registry(spark, source_dir, excluded)))
 
 
+def maintainer_exposure(spark: SparkSession, source_dir: str, code_host: str = CODE_HOST) -> DataFrame:
+    """Whose modules and which repositories would suffer if an author's modules broke or vanished."""
+    return g.maintainer_exposure(
+        cleaned.modules(spark, source_dir, ["slug", "owner", "dependencies", "deleted_at"]),
+        deployment_usage(spark, source_dir, code_host), cleaned.releases(spark, source_dir, ["owner", "created_at"]),
+        checkpointer(spark),
+    )
+
+
 def _dependants(reg: Registry) -> DataFrame:
     nodes = _nodes(reg)
     return g.module_dependants(nodes, g.dependency_edges(nodes))

@@ -110,6 +110,15 @@ def operating_system_support(spark, source_dir) -> DataFrame:
     return catalog.operating_system_support(mods)
 
 
+def registry_reconciliation(spark, source_dir) -> DataFrame:
+    """Records that disagree with what the registry states, so that they can be fetched again."""
+    return catalog.registry_reconciliation(
+        cleaned.authors(spark, source_dir, ["username", "module_count", "release_count"]),
+        cleaned.modules(spark, source_dir, ["slug", "owner", "version", "releases"]),
+        cleaned.releases(spark, source_dir, ["slug", "owner", "version", "deleted_at"]),
+    )
+
+
 def license_summary(spark, source_dir) -> DataFrame:
     """Live modules per license, case and spacing variants grouped."""
     mods = catalog.live(_all_modules(spark, source_dir, ["slug", "deleted_at", "license"]))
@@ -360,3 +369,23 @@ SELECT name, owner, version, slug, uri, created_at, updated_at, deleted_at, dele
   project_page, issues_url, source, supported, pdk, tags, operatingsystem, downloads, feedback_score,
   validation_score, {_FLAG_COLUMNS}, dependencies, file_uri, file_md5, file_sha256, file_size, license, metadata
 FROM pf"""
+
+REGISTRY_RECONCILIATION_SQL = REGISTRY_CTES + """,
+owned AS (
+  SELECT 'module_count' AS "check", owner, count(*) AS n FROM modules GROUP BY owner
+  UNION ALL SELECT 'release_count', owner, count(*) FROM releases GROUP BY owner
+),
+stated AS (
+  SELECT 'module_count' AS "check", username AS owner, module_count AS n FROM authors
+  UNION ALL SELECT 'release_count', username, release_count FROM authors
+),
+given AS (
+  SELECT DISTINCT slug || '-' || v AS slug, v
+  FROM (SELECT slug, unnest(list_append(releases, version)) AS v FROM modules) WHERE v IS NOT NULL
+)
+SELECT coalesce(s."check", o."check") AS "check", coalesce(s.owner, o.owner) AS subject,
+       CAST(s.n AS VARCHAR) AS stated, CAST(coalesce(o.n, 0) AS VARCHAR) AS found
+FROM stated s FULL JOIN owned o ON s."check" = o."check" AND s.owner = o.owner WHERE s.n IS DISTINCT FROM coalesce(o.n, 0)
+UNION ALL SELECT 'missing_release', slug, v, NULL FROM given WHERE slug NOT IN (SELECT slug FROM releases)
+UNION ALL SELECT 'unlisted_release', slug, NULL, version FROM releases WHERE deleted_at IS NULL AND slug NOT IN (SELECT slug FROM given)
+UNION ALL SELECT 'current_version', slug, version, releases[1] FROM modules WHERE version IS DISTINCT FROM releases[1]"""

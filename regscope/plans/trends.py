@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..defaults import EXCLUDED_OWNERS
-from ..operators import trends
+from ..operators import forecast, requirements, trends
 from . import cleaned
 from .registry import Registry
 
@@ -32,3 +32,14 @@ def support_drops(spark: SparkSession, source_dir: str) -> DataFrame:
     flags = [f"platform_{m}x" for m in trends.PLATFORM_MAJORS]
     columns = ["slug", "owner", "name", "version", "operatingsystem", "platform_range", *flags]
     return trends.support_drops(cleaned.releases(spark, source_dir, columns))
+
+
+def major_release_uptake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast the registry follows each new major release."""
+    columns = ["slug", "owner", "name", "version", "created_at", "declared_dependencies"]
+    return requirements.major_release_uptake(cleaned.releases(spark, source_dir, columns))
+
+
+def release_forecast(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """How likely each author is to release anything in the year after ``as_of``."""
+    return forecast.release_forecast(cleaned.releases(spark, source_dir, ["owner", "created_at"]), as_of)

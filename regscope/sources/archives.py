@@ -16,11 +16,12 @@ archive as it came, and one file of it.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import re
 import tarfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +36,17 @@ _CHUNK_ROWS, _CHUNK_BYTES = 1024, 8 << 20
 MAX_FILE = 512 << 20  # bytes of a single file; a Spark string holds at most 2 GB
 MAX_ARCHIVE = 16 << 30  # bytes that an archive may unpack to
 
+def as_text(data: bytes) -> str:
+    """File content as text; invalid bytes become U+FFFD."""
+    return data.decode("utf-8", errors="replace")
+
+
+def as_digest(data: bytes) -> str:
+    """The hex SHA-256 of file content."""
+    return hashlib.sha256(data).hexdigest()
+
+
+Read = Callable[[bytes], str]
 Row = tuple[str, "str | None", "str | None", "int | None", "str | None"]
 
 
@@ -94,18 +106,18 @@ def check_archive(blob: bytes, max_file: int = MAX_FILE, max_archive: int = MAX_
 
 
 def unpack_checked(
-    blob: bytes, path_pattern: str | None = None, content: bool = True, max_archive: int = MAX_ARCHIVE
+    blob: bytes, path_pattern: str | None = None, content: Read | None = as_text, max_archive: int = MAX_ARCHIVE
 ) -> Iterator[tuple[str, str | None, int]]:
     """Path, text and size of one file after the other, from an archive that ``check_archive`` passed."""
     wanted = re.compile(path_pattern or "").search
     for tar, member in _members(_Unzipped(blob, max_archive)):
         path = member_path(member.name) if member.isreg() else None
         if path is not None and wanted(path):
-            yield path, tar.extractfile(member).read().decode("utf-8", errors="replace") if content else None, member.size
+            yield path, content(tar.extractfile(member).read()) if content else None, member.size
 
 
 def unpack(
-    file_name: str, blob: bytes, path_pattern: str | None = None, content: bool = True,
+    file_name: str, blob: bytes, path_pattern: str | None = None, content: Read | None = as_text,
     max_file: int = MAX_FILE, max_archive: int = MAX_ARCHIVE,
 ) -> Iterator[Row]:
     """Rows for one archive: its files whose path matches, or a single failure row."""
@@ -119,13 +131,14 @@ def unpack(
 
 
 def unpack_archives(
-    archives: DataFrame, path_pattern: str | None = None, content: bool = True,
+    archives: DataFrame, path_pattern: str | None = None, content: Read | None = as_text,
     max_file: int = MAX_FILE, max_archive: int = MAX_ARCHIVE,
 ) -> DataFrame:
     """File rows and failure rows (``error`` set, ``path`` NULL) together.
 
     With ``path_pattern`` (a regular expression searched in the path) only those
-    files leave the archive; without ``content`` only their paths and sizes do.
+    files leave the archive. ``content`` says what to keep of a file's bytes, in the
+    column of that name; without it only paths and sizes leave.
     """
     schema = to_arrow_schema(StructType.fromDDL(UNPACKED_SCHEMA))
 
