@@ -13,8 +13,10 @@ import re
 import secrets
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import lru_cache
 from hashlib import blake2b
 from math import prod
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from .common import add_columns, read_table
 KINDS = ["email", "ip", "iban", "card", "phone", "ssn", "date"]
 ROUNDS = 8
 _FIRST_DAY, _DAYS = date(1900, 1, 1), 73_049  # to 2099-12-31
-# What a character may turn into.
+# What a character may turn into. Letters and digits of other scripts have alphabets of their own (see ``_alphabet``).
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâäçèéêëíîïñóôöùúûü", "ÀÁÂÄÇÈÉÊËÍÎÏÑÓÔÖÙÚÛÜ"]
 _ALPHABET = {c: a for a in ALPHABETS for c in a}
 
@@ -41,6 +43,20 @@ _FOUND = re.compile(
 )
 
 
+@lru_cache(maxsize=None)
+def _alphabet(c: str) -> str | None:
+    """The characters that may stand for ``c``; None if it is no letter or digit.
+
+    In scripts not listed they are those of the same kind (capital, small, other)
+    in the same 256 code points, so a name stays in its script.
+    """
+    if not c.isalnum() or c in _ALPHABET:
+        return _ALPHABET.get(c)
+    start = ord(c) & ~255
+    near = (chr(x) for x in range(start, start + 256))
+    return "".join(x for x in near if x.isalnum() and x not in _ALPHABET and category(x) == category(c))
+
+
 class Permutation:
     """Keyed permutations of the numbers below any size."""
 
@@ -80,12 +96,12 @@ def _iban_check(country: str, account: str) -> str:
 
 def _permute_text(text: str, permutation: Permutation, about: str, back: bool) -> str:
     """Each letter and digit becomes another of its alphabet; everything else stays."""
-    sets = [_ALPHABET.get(c) for c in text]
+    sets = [_alphabet(c) for c in text]
     x = 0
     for c, a in zip(text, sets):
         if a:
             x = x * len(a) + a.index(c)
-    shape = "".join(str(ALPHABETS.index(a)) if a else c for c, a in zip(text, sets))
+    shape = "".join(c if not a else str(ALPHABETS.index(a)) if a in ALPHABETS else a[0] for c, a in zip(text, sets))
     x = permutation.move(x, prod(len(a) for a in sets if a), f"{about}:{shape}", back)
     out = list(text)
     for k in range(len(text) - 1, -1, -1):
@@ -154,12 +170,12 @@ def pseudonym(kind: str, value: str, permutation: Permutation, back: bool = Fals
 
 
 def replace_personal_data(text: str, permutation: Permutation, back: bool = False) -> tuple[str, dict[str, int]]:
-    """The text with pseudonyms, and how many values of each kind it held."""
+    """The text with pseudonyms, and how many values of each kind were replaced."""
     counts: dict[str, int] = {}
 
     def replaced(m: re.Match) -> str:
         new = pseudonym(m.lastgroup, m[0], permutation, back)
-        if new is None:
+        if new is None or new == m[0]:
             return m[0]
         counts[m.lastgroup] = counts.get(m.lastgroup, 0) + 1
         return new
@@ -172,10 +188,12 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFra
 
     Values that fail their check (a card number with a wrong check digit, an
     impossible date) are no personal data and stay. Null texts stay null. The
-    same key gives the same pseudonyms in every run.
+    same key gives the same pseudonyms in every run. Columns that have the name of
+    a count are replaced by it; all others stay.
     """
     permutation = Permutation(key)
-    fields = StructType([StructField("new_text", StringType()), *[StructField(f"n_{k}", LongType()) for k in KINDS]])
+    made_name = f"{max(docs.columns, key=len)}_"  # longer than any name, so it is free
+    fields = StructType([StructField(made_name, StringType()), *[StructField(f"n_{k}", LongType()) for k in KINDS]])
     # Every value has an @, two digits in a row or, if it is an IP address, a dot between two digits.
     hint = re.compile(r"@|\d\.?\d")
 
@@ -190,12 +208,15 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFra
             ]
 
     made = add_columns(docs, fields, compute, text_col)
-    return made.drop(text_col).withColumnRenamed("new_text", text_col)
+    return made.drop(text_col).withColumnRenamed(made_name, text_col)
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The secret in the setting ``spark.regscope.pseudonymKey``, or a fresh one for this run only."""
-    given = spark.conf.get("spark.regscope.pseudonymKey", None)
+    """The secret in the setting ``spark.regscope.pseudonymSecret``, or a fresh one for this run only.
+
+    Spark hides settings with "secret" in their name in its logs.
+    """
+    given = spark.conf.get("spark.regscope.pseudonymSecret", None)
     return blake2b(given.encode()).digest() if given else secrets.token_bytes(64)
 
 
