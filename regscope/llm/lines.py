@@ -9,6 +9,8 @@ gives up after ``t`` edits. Everything runs as built-in DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,10 +76,12 @@ def _letters_used() -> Column:
 
 
 def near_earlier(lines: DataFrame, texts: DataFrame, first: DataFrame, edits: int) -> DataFrame:
-    """Hashes ``h`` of all lines of which a different line at most ``edits`` edits apart comes earlier.
+    """Hashes ``h`` of all lines near an earlier line that stays, at most ``edits`` edits apart.
 
     ``lines`` has ``h`` and ``keys``, ``texts`` has ``h`` and ``line``, and
-    ``first`` the first place of each ``h``.
+    ``first`` the first place of each ``h``. Lines without an earlier near line
+    stay, and lines near those go. What is left was near lines that go only, and is
+    judged anew in the same way; each time the earliest ones at least are settled.
     """
     n_filed = edits + 1
     n_keys = n_filed + sum(min(k, edits - k) for k in range(n_filed))
@@ -89,7 +93,6 @@ def near_earlier(lines: DataFrame, texts: DataFrame, first: DataFrame, edits: in
     wanted = saved(met.select("h").distinct())
     known = _chosen(texts.select("h", "line"), wanted, "h").distinct().withColumn("used", _letters_used())
     placed = saved(met.join(known.join(first.select("h", "first"), "h"), "h"))
-    a, b = placed.alias("a"), placed.alias("b")
     # An edit changes at most two letter counts by one, which rules out most lines that
     # differ by a word before their texts are compared. The first near line found settles it.
     apart = sum((F.abs(F.col(f"a.used.c{k}") - F.col(f"b.used.c{k}")) for k in range(len(LETTERS))), F.lit(0))
@@ -97,7 +100,16 @@ def near_earlier(lines: DataFrame, texts: DataFrame, first: DataFrame, edits: in
         (F.col("a.key") == F.col("b.key")) & (F.col("a.first") < F.col("b.first")) & (F.col("a.filed") | F.col("b.filed"))
         & (apart <= 2 * edits) & (F.levenshtein("a.line", "b.line", edits) >= 0)
     )
-    return b.join(a, near, "left_semi").select("h").distinct()
+
+    def near_to(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        return saved(later.alias("b").join(earlier.alias("a"), near, "left_semi").select("h").distinct())
+
+    gone, left = [], placed
+    while not (open_ones := near_to(left, left)).isEmpty():
+        undecided = left.join(open_ones, "h", "left_semi")
+        gone.append(near_to(undecided, left.join(open_ones, "h", "left_anti")))
+        left = saved(undecided.join(gone[-1], "h", "left_anti"))
+    return reduce(DataFrame.unionByName, gone, open_ones)
 
 
 def repeated_lines(
@@ -107,8 +119,9 @@ def repeated_lines(
     """Places of all lines that repeat an earlier one: ``(id, text_hash, line_no)``.
 
     Lines are ordered by document id, then by place. A line goes if the same
-    line, or one at most ``edits`` edits apart, comes first anywhere in the
-    table. Lines under ``near_chars`` characters have segments too short to tell
+    line, or one at most ``edits`` edits apart that stays itself, comes first
+    anywhere in the table. So every line that goes is near one that stays, and of a
+    chain of small changes more than its start is kept. Lines under ``near_chars`` characters have segments too short to tell
     anything and match only exactly. Lines under ``min_chars`` characters or
     without a word always stay, and null texts have no lines. Rows with the same
     id and text are one document; ``text_hash`` tells apart different texts
