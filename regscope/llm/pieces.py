@@ -41,7 +41,7 @@ FIELDS = StructType([
 class PieceModel:
     """A vocabulary of merged pairs with byte fallback, read from a model file's bytes."""
 
-    def __init__(self, model: bytes, remembered: int = 250_000):
+    def __init__(self, model: bytes, remembered: int = 1_000_000):
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = loaded.get_piece_size()
         self.score: dict[str, float] = {}
@@ -156,7 +156,7 @@ class PieceModel:
         if len(self.words) >= self.remembered:
             self.words.clear()
         out = b"".join(packed)
-        if len(packed) == 2 and len(word) <= self.remembered_length:
+        if len(packed) > 1 and len(word) <= self.remembered_length:
             self.words[word] = out
         return out
 
