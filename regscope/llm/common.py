@@ -26,6 +26,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Delete the shuffle files of finished steps now.
+
+    Spark deletes them when the driver's JVM collects the plans that made them,
+    which an idle driver may put off for half an hour. Steps that write much
+    would fill the disks by then.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def text_bytes(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string column."""
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()
