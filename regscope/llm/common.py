@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -31,8 +32,9 @@ def free_shuffles(spark: SparkSession) -> None:
 
     Spark deletes them when the driver's JVM collects the plans that made them,
     which an idle driver may put off for half an hour. Steps that write much
-    would fill the disks by then.
+    would fill the disks by then. Python lets go of its own handles first.
     """
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
