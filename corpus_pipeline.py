@@ -2,7 +2,7 @@
 
 Every stage takes the documents that the one before it kept. ``run`` writes the
 result of each stage as Parquet in the shared checkpoint folder and reads it
-back, so a lost executor or a restart costs one stage at most.
+back, so a lost executor costs one stage at most. A new run starts with the first.
 """
 
 from __future__ import annotations
