@@ -118,7 +118,8 @@ def transitive_dependants(nodes: DataFrame, edges: DataFrame, checkpoint) -> Dat
     already known. The edge list and each level are checkpointed
     (``checkpoint(df) -> df``), so no level recomputes the graph and the
     lineage stays short however deep it is; the loop stops when a level is
-    empty, which a finite graph guarantees.
+    empty, which a finite graph guarantees. The joins are merges, so that no
+    level sends one side through the driver.
     """
     e = checkpoint(
         edges.select(F.col("src_release").alias("src"), F.col("dst_release").alias("dst"))
@@ -134,11 +135,11 @@ def transitive_dependants(nodes: DataFrame, edges: DataFrame, checkpoint) -> Dat
         for previous in levels[1:]:
             known = known.unionByName(previous)
         step = checkpoint(
-            frontier.join(e, frontier["source"] == e["dst"])
+            frontier.join(e.hint("merge"), frontier["source"] == e["dst"])
             .select("target", F.col("src").alias("source"))
             .where(F.col("source") != F.col("target"))
             .distinct()
-            .join(known.select("target", "source"), ["target", "source"], "left_anti")
+            .join(known.select("target", "source").hint("merge"), ["target", "source"], "left_anti")
             .withColumn("d", F.lit(level))
         )
         if step.isEmpty():
@@ -167,23 +168,24 @@ def maintainer_exposure(modules: DataFrame, usage: DataFrame, releases: DataFram
     """Per owner of live modules, whose modules and which repositories rely on them.
 
     A search by steps from all owners at once: each step adds the live modules that
-    list a module met last and are new to the owner, so cycles end it as well.
+    list a module met last and are new to the owner, so cycles end it as well. The
+    joins are merges: else every step would send one side to the driver and on to all tasks.
     """
     live = checkpoint(modules.where("deleted_at IS NULL").select("slug", "owner", F.array_distinct("dependencies").alias("needs")))
     needs = checkpoint(live.select(F.col("slug").alias("user"), F.explode("needs").alias("slug")))
     met = last = live.select(F.col("owner").alias("root"), "slug")
     while True:
-        users = last.join(needs, "slug").select("root", F.col("user").alias("slug")).distinct()
-        last = checkpoint(users.join(met, ["root", "slug"], "left_anti"))
+        users = last.join(needs.hint("merge"), "slug").select("root", F.col("user").alias("slug")).distinct()
+        last = checkpoint(users.join(met.hint("merge"), ["root", "slug"], "left_anti"))
         if last.isEmpty():
             break
         met = met.unionByName(last)
     others = F.when(F.col("owner") != F.col("root"), F.col("owner"))
-    hit = met.join(live.select("slug", "owner"), "slug").groupBy("root").agg(
+    hit = met.join(live.select("slug", "owner").hint("merge"), "slug").groupBy("root").agg(
         F.count_if(others.isNull()).alias("modules"), F.count(others).alias("dependants"), F.countDistinct(others).alias("owners_hit"),
     )
     deployed = usage.select("repo_name", F.col("module").alias("slug")).distinct()
-    repos = met.join(deployed, "slug").groupBy("root").agg(F.countDistinct("repo_name").alias("repos"))
+    repos = met.join(deployed.hint("merge"), "slug").groupBy("root").agg(F.countDistinct("repo_name").alias("repos"))
     newest = releases.groupBy(F.col("owner").alias("root")).agg(F.max("created_at").alias("last_release"))
     return hit.join(repos, "root", "left").join(newest, "root", "left").select(
         F.col("root").alias("owner"), "modules", "dependants", "owners_hit",

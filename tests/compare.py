@@ -14,6 +14,18 @@ TABLES = [
 ]
 
 
+def plans_kept_by(checkpoint):
+    """``checkpoint``, and a list that gets the plan by which each table given to it was computed."""
+    plans = []
+
+    def run(df):
+        kept = checkpoint(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    return run, plans
+
+
 def duckdb_rows(source_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

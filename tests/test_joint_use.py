@@ -10,7 +10,7 @@ from regscope.plans import cleaned, ingest, trends
 from regscope.plans import corpus as corpus_plans
 from regscope.sources.tables import checkpointer
 
-from .compare import assert_same
+from .compare import assert_same, plans_kept_by
 from .conftest import data_root
 
 RELEASES = (
@@ -82,6 +82,18 @@ def test_exposure_follows_chains_and_cycles(spark):
     ]
 
 
+def test_searches_send_no_table_to_every_task(spark):
+    modules = spark.createDataFrame(
+        [("x-a", "x", ["z-c"], None), ("y-b", "y", ["x-a"], None), ("z-c", "z", ["y-b"], None)],
+        "slug string, owner string, dependencies array<string>, deleted_at timestamp_ntz")
+    usage, releases = spark.createDataFrame([("r/1", "z-c")], "repo_name string, module string"), modules.select("owner", F.col("deleted_at").alias("created_at"))
+    keep, plans = plans_kept_by(checkpointer(spark))
+    graph.maintainer_exposure(modules, usage, releases, keep)
+    edges = spark.createDataFrame([("a", "b"), ("b", "c")], "src_release string, dst_release string")
+    graph.transitive_dependants(edges.select(F.col("src_release").alias("release_slug")), edges, keep)
+    assert len(plans) > 5 and not any("Broadcast" in p for p in plans)
+
+
 def test_copies_are_the_pairs_that_a_full_comparison_finds(spark):
     files = {f"o-m{k}": {f"f{(k * j) % 23}": 1 + (k * j) % 23 * 7 for j in range(1, 9)} for k in range(1, 30)}
     files |= {"a-one": {"p": 60, "q": 40}, "a-two": {"p": 60, "r": 90}, "a-three": {"empty": 0}, "a-four": {"empty": 0}}
