@@ -168,7 +168,8 @@ def undeclared_dependencies(usage: DataFrame, modules: DataFrame, checkpoint: Ca
 
     A search by steps from all declared modules at once: each step follows the
     dependencies of the modules met last and keeps those that are new to the
-    repository. It ends when a step finds nothing new, cycles included.
+    repository. It ends when a step finds nothing new, cycles included. The joins
+    are merges: else every step would send one side to the driver and on to all tasks.
     """
     needs = checkpoint(modules.select("slug", F.explode(F.array_distinct("dependencies")).alias("needed")))
     declared = checkpoint(
@@ -177,16 +178,16 @@ def undeclared_dependencies(usage: DataFrame, modules: DataFrame, checkpoint: Ca
     reached, last, distance = declared.withColumn("distance", F.lit(0).cast("bigint")), declared, 0
     while True:
         distance += 1
-        found = last.join(needs, F.col("module") == F.col("slug")).select("repo_name", F.col("needed").alias("module")).distinct()
-        last = checkpoint(found.join(reached, ["repo_name", "module"], "left_anti"))
+        found = last.join(needs.hint("merge"), F.col("module") == F.col("slug")).select("repo_name", F.col("needed").alias("module")).distinct()
+        last = checkpoint(found.join(reached.hint("merge"), ["repo_name", "module"], "left_anti"))
         if last.isEmpty():
             break
         reached = reached.unionByName(last.withColumn("distance", F.lit(distance).cast("bigint")))
-    direct = declared.join(needs, F.col("module") == F.col("slug")).groupBy("repo_name", F.col("needed").alias("module")).agg(
+    direct = declared.join(needs.hint("merge"), F.col("module") == F.col("slug")).groupBy("repo_name", F.col("needed").alias("module")).agg(
         F.count(F.lit(1)).alias("needed_by")
     )
     known = modules.select(F.col("slug").alias("module"), F.lit(True).alias("registered"))
-    return reached.where("distance > 0").join(direct, ["repo_name", "module"], "left").join(known, "module", "left").select(
+    return reached.where("distance > 0").join(direct.hint("merge"), ["repo_name", "module"], "left").join(known.hint("merge"), "module", "left").select(
         "repo_name", "module", "distance", F.coalesce("needed_by", F.lit(0)).cast("bigint").alias("needed_by"),
         F.coalesce("registered", F.lit(False)).alias("registered"),
     )

@@ -11,6 +11,7 @@ from regscope.operators import graph, trends
 from regscope.plans import cleaned, community
 from regscope.plans.deployment import module_scorecard
 
+from .compare import plans_kept_by
 from .conftest import data_root
 
 TODAY = dt.date(2024, 6, 1)
@@ -117,6 +118,13 @@ def test_undeclared_dependencies_follow_chains_and_cycles(spark):
     assert {tuple(r) for r in found.collect()} == {("r", "b-y", 1, 1, True), ("r", "c-z", 2, 0, False)}
 
 
+def test_search_for_undeclared_dependencies_sends_no_table_to_every_task(spark):
+    modules = spark.createDataFrame([("a-x", ["b-y"]), ("b-y", ["c-z", "a-x"])], "slug string, dependencies array<string>")
+    keep, plans = plans_kept_by(lambda df: df.checkpoint())
+    dep.undeclared_dependencies(_usage(spark, [("r", "a-x", None)]), modules, keep)
+    assert len(plans) > 3 and not any("Broadcast" in p for p in plans)
+
+
 def test_scorecard_has_every_live_module(spark):
     source = os.path.join(data_root(), "sf0.001")
     cards = module_scorecard(spark, source)
