@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from ..functions.manifest import elements
 from ..functions.names import element_namespace, singular_kind
+from ..sources.batches import plain_rows, record_batches
 
 # Path rules: case-sensitive, and no component may start with a dot.
 _PART = r"[^./][^/]*"
@@ -91,13 +92,12 @@ def manifest_uses(files: DataFrame) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(USES_SCHEMA))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for slug, path, content in zip(*[c.to_pylist() for c in batch.columns]):
-                uses = Counter(elements(content)) if path is not None else {("unreadable", None): 0}
-                rows += [(slug, kind, element, n) for (kind, element), n in uses.items()]
-            columns = zip(*rows) if rows else [[]] * len(schema)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+        def uses() -> Iterator[tuple]:
+            for slug, path, content in plain_rows(batches):
+                found = Counter(elements(content)) if path is not None else {("unreadable", None): 0}
+                yield from ((slug, kind, element, n) for (kind, element), n in found.items())
+
+        return record_batches(uses(), schema)
 
     manifests = files.where(F.col("path").isNull() | F.col("path").rlike(MANIFEST_PATH))
     return manifests.select("release_slug", "path", "content").mapInArrow(run, USES_SCHEMA)

@@ -5,16 +5,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.depfile import declarations
 from ..functions.names import canonical_source_url
+from ..sources.batches import plain_rows, record_batches
 
 REFS_SCHEMA = (
     "id bigint, repo_name string, md5 string, module string, type string, source string, version string"
 )
+_REFS = pa.schema([("id", pa.int64()), *((c, pa.string()) for c in ("repo_name", "md5", "module", "type", "source", "version"))])
 USAGE_COLUMNS = ["repo_name", "module", "type", "source", "version", "md5"]
 USAGE_SCHEMA = (
     "repo_name string, module string, type string, source string, version string, md5 string"
@@ -26,14 +28,9 @@ def depfiles(paths: DataFrame, texts: DataFrame) -> DataFrame:
     return paths.join(texts, "id").select("id", "repo_name", "path", "content", "md5")
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["id", "repo_name", "md5", "module", "type", "source", "version"]
-    for pdf in batches:
-        out = []
-        for fid, repo, md5, content in zip(pdf["id"], pdf["repo_name"], pdf["md5"], pdf["content"]):
-            for module, kind, source, version in declarations(content):
-                out.append((fid, repo, md5, module, kind, source, version))
-        yield pd.DataFrame(out, columns=cols)
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = ((*file, *found) for *file, content in plain_rows(batches) for found in declarations(content))
+    return record_batches(rows, _REFS)
 
 
 def extract_module_refs(files: DataFrame) -> DataFrame:
@@ -42,7 +39,7 @@ def extract_module_refs(files: DataFrame) -> DataFrame:
     Parsing runs per Arrow batch inside the tasks that hold the files; only
     the four identifying columns cross into Python.
     """
-    return files.select("id", "repo_name", "md5", "content").mapInPandas(_parse_batches, REFS_SCHEMA)
+    return files.select("id", "repo_name", "md5", "content").mapInArrow(_parse_batches, REFS_SCHEMA)
 
 
 def not_boxen(df: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 import os
 
+import pyarrow as pa
+
 from regscope.defaults import COMPUTED_VALUE
 from regscope.functions.depfile import declarations
 from regscope.operators import deployment as dep
 from regscope.plans import deployment as plans
+from regscope.sources.batches import MOST_ROWS
 
 from .compare import assert_same
 from .conftest import data_root
@@ -63,6 +66,14 @@ def test_extract_and_resolve_short_names(spark):
                    ("org/site", "acme-web", "forge", "forge")]
 
 
+def test_declarations_leave_python_a_few_at_a_time():
+    files = pa.RecordBatch.from_pydict({
+        "id": [1, 2], "repo_name": ["r/1", "r/2"], "md5": ["a", None], "content": ["mod 'acme/web', '1'\n" * 3000] * 2,
+    })
+    sizes = [batch.num_rows for batch in dep._parse_batches(iter([files]))]
+    assert sum(sizes) == 6000 and max(sizes) <= MOST_ROWS
+
+
 def test_pending_files_respect_null_md5(spark):
     files = spark.createDataFrame(
         [(1, "r1", "p", "c", "a"), (2, "r1", "p2", "c", None), (3, "r2", "p", "c", "b"), (4, "r3", "p", "c", None),
