@@ -1,16 +1,21 @@
 """Passages that documents share, with small differences allowed.
 
 Each text gives seeds: hashes of word runs, one from every window, so that any
-verbatim run longer than a window yields the same seed in both texts. Texts
-that hold a seed are linked to two of them only (those with the lowest and the
-highest text hash), which keeps a passage that very many documents share linear
-in their number. Three seeds in a row count as a seed too, so a text also meets
-those that share more with it than the first two do. Runs of the full length of a
-passage are compared whole besides: every text that holds one is linked to the lowest text
-that does, so texts with a verbatim passage in common always meet there. The shared seeds of two texts are chained: a Fenwick tree finds
-the best sequence that runs forward in both, less a cost for gaps. The words
-around and between the seeds of a chain are then aligned, which gives the exact
-ends of the passage and how similar its two versions are.
+verbatim run longer than a window yields the same seed in both texts. Texts that
+share passages are found in three ways:
+
+- By seed, every text is compared with the two that have the lowest and the highest
+  text hash. Three seeds in a row count as a seed too.
+- By runs of the full length of a passage, every text is linked to the lowest one that
+  holds the same run, so texts with a verbatim passage in common always meet there.
+- By changed places: where texts have the same two seeds but not the same words from one to
+  the other, they hold two versions of one stretch. Every version is compared with the first
+  one, and those that share no whole passage with it are compared with all the others.
+  Versions that both share a passage with the first are linked through it.
+
+The shared seeds of two texts are chained: a Fenwick tree finds the best sequence that
+runs forward in both, less a cost for gaps. The words around and between the seeds of a
+chain are then aligned, which gives the ends of the passage and how similar its two versions are.
 """
 
 from __future__ import annotations
@@ -55,17 +60,23 @@ def run_hashes(parts: list[bytes], *sizes: int) -> list[np.ndarray]:
     """Hashes of all runs of so many words, for each of ``sizes``, by the place of the first word."""
     if len(parts) < min(sizes):
         return [np.empty(0, np.uint64) for _ in sizes]
+    starts, ends, hashed = _hasher(parts)
+    return [hashed(starts[: max(0, len(parts) - words + 1)], ends[words - 1:]) for words in sizes]
+
+
+def _hasher(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """Where each word starts and ends, and what hashes the text between such places."""
     data = np.frombuffer(b" ".join(parts), np.uint8)
     lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
     ends = np.cumsum(lengths) - 1
     power, back = _powers(data.size + 1)
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * power[:-1], dtype=np.uint64)])
-    found = []
-    for words in sizes:
-        starts = (ends - lengths + 1)[: max(0, len(parts) - words + 1)]
-        runs = (sums[ends[words - 1:]] - sums[starts]) * back[starts]
-        found.append((runs ^ (runs >> np.uint64(32))) * np.uint64(_BASE))
-    return found
+
+    def hashed(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        runs = (sums[end] - sums[first]) * back[first]
+        return (runs ^ (runs >> np.uint64(32))) * np.uint64(_BASE)
+
+    return ends - lengths + 1, ends, hashed
 
 
 def lowest(runs: np.ndarray, window: int) -> np.ndarray:
@@ -91,6 +102,10 @@ def seeds(text: bytes, words: int, window: int) -> tuple[np.ndarray, np.ndarray]
     lowest run. Only the first and the last of such equal seeds in a row are given.
     """
     runs, = run_hashes(text.lower().split(), words)
+    return _picked(runs, window)
+
+
+def _picked(runs: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     places = lowest(runs, window)
     h = runs[places]
     ends = np.ones(h.size, bool)
@@ -132,6 +147,37 @@ def long_runs(
     return stretches(whole[places], places, min_words)
 
 
+def framed(text: bytes, marked: np.ndarray, words: int, window: int, min_words: int) -> tuple[np.ndarray, ...]:
+    """Every stretch of up to ``min_words`` words from one seed to another that other texts may hold too.
+
+    Gives a hash of its two seeds, their places, a hash of the stretch and one of all the words
+    that a run of ``min_words`` words around it can reach. Texts that agree in the
+    first hash and differ in the second hold two versions of one stretch.
+    """
+    none = np.empty(0, np.int64)
+    parts = text.lower().split()
+    if len(parts) < min_words:
+        return none.view(np.uint64), none, none, none, none
+    starts, ends, hashed = _hasher(parts)
+    h, at = _picked(hashed(starts[: len(parts) - words + 1], ends[words - 1:]), window)
+    kept = _held(marked, h)
+    h, at = h[kept], at[kept]
+    first, last = [none], [none]
+    for step in range(1, h.size):
+        near = np.flatnonzero(at[step:] - at[:-step] <= min_words - words)
+        if not near.size:
+            break
+        first.append(near)
+        last.append(near + step)
+    i, j = np.concatenate(first), np.concatenate(last)
+    reach = np.maximum(0, at[j] + words - min_words), np.minimum(len(parts), at[i] + min_words)
+    odd = np.uint64(_BASE)
+    return (
+        (h[i] * odd + h[j]) * odd, at[i], at[j],
+        hashed(starts[at[i]], ends[at[j] + words - 1]).view(np.int64), hashed(starts[reach[0]], ends[reach[1] - 1]).view(np.int64),
+    )
+
+
 def with_longer(h: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The seeds, and at the middle one of every three in a row a seed for all of them."""
     odd = np.uint64(_BASE)
@@ -240,6 +286,7 @@ def similar_parts(
 _SEEDS = pa.schema([("h", pa.int64()), ("t", pa.int64()), ("at", pa.int32())])
 _PLACED = _SEEDS.append(pa.field("around", pa.int32()))
 _RUNS = _SEEDS.append(pa.field("last", pa.int32()))
+_FRAMED = _RUNS.append(pa.field("inner", pa.int64())).append(pa.field("around", pa.int64()))
 _PAIR = pa.list_(pa.struct([("at", pa.int32()), ("source_at", pa.int32())]))
 _CHAINS = pa.schema([
     ("t", pa.int64()), ("source", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
@@ -286,7 +333,8 @@ def _hashed(texts: DataFrame, find: Callable[[bytes], tuple[np.ndarray, ...]], s
                 h, *places = (np.concatenate(x) for x in zip(*found))
                 t = np.repeat(ids[k:k + 200], [f[0].size for f in found])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(h.view(np.int64)), pa.array(t), *(pa.array(x.astype(np.int32)) for x in places)], schema=schema
+                    [pa.array(h.view(np.int64)), pa.array(t), *(pa.array(x.astype(f.type.to_pandas_dtype())) for x, f in zip(places, list(schema)[2:]))],
+                    schema=schema,
                 )
 
     return texts.select("t", F.col("text").cast("binary")).mapInArrow(run, from_arrow_schema(schema))
@@ -324,6 +372,62 @@ def _verbatim(texts: DataFrame, marked: Broadcast, words: int, window: int, min_
     ).select("t", "source", "start", "end", "source_start", "source_end", F.lit(1.0).alias("similarity"))
 
 
+def _versions(texts: DataFrame, marked: Broadcast, words: int, window: int, min_words: int) -> DataFrame:
+    """Stretches between the same two seeds ``h`` that texts hold in different versions, and the ``first`` of each ``h``.
+
+    Of texts that are equal as far as a passage around the stretch may reach, the lowest stands for all.
+    """
+    found = _hashed(texts, lambda text: framed(text, marked.value, words, window, min_words), _FRAMED)
+    kinds = found.repartition("h").groupBy("h", "inner", "around").agg(F.min(F.struct("t", "at", "last")).alias("held"))
+    same = Window.partitionBy("h")
+    kinds = kinds.select(
+        "h", "inner", "held.*", F.min(F.struct("held.t", "held.at", "held.last", "inner")).over(same).alias("first"),
+        (F.min("inner").over(same) < F.max("inner").over(same)).alias("varied"),
+    )
+    return kinds.where("varied").drop("varied")
+
+
+def _both_seeds(pairs: DataFrame) -> DataFrame:
+    """Anchors from pairs of stretches: their first seeds and their last."""
+    ends = F.array(F.struct("at", "source_at"), F.struct(F.col("last").alias("at"), F.col("source_last").alias("source_at")))
+    return pairs.select("t", "source", F.explode(ends).alias("x")).select("t", "source", "x.*", F.lit(False).alias("alike"))
+
+
+def _apart(versions: DataFrame, parts: DataFrame, words: int, min_words: int) -> DataFrame:
+    """Pairs of versions of a stretch, but for those that both share a passage around it with the first one."""
+    long = F.least(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start")) >= min_words
+    linked = parts.where(long).select(F.col("t").alias("of"), "source", "start", "end")
+    others = versions.where("t <> first.t OR at <> first.at")
+    within = F.expr(f"t = of AND first.t = source AND at >= start AND last + {words} <= end")
+    places = ["h", "t", "at", "last", "inner"]
+    alone = _kept(others.join(linked, within, "left_anti").select(places))
+    others = others.select(places).join(alone.withColumn("alone", F.lit(True)), places, "left")
+    others = others.toDF("h", "source", "source_at", "source_last", "source_inner", "alone")
+    return alone.join(others, "h").where("inner <> source_inner AND t <> source AND (alone IS NULL OR t > source)")
+
+
+def _compared(
+    texts: DataFrame, owners: DataFrame, anchors: DataFrame, words: int, window: int, min_words: int, similarity: float
+) -> DataFrame:
+    """The passages of at least ``min_words`` words around the ``anchors`` of each pair of texts."""
+    chained = _kept(_chained(anchors, words, window, min_words))
+    wanted = chained.select("t", "start", "end").union(chained.select("source", "source_start", "source_end"))
+    wanted = wanted.groupBy("t").agg(F.collect_set(F.struct("start", "end")).alias("places"))  # no more than a text has seeds
+    wanted = _kept(wanted.join(owners, "t"))
+    count = wanted.count()
+    if count <= SENT_TEXTS:
+        held = texts.join(F.broadcast(wanted), "t")
+    elif count <= SENT_HASHES:
+        held = texts.join(F.broadcast(wanted.select("t")), "t", "left_semi").join(wanted, "t")
+    else:
+        held = texts.join(wanted, "t")
+    pieces = _cut(held.where("id = owner")).dropDuplicates(["t", "start", "end"])
+    both = chained.join(pieces, ["t", "start", "end"]).join(
+        pieces.toDF("source", "source_start", "source_end", "source_words"), ["source", "source_start", "source_end"]
+    )
+    return _kept(_aligned(both.select("t", "source", "start", "source_start", "anchors", "words", "source_words"), words, min_words, similarity))
+
+
 def _not_within(pieces: DataFrame, others: DataFrame) -> DataFrame:
     """The pieces that do not lie within one of the others between the same two texts."""
     names = ["t", "source", "start", "end", "source_start", "source_end"]
@@ -350,10 +454,11 @@ def _chained(anchors: DataFrame, words: int, window: int, min_words: int) -> Dat
             all_at, all_source_at, all_alike = (c.to_pylist() for c in pairs.flatten().flatten())
             ends = np.cumsum(pairs.value_lengths().to_numpy()).tolist()
             for t, source, first, last in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), [0, *ends], ends):
-                at, source_at = all_at[first:last], all_source_at[first:last]
+                alike = dict(zip(zip(all_at[first:last], all_source_at[first:last]), all_alike[first:last]))
+                at, source_at = map(list, zip(*alike))
                 for chain in chains(at, source_at, float(words)):
                     (x, y), (p, q) = ((at[k], source_at[k]) for k in (chain[0], chain[-1]))
-                    if max(p - x, q - y) + words + 2 * room < min_words or len(chain) == 1 and not all_alike[first + chain[0]]:
+                    if max(p - x, q - y) + words + 2 * room < min_words or len(chain) == 1 and not alike[at[chain[0]], source_at[chain[0]]]:
                         continue
                     start, source_start = max(0, x - room), max(0, y - room)
                     rows.append((t, source, start, p + words + room, source_start, q + words + room))
@@ -448,6 +553,8 @@ def shared_passages(
     id) takes part; each other copy has one row that names it, with its whole
     text as the passage. Documents without such passages, null texts and rows
     without an id have no row; so have repeated rows of one document.
+    Many versions of one passage need not be paired with each other: those that share it with the
+    first version have a row for that one.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
         "id IS NOT NULL AND text IS NOT NULL"
@@ -466,25 +573,16 @@ def shared_passages(
     sides = [(F.shiftrightunsigned(x, 16), x.bitwiseAND(65535)) for x in (F.col("around"), apart)]
     alike = reduce(Column.__or__, [(held != 0) & (differs == 0) for held, differs in zip(*sides)])
     anchors = links.join(places, ["h", "source"]).select("t", "source", "at", F.col("there.at").alias("source_at"), alike.alias("alike"))
-    chained = _kept(_chained(anchors, words, window, least))
-
-    wanted = chained.select("t", "start", "end").union(chained.select("source", "source_start", "source_end"))
-    wanted = wanted.groupBy("t").agg(F.collect_set(F.struct("start", "end")).alias("places"))  # no more than a text has seeds
-    wanted = _kept(wanted.join(owners, "t"))
-    count = wanted.count()
-    if count <= SENT_TEXTS:
-        held = texts.join(F.broadcast(wanted), "t")
-    elif count <= SENT_HASHES:
-        held = texts.join(F.broadcast(wanted.select("t")), "t", "left_semi").join(wanted, "t")
-    else:
-        held = texts.join(wanted, "t")
-    pieces = _cut(held.where("id = owner")).dropDuplicates(["t", "start", "end"])
-    both = chained.join(pieces, ["t", "start", "end"]).join(
-        pieces.toDF("source", "source_start", "source_end", "source_words"), ["source", "source_start", "source_end"]
+    versions = _kept(_versions(texts, marked, words, window, min_words))
+    to_first = versions.where("inner <> first.inner AND t <> first.t").select(
+        "t", F.col("first.t").alias("source"), "at", "last", F.col("first.at").alias("source_at"), F.col("first.last").alias("source_last"),
     )
-    near = _kept(_aligned(both.select("t", "source", "start", "source_start", "anchors", "words", "source_words"), words, least, similarity))
+    near = _compared(texts, owners, anchors.unionByName(_both_seeds(to_first)), words, window, least, similarity)
     verbatim = _kept(_not_within(_verbatim(texts, marked, words, window, min_words), near))
-    parts = _kept(_not_within(near, verbatim).unionByName(verbatim))
+    parts = _not_within(near, verbatim).unionByName(verbatim)
+    others = _both_seeds(_apart(versions, near.unionByName(verbatim), words, min_words))
+    more = _compared(texts, owners, others, words, window, min_words, similarity)
+    parts = _kept(parts.unionByName(_not_within(more, parts)))
     whole = _kept(_whole(
         parts.select("t", "start", "end").union(parts.select("source", "source_start", "source_end")), words
     ))
