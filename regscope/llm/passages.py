@@ -10,8 +10,9 @@ share passages are found in three ways:
   holds the same run, so texts with a verbatim passage in common always meet there.
 - By changed places: where texts have the same two seeds but not the same words from one to
   the other, they hold two versions of one stretch. Every version is compared with the first
-  one, and those that share no whole passage with it are compared with all the others.
-  Versions that both share a passage with the first are linked through it.
+  one, and those that share no whole passage with it with a few others. Versions that are
+  still alone are compared with all that have enough words beside the stretch in common.
+  Versions that share a passage with one of the same few are linked through it.
 
 The shared seeds of two texts are chained: a Fenwick tree finds the best sequence that
 runs forward in both, less a cost for gaps. The words around and between the seeds of a
@@ -38,6 +39,7 @@ GAP_COST = 0.1  # for each word between two seeds, in either text
 SENT_TEXTS = 100_000
 SENT_HASHES = 1_000_000
 FILTER_BITS = 27  # 16 MB
+OTHERS = 4  # versions that those unlike the first one are compared with before all others
 
 
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -287,6 +289,10 @@ _SEEDS = pa.schema([("h", pa.int64()), ("t", pa.int64()), ("at", pa.int32())])
 _PLACED = _SEEDS.append(pa.field("around", pa.int32()))
 _RUNS = _SEEDS.append(pa.field("last", pa.int32()))
 _FRAMED = _RUNS.append(pa.field("inner", pa.int64())).append(pa.field("around", pa.int64()))
+_VERSION = ["h", "t", "at", "last", "inner"]
+_SIDES = pa.schema([
+    ("t", pa.int64()), ("at", pa.int32()), ("last", pa.int32()), ("side", pa.int64()), ("size", pa.int32()), ("least", pa.int32()),
+])
 _PAIR = pa.list_(pa.struct([("at", pa.int32()), ("source_at", pa.int32())]))
 _CHAINS = pa.schema([
     ("t", pa.int64()), ("source", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
@@ -393,17 +399,108 @@ def _both_seeds(pairs: DataFrame) -> DataFrame:
     return pairs.select("t", "source", F.explode(ends).alias("x")).select("t", "source", "x.*", F.lit(False).alias("alike"))
 
 
-def _apart(versions: DataFrame, parts: DataFrame, words: int, min_words: int) -> DataFrame:
-    """Pairs of versions of a stretch, but for those that both share a passage around it with the first one."""
+def _all_seeds(pairs: DataFrame, texts: DataFrame, owners: DataFrame, words: int, window: int) -> DataFrame:
+    """Anchors from pairs of stretches, and from all other seeds that the same two texts share."""
+    both = _kept(pairs.select("t", "source").distinct())
+    named = both.select("t").union(both.select("source")).distinct()
+    held = _kept(_seeded(_held_places(texts, _kept(named.join(owners, "t"))), words, window))
+    there = held.groupBy("h", F.col("t").alias("source")).agg(F.min("at").alias("source_at"))
+    shared = both.join(held, "t").join(there, ["source", "h"]).select("t", "source", "at", "source_at", F.lit(False).alias("alike"))
+    return shared.unionByName(_both_seeds(pairs))
+
+
+def _alone(versions: DataFrame, parts: DataFrame, words: int, min_words: int) -> DataFrame:
+    """The versions of a stretch that share no whole passage around it with the ``source`` they are held against."""
     long = F.least(F.col("end") - F.col("start"), F.col("source_end") - F.col("source_start")) >= min_words
-    linked = parts.where(long).select(F.col("t").alias("of"), "source", "start", "end")
-    others = versions.where("t <> first.t OR at <> first.at")
-    within = F.expr(f"t = of AND first.t = source AND at >= start AND last + {words} <= end")
-    places = ["h", "t", "at", "last", "inner"]
-    alone = _kept(others.join(linked, within, "left_anti").select(places))
-    others = others.select(places).join(alone.withColumn("alone", F.lit(True)), places, "left")
-    others = others.toDF("h", "source", "source_at", "source_last", "source_inner", "alone")
-    return alone.join(others, "h").where("inner <> source_inner AND t <> source AND (alone IS NULL OR t > source)")
+    linked = parts.where(long).select(F.col("t").alias("of"), F.col("source").alias("by"), "start", "end")
+    return versions.join(linked, F.expr(f"t = of AND source = by AND at >= start AND last + {words} <= end"), "left_anti")
+
+
+def _to_others(versions: DataFrame, alone: DataFrame) -> DataFrame:
+    """Pairs of each version that is ``alone`` and a few of its stretch that are not.
+
+    They are picked by hash, the same ones for all. Where every version is alone, one of them stands for the rest.
+    """
+    marked = versions.join(alone.select("h").distinct(), "h", "left_semi").join(alone.withColumn("alone", F.lit(True)), _VERSION, "left")
+    rank = [F.struct(F.col("alone").isNotNull(), F.xxhash64("t", F.lit(k))) for k in range(OTHERS)]
+    picked = marked.groupBy("h").agg(
+        F.min(F.col("alone").isNotNull()).alias("none"),
+        F.array(*(F.min_by(F.struct("t", "at", "last"), r) for r in rank)).alias("picked"),
+    ).select("h", F.explode(F.when(F.col("none"), F.slice("picked", 1, 1)).otherwise(F.array_distinct("picked"))).alias("other"))
+    return alone.join(picked, "h").where("t <> other.t").select(
+        *_VERSION, F.col("other.t").alias("source"), F.col("other.at").alias("source_at"), F.col("other.last").alias("source_last"),
+    )
+
+
+def beside(text: bytes, at: np.ndarray, last: np.ndarray, words: int, window: int, min_words: int) -> tuple[np.ndarray, ...]:
+    """Hashes of what lies right before and right after stretches of a text.
+
+    If two versions are all that changed in a passage of ``min_words`` words, the words that the shorter one
+    lacks are equal around them, and half of those at least are on one side. If there are changes further
+    out as well, the texts share a third seed there. Gives for every hash the index of its stretch, the number
+    of words in it (-1 for a seed), and the least number that its stretch asks for.
+    """
+    parts = text.lower().split()
+    starts, ends, hashed = _hasher(parts)
+    half = (np.maximum(0, min_words - (last + words - at)) + 1) // 2
+    least = np.where(half > 0, 1 << np.log2(np.maximum(half, 1)).astype(np.int64), 0)
+    index = np.flatnonzero(least == 0)
+    found = [(np.zeros(index.size, np.uint64), index, np.zeros(index.size, np.int64))]
+    size = 1
+    while size <= min_words // 2:
+        before = np.flatnonzero((least <= size) & (at >= size))
+        after = np.flatnonzero((least <= size) & (last + words + size <= len(parts)))
+        first = last[after] + words
+        found.append((hashed(starts[at[before] - size], ends[at[before] - 1]), before, np.full(before.size, size)))
+        found.append((~hashed(starts[first], ends[first + size - 1]), after, np.full(after.size, size)))
+        size *= 2
+    h, seed_at = _picked(hashed(starts[: len(parts) - words + 1], ends[words - 1:]), window)
+    reach = min_words - words
+    for turn, low, high in ((np.uint64(0), at - reach, np.minimum(at, last - reach)), (~np.uint64(0), np.maximum(last, at + reach) + 1, last + reach + 1)):
+        low, high = np.searchsorted(seed_at, low), np.searchsorted(seed_at, high)
+        count = np.maximum(0, high - low)
+        seed = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+        found.append((h[seed] ^ turn, np.repeat(np.arange(at.size), count), np.full(seed.size, -1)))
+    side, index, sizes = map(np.concatenate, zip(*found))
+    return side, index, sizes, least[index]
+
+
+def _beside(texts: DataFrame, words: int, window: int, min_words: int) -> DataFrame:
+    """What is ``beside`` each of the ``places`` (at, last) of a text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for t, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+                at, last = (np.array([p[k] for p in places], np.int64) for k in ("at", "last"))
+                side, index, size, least = beside(text, at, last, words, window, min_words)
+                columns = [np.full(side.size, t), at[index], last[index], side.view(np.int64), size, least]
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, _SIDES)], schema=_SIDES)
+
+    return texts.select("t", F.col("text").cast("binary"), "places").mapInArrow(run, from_arrow_schema(_SIDES))
+
+
+def _apart(versions: DataFrame, alone: DataFrame, texts: DataFrame, owners: DataFrame, words: int, window: int, min_words: int) -> DataFrame:
+    """Pairs of versions of a stretch, one of them ``alone``, that have enough words beside it in common for a passage."""
+    others = versions.join(alone.select("h").distinct(), "h", "left_semi").join(alone.withColumn("alone", F.lit(True)), _VERSION, "left")
+    wanted = others.groupBy("t").agg(F.collect_set(F.struct("at", "last")).alias("places"))
+    sides = _beside(_held_places(texts, _kept(wanted.join(owners, "t"))), words, window, min_words)
+    others = _kept(others.join(sides, ["t", "at", "last"]))
+    named = others.select("h", "side", "size", *(F.col(c).alias(f"source_{c}") for c in ("at", "last", "inner", "least", "alone")), F.col("t").alias("source"))
+    pairs = others.where("alone").join(named, ["h", "side", "size"]).where(
+        "(size < 0 OR size = greatest(least, source_least)) AND inner <> source_inner AND t <> source AND (source_alone IS NULL OR t > source)"
+    )
+    return pairs.select("t", "source", "at", "last", "source_at", "source_last").distinct()
+
+
+def _held_places(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of each text that has ``wanted`` places, with them."""
+    count = wanted.count()
+    if count <= SENT_TEXTS:
+        held = texts.join(F.broadcast(wanted), "t")
+    elif count <= SENT_HASHES:
+        held = texts.join(F.broadcast(wanted.select("t")), "t", "left_semi").join(wanted, "t")
+    else:
+        held = texts.join(wanted, "t")
+    return held.where("id = owner")
 
 
 def _compared(
@@ -414,14 +511,7 @@ def _compared(
     wanted = chained.select("t", "start", "end").union(chained.select("source", "source_start", "source_end"))
     wanted = wanted.groupBy("t").agg(F.collect_set(F.struct("start", "end")).alias("places"))  # no more than a text has seeds
     wanted = _kept(wanted.join(owners, "t"))
-    count = wanted.count()
-    if count <= SENT_TEXTS:
-        held = texts.join(F.broadcast(wanted), "t")
-    elif count <= SENT_HASHES:
-        held = texts.join(F.broadcast(wanted.select("t")), "t", "left_semi").join(wanted, "t")
-    else:
-        held = texts.join(wanted, "t")
-    pieces = _cut(held.where("id = owner")).dropDuplicates(["t", "start", "end"])
+    pieces = _cut(_held_places(texts, wanted)).dropDuplicates(["t", "start", "end"])
     both = chained.join(pieces, ["t", "start", "end"]).join(
         pieces.toDF("source", "source_start", "source_end", "source_words"), ["source", "source_start", "source_end"]
     )
@@ -554,7 +644,7 @@ def shared_passages(
     text as the passage. Documents without such passages, null texts and rows
     without an id have no row; so have repeated rows of one document.
     Many versions of one passage need not be paired with each other: those that share it with the
-    first version have a row for that one.
+    first version, or with one of a few others, have a row for that one.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
         "id IS NOT NULL AND text IS NOT NULL"
@@ -580,8 +670,15 @@ def shared_passages(
     near = _compared(texts, owners, anchors.unionByName(_both_seeds(to_first)), words, window, least, similarity)
     verbatim = _kept(_not_within(_verbatim(texts, marked, words, window, min_words), near))
     parts = _not_within(near, verbatim).unionByName(verbatim)
-    others = _both_seeds(_apart(versions, near.unionByName(verbatim), words, min_words))
-    more = _compared(texts, owners, others, words, window, min_words, similarity)
+    others = versions.where("t <> first.t OR at <> first.at")
+    alone = _kept(_alone(others.withColumn("source", F.col("first.t")), near.unionByName(verbatim), words, min_words).select(_VERSION))
+    others = others.select(_VERSION)
+    tried = _kept(_to_others(others, alone))
+    some = _compared(texts, owners, _all_seeds(tried, texts, owners, words, window), words, window, min_words, similarity)
+    met_others = tried.join(_alone(tried, some, words, min_words), tried.columns, "left_anti")
+    alone = _kept(alone.join(met_others, _VERSION, "left_anti"))
+    rest = _kept(_apart(others, alone, texts, owners, words, window, min_words))
+    more = some.unionByName(_compared(texts, owners, _all_seeds(rest, texts, owners, words, window), words, window, min_words, similarity)).distinct()
     parts = _kept(parts.unionByName(_not_within(more, parts)))
     whole = _kept(_whole(
         parts.select("t", "start", "end").union(parts.select("source", "source_start", "source_end")), words
